@@ -206,3 +206,8 @@ def upsert_event_revisions_preview(spark, data_dir):
     """The merged catalog without storing it."""
     use_utc(spark)
     return _upsert(read_raw_events(spark, data_dir), read_event_updates(spark, data_dir))
+
+
+def clean_events(spark, data_dir):
+    """The cleaned catalog (33 columns), computed without storing it."""
+    return cleaned_events(spark, data_dir)

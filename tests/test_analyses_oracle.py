@@ -1,0 +1,16 @@
+"""Each standing analysis against its reference SQL, run by DuckDB."""
+
+import pytest
+
+from compare import assert_same_rows, duckdb_rows
+from seismiq.operators.analyses_sql import ANALYSIS_SQL
+from seismiq.plans import catalog
+
+NAMES = sorted(ANALYSIS_SQL)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, medium_dir, name):
+    actual = getattr(catalog, name)(spark, medium_dir).collect()
+    expected = duckdb_rows(medium_dir, ANALYSIS_SQL[name])
+    assert_same_rows(actual, expected, name)
