@@ -349,3 +349,25 @@ def deep_focus_by_region(df: DataFrame, min_depth: float = 300.0) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("deep_focus_quakes"))
         .orderBy(F.desc("deep_focus_quakes"), F.asc("region"))
     )
+
+
+# ---------------------------------------------------------------- narrowing
+
+def filter_events(df: DataFrame, countries=None, years=None, mag: tuple[float, float] | None = None,
+                  depth: tuple[float, float] | None = None) -> DataFrame:
+    """Narrow the clean catalog; every given filter must pass, ranges inclusive.
+
+    Region names compare exactly; the year is the stored `year` column, so on
+    a table partitioned by year the filter prunes whole folders. A null value
+    fails its filter; a filter left out passes every row.
+    """
+    cond = F.lit(True)
+    if countries is not None:
+        cond = cond & F.col("country").isin(list(countries))
+    if years is not None:
+        cond = cond & F.col("year").isin([int(y) for y in years])
+    if mag is not None:
+        cond = cond & F.col("mag").between(float(mag[0]), float(mag[1]))
+    if depth is not None:
+        cond = cond & F.col("depth_km").between(float(depth[0]), float(depth[1]))
+    return df.where(cond)

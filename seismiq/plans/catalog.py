@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seismiq.operators import analyses as A
 from seismiq.operators import quality as Q
+from seismiq.operators import seismology as SE
+from seismiq.operators import sketches as SK
+from seismiq.operators import spatial as SP
+from seismiq.operators import trends as TR
 from seismiq.operators.cleaning import clean_events as _clean
+from seismiq.operators.cleaning import with_country
 from seismiq.operators.revisions import latest_event_revisions as _latest
 from seismiq.operators.revisions import upsert_event_revisions as _upsert
 from seismiq.session import use_utc
@@ -202,7 +207,7 @@ def latest_event_revisions(spark, data_dir):
     return latest_events(spark, data_dir)
 
 
-def upsert_event_revisions_preview(spark, data_dir):
+def upsert_event_revisions(spark, data_dir):
     """The merged catalog without storing it."""
     use_utc(spark)
     return _upsert(read_raw_events(spark, data_dir), read_event_updates(spark, data_dir))
@@ -211,3 +216,100 @@ def upsert_event_revisions_preview(spark, data_dir):
 def clean_events(spark, data_dir):
     """The cleaned catalog (33 columns), computed without storing it."""
     return cleaned_events(spark, data_dir)
+
+
+def events_with_country(spark, data_dir):
+    """Raw rows with the region name derived as cleaning does."""
+    return with_country(raw_events(spark, data_dir))
+
+
+def latest_with_country(spark, data_dir):
+    """One row per event (latest revision) with its region name."""
+    return with_country(latest_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- trends and seismology
+
+def filter_events(spark, data_dir, countries=("Halvard Rise", "Veldmark"), years=(2023, 2024),
+                  mag=(4.0, 6.0), depth=(0.0, 70.0)):
+    return A.filter_events(cleaned_events(spark, data_dir), countries=countries, years=years,
+                           mag=mag, depth=depth)
+
+
+def country_distribution(spark, data_dir):
+    return TR.country_distribution(cleaned_events(spark, data_dir))
+
+
+def monthly_counts_by_region(spark, data_dir):
+    return TR.monthly_counts_by_region(cleaned_events(spark, data_dir))
+
+
+def rolling_30_day_counts(spark, data_dir):
+    return TR.rolling_30_day_counts(cleaned_events(spark, data_dir))
+
+
+def interevent_times(spark, data_dir):
+    distinct_rows = raw_events(spark, data_dir).dropDuplicates(["id", "updated"])
+    return TR.interevent_times(with_country(distinct_rows))
+
+
+def swarm_sessions(spark, data_dir):
+    return TR.swarm_sessions(latest_with_country(spark, data_dir))
+
+
+def yoy_growth_by_region(spark, data_dir):
+    return TR.yoy_growth_by_region(cleaned_events(spark, data_dir))
+
+
+def weekday_hour_matrix(spark, data_dir):
+    return TR.weekday_hour_matrix(raw_events(spark, data_dir))
+
+
+def top_events_per_country(spark, data_dir):
+    return TR.top_events_per_country(cleaned_events(spark, data_dir))
+
+
+def count_by_product(spark, data_dir):
+    return SE.count_by_product(raw_events(spark, data_dir))
+
+
+def magnitude_histogram(spark, data_dir):
+    return SE.magnitude_histogram(raw_events(spark, data_dir))
+
+
+def cumulative_energy_by_region(spark, data_dir):
+    return SE.cumulative_energy_by_region(latest_with_country(spark, data_dir))
+
+
+def gutenberg_richter_b_value(spark, data_dir):
+    return SE.gutenberg_richter_b_value(latest_with_country(spark, data_dir))
+
+
+def magnitude_of_completeness(spark, data_dir):
+    return SE.magnitude_of_completeness(latest_with_country(spark, data_dir))
+
+
+def events_within_radius(spark, data_dir, lat=0.0, lon=0.0, radius_km=2500.0):
+    return SP.events_within_radius(raw_events(spark, data_dir), lat, lon, radius_km)
+
+
+def grid_cell_counts(spark, data_dir):
+    return SP.grid_cell_counts(raw_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_rms_median(spark, data_dir):
+    return SK.approx_rms_median(raw_events(spark, data_dir))
+
+
+def approx_depth_quantiles_by_region(spark, data_dir):
+    return SK.approx_depth_quantiles_by_region(cleaned_events(spark, data_dir))
+
+
+def approx_distinct_events_per_region(spark, data_dir):
+    return SK.approx_distinct_events_per_region(cleaned_events(spark, data_dir))
+
+
+def frequent_places(spark, data_dir):
+    return SK.frequent_places(raw_events(spark, data_dir))

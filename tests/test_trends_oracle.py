@@ -1,0 +1,14 @@
+"""Trend, seismology, spatial and quality operators against reference SQL."""
+
+import pytest
+
+from compare import assert_same_rows, duckdb_rows
+from seismiq.operators.trends_sql import TREND_SQL
+from seismiq.plans import catalog
+
+
+@pytest.mark.parametrize("name", sorted(TREND_SQL))
+def test_matches_reference_sql(spark, medium_dir, name):
+    actual = getattr(catalog, name)(spark, medium_dir).collect()
+    expected = duckdb_rows(medium_dir, TREND_SQL[name])
+    assert_same_rows(actual, expected, name)
