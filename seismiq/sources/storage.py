@@ -44,7 +44,10 @@ def read_events_csv(spark: SparkSession, path: str, stage: str = "raw",
     if schema is None:
         schema = RAW_SCHEMA if stage == "raw" else CLEAN_SCHEMA
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
-    reader = reader.option("emptyValue", "").option("mode", "FAILFAST")
+    # An unquoted empty field is null and a quoted one ("") an empty string:
+    # the reader's null token is set to a character that never stands alone
+    # in a field, so only truly empty fields map to null.
+    reader = reader.option("emptyValue", "").option("nullValue", "\u0000").option("mode", "FAILFAST")
     return reader.csv(path)
 
 
