@@ -81,34 +81,46 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("file_name", _strip_bom(F.col("line")).alias("header"))
         .withColumn("header_names", F.split("header", ","))
     )
-    body = (
-        lines.where(F.col("line_no") > 1)
-        .join(headers, "file_name", "left")
-        .where(F.trim(F.col("line")) != "")
-        .where(_strip_bom(F.col("line")) != F.col("header"))
+    # Fields are split below the join with the headers: the join output is a
+    # plan boundary, so the split runs once per line however many columns
+    # read it afterwards.
+    records = (
+        lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
+        .select(
+            "file_name", "line_no", "line",
+            _unescape(_split_fields(F.col("line"))).alias("fields"),
+            _covers_line(F.col("line")).alias("covered"),
+        )
     )
-    fields = _unescape(_split_fields(F.col("line")))
-    staged = body.select(
-        "file_name", "line_no", "line", "header_names",
-        fields.alias("fields"), _covers_line(F.col("line")).alias("covered"),
+    staged = (
+        records.join(headers, "file_name", "left")
+        .where(_strip_bom(F.col("line")) != F.col("header"))
     )
-    parsed_cols = []
-    checks = []
+    values = []
+    failures = []
     for name, dtype in RAW_FIELDS:
         pos = F.array_position(F.col("header_names"), F.lit(name))
         text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
         value, ok = _parse(text, dtype)
-        parsed_cols.append(value.alias(name))
-        checks.append(F.when(~ok, F.lit(f"bad {name}")))
-    n_fields = F.size("fields")
+        values.append(value.alias(name))
+        failures.append(F.when(~ok, F.lit(f"bad {name}")))
+    # One projection computes every value and every failure once; the reason
+    # is then read off the small failure array.
+    parsed = staged.select(
+        "file_name", "line_no", "line", "covered", F.size("fields").alias("n_fields"),
+        F.size("header_names").alias("n_header"),
+        F.struct(*values).alias("row"),
+        F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("failures"),
+    )
+    n_fields = F.col("n_fields")
     reason = (
         F.when(~F.col("covered"), F.lit("unbalanced quote or stray character"))
         .when(n_fields != len(RAW_FIELDS), F.concat(F.lit("field count "), n_fields.cast("string")))
-        .when(F.size("header_names") != len(RAW_FIELDS), F.lit("bad header"))
-        .otherwise(F.coalesce(*checks))
+        .when(F.col("n_header") != len(RAW_FIELDS), F.lit("bad header"))
+        .when(F.size("failures") > 0, F.col("failures")[0])
     )
-    typed = staged.select("file_name", "line_no", "line", reason.alias("reason"), *parsed_cols)
+    typed = parsed.select("file_name", "line_no", "line", reason.alias("reason"), "row")
     accepted = typed.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", *[n for n, _ in RAW_FIELDS])
+        "file_name", "line_no", *[F.col(f"row.{n}").alias(n) for n, _ in RAW_FIELDS])
     rejected = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return accepted, rejected
