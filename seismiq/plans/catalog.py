@@ -313,3 +313,23 @@ def approx_distinct_events_per_region(spark, data_dir):
 
 def frequent_places(spark, data_dir):
     return SK.frequent_places(raw_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models
+
+def tsunami_flag_classifier(spark, data_dir):
+    from seismiq.operators.models import tsunami_flag_classifier as fit
+
+    return fit(latest_events(spark, data_dir))
+
+
+def event_type_classifier(spark, data_dir):
+    from seismiq.operators.models import event_type_classifier as fit
+
+    return fit(latest_events(spark, data_dir))
+
+
+def epicenter_kmeans_zones(spark, data_dir):
+    from seismiq.operators.models import epicenter_kmeans_zones as fit
+
+    return fit(latest_events(spark, data_dir))
