@@ -333,3 +333,9 @@ def epicenter_kmeans_zones(spark, data_dir):
     from seismiq.operators.models import epicenter_kmeans_zones as fit
 
     return fit(latest_events(spark, data_dir))
+
+
+def aftershock_clusters(spark, data_dir):
+    from seismiq.operators.clusters import aftershock_clusters as cluster
+
+    return cluster(latest_events(spark, data_dir))
