@@ -1,5 +1,7 @@
 """Each standing analysis against its reference SQL, run by DuckDB."""
 
+import os
+
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
@@ -9,8 +11,12 @@ from seismiq.plans import catalog
 NAMES = sorted(ANALYSIS_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, medium_dir, name):
-    actual = getattr(catalog, name)(spark, medium_dir).collect()
-    expected = duckdb_rows(medium_dir, ANALYSIS_SQL[name])
+def test_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} folder")
+    actual = getattr(catalog, name)(spark, data_dir).collect()
+    expected = duckdb_rows(data_dir, ANALYSIS_SQL[name])
     assert_same_rows(actual, expected, name)
