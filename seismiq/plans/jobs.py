@@ -65,6 +65,28 @@ def resume_feed_fetch(spark: SparkSession, data_dir: str, start_year: int = 2020
     return missing_fetches(read_feed_pages(spark, data_dir), start_year, end_year)
 
 
+def fetch_missing_pages(spark: SparkSession, pages_location: str, root: str, transport: str = "file",
+                        start_year: int = 2020, end_year: int = 2025, min_magnitude: float = 2.5) -> int:
+    """Restart a download: fetch only the (window, segment) pairs without an ok
+    page in the pages table at `pages_location` and append their pages.
+
+    The to-do list is recomputed from the table itself, so pages already
+    loaded are never fetched or loaded again, and a run that stopped midway
+    is simply run again. Returns the number of requests made.
+    """
+    from seismiq.sources.feed_source import read_feed
+
+    use_utc(spark)
+    pages = spark.read.parquet(pages_location)
+    todo = missing_fetches(pages, start_year, end_year).select("window_start", "segment").collect()
+    if not todo:
+        return 0
+    fetched = read_feed(spark, [(r["window_start"].isoformat(), r["segment"]) for r in todo], root,
+                        transport, min_magnitude)
+    fetched.select(*pages.columns).write.mode("append").parquet(pages_location)
+    return len(todo)
+
+
 # ---------------------------------------------------------------- CSV staging
 
 def export_events_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -248,3 +248,28 @@ def test_upsert_matches_reference_sql(spark, medium_dir, name):
 
     actual = jobs.upsert_event_revisions(spark, medium_dir).collect()
     assert_same_rows(actual, duckdb_rows(medium_dir, UPSERT_EVENT_REVISIONS_SQL), name)
+
+
+def test_fetch_only_missing_pages(spark, medium_dir, tmp_path):
+    from seismiq.sources.feed import missing_fetches
+
+    pages_dir = str(tmp_path / "pages")
+    spark.read.parquet(os.path.join(medium_dir, "feed_pages.parquet")).write.parquet(pages_dir)
+    todo = missing_fetches(spark.read.parquet(pages_dir)).collect()
+    assert todo
+    # Made-up response bodies for the test, one per missing request.
+    transport = tmp_path / "responses"
+    transport.mkdir()
+    for r in todo:
+        body = {"type": "FeatureCollection", "features": [{
+            "type": "Feature", "id": f"zz{r['window_start']:%Y%m}{r['segment']}",
+            "properties": {"time": 1600000000000, "updated": 1600000000000, "mag": 3.0},
+            "geometry": {"type": "Point", "coordinates": [1.0, 2.0, 3.0]}}]}
+        (transport / f"{r['window_start'].isoformat()}_{r['segment']}.json").write_text(json.dumps(body))
+    before = spark.read.parquet(pages_dir).count()
+    assert jobs.fetch_missing_pages(spark, pages_dir, str(transport)) == len(todo)
+    after = spark.read.parquet(pages_dir)
+    assert after.count() == before + len(todo)
+    assert missing_fetches(after).count() == 0
+    assert jobs.fetch_missing_pages(spark, pages_dir, str(transport)) == 0
+    assert spark.read.parquet(pages_dir).count() == before + len(todo)
