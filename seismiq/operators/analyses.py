@@ -371,3 +371,15 @@ def filter_events(df: DataFrame, countries=None, years=None, mag: tuple[float, f
     if depth is not None:
         cond = cond & F.col("depth_km").between(float(depth[0]), float(depth[1]))
     return df.where(cond)
+
+
+# ---------------------------------------------------------------- derived classes
+
+def count_by_magnitude_category(df: DataFrame) -> DataFrame:
+    """Events per magnitude class derived by cleaning, most frequent first."""
+    return _count_by(df, "magnitude_category", "total_events")
+
+
+def count_by_depth_category(df: DataFrame) -> DataFrame:
+    """Events per depth class derived by cleaning ('Deep' or 'shallow')."""
+    return _count_by(df, "depth_category", "total_events")

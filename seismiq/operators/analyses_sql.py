@@ -251,6 +251,14 @@ TABLE_SHAPE_SQL = """
 SELECT count(*) AS row_count, CAST(30 AS INTEGER) AS column_count FROM quake_events
 """
 
+COUNT_BY_MAGNITUDE_CATEGORY_SQL = _over_clean("""
+SELECT magnitude_category, count(*) AS total_events FROM clean GROUP BY magnitude_category
+""")
+
+COUNT_BY_DEPTH_CATEGORY_SQL = _over_clean("""
+SELECT depth_category, count(*) AS total_events FROM clean GROUP BY depth_category
+""")
+
 # Analyses stated in SQL, by the name of their operator.
 ANALYSIS_SQL: dict[str, str] = {
     "strongest_events": STRONGEST_EVENTS_SQL,
@@ -289,4 +297,6 @@ ANALYSIS_SQL: dict[str, str] = {
     "residual_nulls": RESIDUAL_NULLS_SQL,
     "table_shape": TABLE_SHAPE_SQL,
     "clean_events": CLEAN_EVENTS_SQL,
+    "count_by_magnitude_category": COUNT_BY_MAGNITUDE_CATEGORY_SQL,
+    "count_by_depth_category": COUNT_BY_DEPTH_CATEGORY_SQL,
 }

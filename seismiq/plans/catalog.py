@@ -165,6 +165,14 @@ def count_by_alert_titled(spark, data_dir):
     return A.count_by_alert_titled(cleaned_events(spark, data_dir))
 
 
+def count_by_magnitude_category(spark, data_dir):
+    return A.count_by_magnitude_category(cleaned_events(spark, data_dir))
+
+
+def count_by_depth_category(spark, data_dir):
+    return A.count_by_depth_category(cleaned_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- quality and revisions
 
 def null_profile(spark, data_dir):

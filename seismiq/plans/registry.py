@@ -46,6 +46,8 @@ CATALOG: dict[str, dict[str, Analysis]] = {
         "Count by status": A.count_by_status,
         "Count by event type": A.count_by_event_type,
         "Count by product list": A.count_by_product_list,
+        "Count by magnitude class": A.count_by_magnitude_category,
+        "Count by depth class": A.count_by_depth_category,
         "High coverage events": A.high_coverage_events,
     },
     "Tsunamis and alerts": {
