@@ -84,13 +84,43 @@ def kth_smallest(values: DataFrame, ranks: list[int], total: int,
 def exact_median(df: DataFrame, column: str | Column, accuracy: int = 10000,
                  max_bracket: int = 50000) -> float | None:
     """Exact median of the non-null values; the mean of the two middle ones
-    for an even count. None when the column has no values."""
+    for an even count. None when the column has no values.
+
+    Usually two jobs: one pass counts the values and sketches a bracket
+    around the middle, a second counts the values below the bracket and
+    builds the histogram of the bracket. Only if the bracket still holds too
+    many distinct values does it narrow further (`kth_smallest`).
+    """
     values = _values(df, column)
-    total = values.count()
+    slack = 3.0 / accuracy
+    v = F.col("v")
+    first = values.agg(
+        F.count(v).alias("n"),
+        F.percentile_approx(v, F.array(F.lit(max(0.0, 0.5 - slack)), F.lit(min(1.0, 0.5 + slack))),
+                            accuracy).alias("b"),
+    ).first()
+    total = int(first["n"])
     if total == 0:
         return None
     ranks = sorted({(total - 1) // 2, total // 2})
-    found = kth_smallest(values, ranks, total, accuracy, max_bracket)
+    if total <= max_bracket:
+        found = _walk(_small_histogram(values, max_bracket), ranks, 0)
+        return sum(found) / len(found)
+    lo, hi = float(first["b"][0]), float(first["b"][1])
+    # One grouped pass: the null key collects the count below the bracket.
+    key = F.when(v >= F.lit(lo), v)
+    rows = (
+        values.where(v <= F.lit(hi)).groupBy(key.alias("k")).count()
+        .limit(max_bracket + 2).collect()
+    )
+    below = sum(r["count"] for r in rows if r["k"] is None)
+    hist = [(r["k"], r["count"]) for r in rows if r["k"] is not None]
+    inside = sum(c for _, c in hist)
+    holds_ranks = below <= ranks[0] and below + inside > ranks[-1]
+    if len(rows) <= max_bracket + 1 and holds_ranks:
+        found = _walk(hist, ranks, below)
+    else:
+        found = kth_smallest(values, ranks, total, accuracy, max_bracket)
     return sum(found) / len(found)
 
 

@@ -63,11 +63,19 @@ def test_exact_median_interpolates_and_skips_nulls(spark):
     assert impute_median(empty).where(F.col("rms").isNull()).count() == 2
 
 
-def test_exact_median_many_passes_matches_sort(spark):
-    values = [((i * 7919) % 100003) / 7.0 for i in range(30001)]
+@pytest.mark.parametrize("n,max_bracket", [(30001, 1000), (30001, 100), (30000, 100), (5000, 10)])
+def test_exact_median_matches_sort(spark, n, max_bracket):
+    values = [((i * 7919) % 100003) / 7.0 for i in range(n)] + [None]
     df = spark.createDataFrame([(v,) for v in values], "rms double")
-    s = sorted(values)
-    assert exact_median(df, "rms", accuracy=500, max_bracket=1000) == s[len(s) // 2]
+    s = sorted(v for v in values if v is not None)
+    expected = (s[(len(s) - 1) // 2] + s[len(s) // 2]) / 2
+    assert exact_median(df, "rms", accuracy=500, max_bracket=max_bracket) == expected
+
+
+def test_exact_median_with_heavy_ties(spark):
+    values = [1.0] * 4000 + [2.0] * 10 + [0.5] * 3000
+    df = spark.createDataFrame([(v,) for v in values], "rms double")
+    assert exact_median(df, "rms", accuracy=100, max_bracket=5) == 1.0
 
 
 def test_fill_rules_keep_other_nulls(spark):
