@@ -9,8 +9,8 @@ connected components of that relation. The job never lists pairs of events:
    coordinates, time buckets of max_hours). Each cell is then one node.
 2. Neighbouring cells are compared by the bounding boxes of their events:
    surely linked, surely apart, or undecided. Only undecided pairs look at
-   events, in fixed-size blocks inside Arrow-batched pandas functions that
-   return one flag per block, so no task holds more than two blocks.
+   events, in fixed-size blocks packed into arrays and tested with nested
+   `exists`, which returns one flag per pair of blocks.
 3. Connected components of the cell graph come from repeated min-label
    propagation with pointer jumping, each round checkpointed.
 
@@ -22,8 +22,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,26 +68,6 @@ def _box_distance(lo1, hi1, lo2, hi2, far: bool):
     return F.greatest(F.lit(0.0), lo2 - hi1, lo1 - hi2)
 
 
-def _block_linked(max_km: float, max_us: int, radius: float):
-    def fn(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"a": [], "b": []}).astype("int64")
-        lat2 = np.radians(right["latitude"].to_numpy())[None, :]
-        lon2 = np.radians(right["longitude"].to_numpy())[None, :]
-        t2 = right["t"].to_numpy()[None, :]
-        for start in range(0, len(left), 256):
-            part = left.iloc[start:start + 256]
-            lat1 = np.radians(part["latitude"].to_numpy())[:, None]
-            lon1 = np.radians(part["longitude"].to_numpy())[:, None]
-            a = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
-            d = 2.0 * radius * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
-            dt = np.abs(part["t"].to_numpy()[:, None] - t2)
-            if np.any((d <= max_km) & (dt <= max_us)):
-                return pd.DataFrame({"a": [int(key[0])], "b": [int(key[1])]})
-        return pd.DataFrame({"a": [], "b": []}).astype("int64")
-    return fn
-
-
 def _neighbour_offsets(reach: int) -> list[tuple[int, int, int, int]]:
     out = []
     for dt in (-1, 0, 1):
@@ -121,7 +99,9 @@ def cell_edges(points: DataFrame, max_km: float, max_hours: float, radius: float
         _cell_key(F.col("cx") + F.col("dx"), F.col("cy") + F.col("dy"),
                   F.col("cz") + F.col("dz"), F.col("ct") + F.col("dt")).alias("b"),
     )
-    existing = probes.join(cells.select(F.col("cell").alias("b")), "b")
+    # The probe side is many times larger than the cell list; the hint keeps
+    # Spark from broadcasting it on an underestimate of the generator's size.
+    existing = probes.join(cells.select(F.col("cell").alias("b")).hint("shuffle_hash"), "b")
     box_a = cells.select(
         F.col("cell").alias("a"),
         *[F.col(f"{c}_{e}").alias(f"a_{c}_{e}") for c in ("x", "y", "z", "t") for e in ("lo", "hi")],
@@ -149,29 +129,36 @@ def cell_edges(points: DataFrame, max_km: float, max_hours: float, radius: float
     sure = judged.where(F.col("verdict") == "linked").select("a", "b")
     check = judged.where(F.col("verdict") == "check").select("a", "b", "a_n", "b_n")
 
-    # Undecided pairs are tested in blocks of at most BLOCK events per side.
-    chunks = points.join(
+    # Undecided pairs are tested block against block: each cell's events are
+    # split into chunks of about BLOCK events, packed into arrays, and a pair
+    # of chunks is linked when some event of one lies within both limits of
+    # some event of the other. The test is a nested `exists` over the two
+    # arrays, so no pair of events ever becomes a row.
+    chunked = points.join(
         cells.select("cell", F.ceil(F.col("n") / F.lit(BLOCK)).alias("n_chunks")), "cell"
     ).withColumn("chunk", F.pmod(F.xxhash64("id", "t"), F.col("n_chunks")))
+    packed = chunked.groupBy("cell", "chunk").agg(
+        F.collect_list(F.struct(
+            F.radians("latitude").alias("phi"), F.radians("longitude").alias("lmb"), F.col("t").alias("t"),
+        )).alias("pts"))
     blocks = check.select(
         "a", "b",
         F.explode(F.sequence(F.lit(0), (F.ceil(F.col("a_n") / F.lit(BLOCK)) - 1).cast("int"))).alias("ka"),
         F.ceil(F.col("b_n") / F.lit(BLOCK)).cast("int").alias("nb"),
     ).select("a", "b", "ka", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("kb"))
-    pcols = ["latitude", "longitude", "t"]
-    left = blocks.join(
-        chunks.select(F.col("cell").alias("a"), F.col("chunk").alias("ka"), *pcols), ["a", "ka"])
-    # The right side is re-projected so that its columns are distinct from
-    # the left side's, which shares the same lineage.
-    blocks_r = blocks.select(*[F.col(c).alias(c) for c in blocks.columns])
-    right = blocks_r.join(
-        chunks.select(F.col("cell").alias("b"), F.col("chunk").alias("kb"),
-                      *[F.col(c).alias(c) for c in pcols]), ["b", "kb"])
-    tested = (
-        left.groupBy("a", "b", "ka", "kb")
-        .cogroup(right.groupBy("a", "b", "ka", "kb"))
-        .applyInPandas(_block_linked(max_km, max_us, radius), "a long, b long")
-    )
+    left = packed.select(F.col("cell").alias("a"), F.col("chunk").alias("ka"), F.col("pts").alias("pa"))
+    right = packed.select(F.col("cell").alias("b"), F.col("chunk").alias("kb"), F.col("pts").alias("pb"))
+    paired = blocks.join(left, ["a", "ka"]).join(right, ["b", "kb"])
+
+    def linked(p, q):
+        h = (F.pow(F.sin((q["phi"] - p["phi"]) / 2), 2)
+             + F.cos(p["phi"]) * F.cos(q["phi"]) * F.pow(F.sin((q["lmb"] - p["lmb"]) / 2), 2))
+        d = F.lit(2.0 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), F.greatest(F.lit(0.0), h))))
+        return (F.abs(p["t"] - q["t"]) <= F.lit(max_us)) & (d <= F.lit(max_km))
+
+    tested = paired.where(
+        F.exists("pa", lambda p: F.exists("pb", lambda q: linked(p, q)))
+    ).select("a", "b")
     return sure.unionByName(tested).distinct()
 
 
@@ -213,8 +200,14 @@ def aftershock_clusters(events: DataFrame, max_km: float = 30.0, max_hours: floa
         F.col("time").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     points = _placed(located, max_km, max_hours, radius).checkpoint()
     edges = cell_edges(points, max_km, max_hours, radius).checkpoint()
-    nodes = points.select(F.col("cell").alias("node")).distinct()
-    comp = connected_components(nodes, edges)
-    tagged = points.select("id", "cell").join(comp.withColumnRenamed("node", "cell"), "cell")
+    # Only cells with an edge need propagation; every other cell is its own
+    # component.
+    linked_nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    comp = connected_components(linked_nodes, edges)
+    tagged = (
+        points.select("id", "cell")
+        .join(comp.withColumnRenamed("node", "cell"), "cell", "left")
+        .select("id", "cell", F.coalesce(F.col("label"), F.col("cell")).alias("label"))
+    )
     sizes = tagged.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
     return tagged.join(sizes, "label").select("id", "cluster_id", "cluster_size")
