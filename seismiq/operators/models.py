@@ -73,7 +73,9 @@ def _classifier(label: str, extra: list[str], seed: int) -> Pipeline:
 
 def _fit_and_score(events: DataFrame, label_expr, label: str, prob_name: str, extra: list[str],
                    seed: int = 7) -> DataFrame:
-    data = event_features(events).withColumn(label, label_expr.cast("double"))
+    # The features are read by the two indexers, the trees and the scoring;
+    # a checkpoint in the shared folder computes them once.
+    data = event_features(events).withColumn(label, label_expr.cast("double")).checkpoint()
     train = data.where(~is_held_out())
     test = data.where(is_held_out())
     model = _classifier(label, extra, seed).fit(train)
