@@ -187,39 +187,58 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str,
 
 def start_region_sliding_counts(spark: SparkSession, events_path: str, folders: StreamFolders,
                                 files_per_batch: int = 1):
-    """Per region, events in 24-hour windows sliding by one hour (each row
-    falls in 24 windows). No watermark, so late rows still count."""
+    """Per region, events per UTC hour of event time, kept as streaming state.
+
+    The 24-hour windows sliding by one hour are sums of 24 consecutive hours,
+    so the state holds one count per (region, hour) instead of 24 window
+    counts per row; `sliding_windows` forms the windows when the table is
+    read. No watermark, so late rows still count.
+    """
     use_utc(spark)
     rows = read_parquet_stream(spark, events_path, RAW_SCHEMA, files_per_batch)
-    counts = (
+    hourly = (
         rows.where(F.col("time").isNotNull())
         .withColumn("country", country_of("place"))
-        .groupBy("country", F.window("time", "24 hours", "1 hour").alias("w"))
+        .groupBy("country", F.date_trunc("hour", "time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("events"))
-        .select("country", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
     )
     return (
-        counts.writeStream.outputMode("update")
+        hourly.writeStream.outputMode("update")
         .foreachBatch(_keyed_change_sink(folders))
         .option("checkpointLocation", folders.checkpoint)
     )
 
 
-SLIDING_SCHEMA = T.StructType([
+REGION_HOURLY_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
+    T.StructField("hour", T.TimestampType()),
     T.StructField("events", T.LongType()),
 ])
 
 
+def sliding_windows(hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """Windows of `hours` hours sliding by one hour, from per-(region, hour)
+    counts: each hour adds its count to the windows starting in the `hours`
+    hours up to and including it."""
+    back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("back")
+    return (
+        hourly.select("country", "hour", "events", back)
+        .select("country", (F.col("hour") - F.make_dt_interval(hours=F.col("back"))).alias("window_start"),
+                "events")
+        .groupBy("country", "window_start")
+        .agg(F.sum("events").alias("events"))
+        .select("country", "window_start",
+                (F.col("window_start") + F.make_dt_interval(hours=F.lit(hours))).alias("window_end"),
+                "events")
+    )
+
+
 def stream_region_sliding_counts(spark: SparkSession, data_dir: str,
                                  folders: StreamFolders | None = None) -> DataFrame:
     folders = folders or StreamFolders.fresh(spark, "sliding-stream")
     run_until_drained(start_region_sliding_counts(spark, table_path(data_dir, "quake_events"), folders))
-    changes = read_batches(spark, folders.output, SLIDING_SCHEMA)
-    return latest_by_batch(changes, ["country", "window_start"]).select(
-        "country", "window_start", "window_end", "events")
+    changes = read_batches(spark, folders.output, REGION_HOURLY_SCHEMA)
+    return sliding_windows(latest_by_batch(changes, ["country", "hour"]))
 
 
 # ---------------------------------------------------------------- alerts

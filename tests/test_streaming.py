@@ -113,3 +113,19 @@ def test_alert_stream_restart_alerts_each_event_once(spark, medium_dir, tmp_path
     expected = duckdb_rows(medium_dir, ALERT_SQL)
     assert sorted(ids) == sorted(r[0] for r in expected)
     assert_same_rows(S.alert_table(spark, folders).collect(), expected, "alert table")
+
+
+def test_sliding_stream_restart_neither_loses_nor_double_counts(spark, medium_dir, tmp_path):
+    from seismiq.streaming.common import latest_by_batch, read_batches
+
+    src = os.path.join(medium_dir, "quake_events.parquet")
+    staging = str(tmp_path / "events")
+    parts = _split_table(src, str(tmp_path / "all-events"), 3)
+    os.makedirs(staging)
+    folders = _folders(tmp_path, "sliding-restart")
+    for p in parts:
+        os.link(p, os.path.join(staging, os.path.basename(p)))
+        run_until_drained(S.start_region_sliding_counts(spark, staging, folders))
+    run_until_drained(S.start_region_sliding_counts(spark, staging, folders))
+    hourly = latest_by_batch(read_batches(spark, folders.output, S.REGION_HOURLY_SCHEMA), ["country", "hour"])
+    assert_same_rows(S.sliding_windows(hourly).collect(), duckdb_rows(medium_dir, SLIDING_SQL), "restart")
