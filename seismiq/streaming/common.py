@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seismiq.operators.revisions import latest_revision
-
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single
@@ -79,7 +77,6 @@ def run_until_drained(writer) -> None:
 __all__ = [
     "batch_folder",
     "latest_by_batch",
-    "latest_revision",
     "read_batches",
     "read_parquet_stream",
     "run_until_drained",
