@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from seismiq.schema import RAW_COLUMNS
 
 
-def latest_revision(rows: DataFrame, key: str = "id", order: str = "updated") -> DataFrame:
+def latest_revision(rows: DataFrame, key: str | list[str] = "id", order: str = "updated") -> DataFrame:
     """For each key, the full row with the greatest `order` value."""
-    cols = [c for c in rows.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = [c for c in rows.columns if c not in keys]
     packed = F.struct(*[F.col(f"`{c}`") for c in cols])
     return (
-        rows.groupBy(key)
+        rows.groupBy(*keys)
         .agg(F.max_by(packed, F.col(order)).alias("_row"))
-        .select(F.col(key), *[F.col(f"_row.`{c}`").alias(c) for c in cols])
+        .select(*[F.col(k) for k in keys], *[F.col(f"_row.`{c}`").alias(c) for c in cols])
         .select(*rows.columns)
     )
 

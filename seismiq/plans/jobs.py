@@ -156,14 +156,17 @@ def upsert_into(spark: SparkSession, delivery: DataFrame, location: str,
     """
     delivery = _with_bucket(delivery.select(*RAW_COLUMNS), buckets)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
+    # The aggregation combines copies map-side first; its one-row-per-id
+    # output is then gathered by bucket so each bucket is written as one file.
+    keys = ["id_bucket", "id"]
     if initial:
-        latest_revision(delivery).write.mode("overwrite").options(**writer_opts) \
-            .partitionBy("id_bucket").parquet(location)
+        latest_revision(delivery, keys).repartition("id_bucket").write.mode("overwrite") \
+            .options(**writer_opts).partitionBy("id_bucket").parquet(location)
         return
     touched = [r[0] for r in delivery.select("id_bucket").distinct().collect()]
     stored = spark.read.parquet(location).where(F.col("id_bucket").isin(touched))
-    merged = latest_revision(stored.select(*RAW_COLUMNS, "id_bucket").unionByName(delivery))
-    merged = merged.checkpoint()
+    both = stored.select(*RAW_COLUMNS, "id_bucket").unionByName(delivery)
+    merged = latest_revision(both, keys).repartition("id_bucket").checkpoint()
     merged.write.mode("overwrite").options(**writer_opts).partitionBy("id_bucket").parquet(location)
 
 
