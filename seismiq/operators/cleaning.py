@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismiq.functions.expressions import country_of, depth_category, magnitude_category
+from seismiq.functions.expressions import alert_level, country_of, depth_category, magnitude_category
 from seismiq.operators.stats import approx_median, exact_median
 from seismiq.schema import (
     CLEAN_COLUMNS,
@@ -62,6 +62,12 @@ def add_magnitude_category(df: DataFrame) -> DataFrame:
     return df.withColumn("magnitude_category", magnitude_category("mag"))
 
 
+def add_alert_level(df: DataFrame, scheme: str = "lower", name: str = "alert_level") -> DataFrame:
+    """Adds the alert label of each event's magnitude under a named scheme
+    ('impact', 'lower' or 'title')."""
+    return df.withColumn(name, alert_level("mag", scheme))
+
+
 def clean_events(raw: DataFrame, approximate_median: bool = False) -> DataFrame:
     """Raw 30 columns → clean 33 columns, no row dropped or merged."""
     df = raw.select(*[c for c in raw.columns if c not in ("country", "depth_category", "magnitude_category")])

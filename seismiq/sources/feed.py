@@ -59,6 +59,32 @@ def feed_ingest_report(pages: DataFrame) -> DataFrame:
     )
 
 
+def parse_epoch_times(df: DataFrame, columns: tuple[str, ...] = ("time", "updated")) -> DataFrame:
+    """Epoch-millisecond columns → UTC timestamps, in place."""
+    for c in columns:
+        df = df.withColumn(c, F.timestamp_millis(F.col(c)))
+    return df
+
+
+def add_calendar_parts(df: DataFrame, ts: str = "time") -> DataFrame:
+    """Adds year, month, day of month and the English weekday name of `ts`."""
+    t = F.col(ts)
+    return (
+        df.withColumn("year", F.year(t)).withColumn("month", F.month(t))
+        .withColumn("day", F.dayofmonth(t)).withColumn("day_of_week", weekday_name(t))
+    )
+
+
+def split_coordinates(df: DataFrame, coordinates: str = "coordinates") -> DataFrame:
+    """A [longitude, latitude, depth] array → three columns; a missing array or
+    element gives null (`get` never fails on a short array)."""
+    c = F.col(coordinates)
+    return (
+        df.withColumn("longitude", F.get(c, 0)).withColumn("latitude", F.get(c, 1))
+        .withColumn("depth_km", F.get(c, 2)).drop(coordinates)
+    )
+
+
 def flatten_features(pages: DataFrame) -> DataFrame:
     """One raw 30-column row per accepted feature of every ok page.
 
@@ -68,24 +94,24 @@ def flatten_features(pages: DataFrame) -> DataFrame:
     """
     decoded = decode_pages(pages).where(F.col("outcome") == "ok")
     feature = decoded.select(F.explode("features").alias("f")).where(~_is_rejected(F.col("f")))
-    props = F.col("f.properties")
-    coords = F.col("f.geometry.coordinates")
-    time = F.timestamp_millis(props["time"])
-    columns = {
-        "id": F.col("f.id"),
-        "time": time,
-        "updated": F.timestamp_millis(props["updated"]),
-        "year": F.year(time),
-        "month": F.month(time),
-        "day": F.dayofmonth(time),
-        "day_of_week": weekday_name(time),
-        "latitude": F.get(coords, 1),
-        "longitude": F.get(coords, 0),
-        "depth_km": F.get(coords, 2),
-    }
-    for name, _ in PROPERTY_FIELDS:
-        columns.setdefault(name, props[name])
-    return feature.select(*[columns[c].alias(c) for c in RAW_COLUMNS])
+    flat = feature.select(
+        F.col("f.id").alias("id"),
+        *[F.col("f.properties")[name].alias(name) for name, _ in PROPERTY_FIELDS],
+        F.col("f.geometry.coordinates").alias("coordinates"),
+    )
+    flat = split_coordinates(add_calendar_parts(parse_epoch_times(flat)))
+    return flat.select(*RAW_COLUMNS)
+
+
+def read_event_feed(spark, start_year: int, end_year: int, root: str, min_magnitude: float = 2.5,
+                    segments: tuple[int, ...] = (0,), transport: str = "file") -> DataFrame:
+    """Fetch one feed page per month window and segment of the inclusive year
+    range, in parallel, as feed page rows (see `feed_source`)."""
+    from seismiq.operators.quality import month_windows
+    from seismiq.sources.feed_source import read_feed
+
+    windows = [r["window_start"].isoformat() for r in month_windows(spark, start_year, end_year).collect()]
+    return read_feed(spark, [(w, s) for w in windows for s in segments], root, transport, min_magnitude)
 
 
 def missing_fetches(pages: DataFrame, start_year: int = 2020, end_year: int = 2025) -> DataFrame:

@@ -273,3 +273,35 @@ def test_fetch_only_missing_pages(spark, medium_dir, tmp_path):
     assert missing_fetches(after).count() == 0
     assert jobs.fetch_missing_pages(spark, pages_dir, str(transport)) == 0
     assert spark.read.parquet(pages_dir).count() == before + len(todo)
+
+
+def test_epoch_calendar_and_coordinates(spark):
+    from seismiq.sources.feed import add_calendar_parts, parse_epoch_times, split_coordinates
+
+    df = spark.createDataFrame(
+        [(1704067199999, [1.0, 2.5, 10.0]), (0, None), (0, []), (0, [1.0, 2.0])],
+        "time long, coordinates array<double>")
+    out = split_coordinates(add_calendar_parts(parse_epoch_times(df, ("time",)))).collect()
+    first = out[0]
+    assert first["time"] == dt.datetime(2023, 12, 31, 23, 59, 59, 999000)
+    assert (first["year"], first["month"], first["day"], first["day_of_week"]) == (2023, 12, 31, "Sunday")
+    assert (first["longitude"], first["latitude"], first["depth_km"]) == (1.0, 2.5, 10.0)
+    assert [(r["longitude"], r["latitude"], r["depth_km"]) for r in out[1:]] == [
+        (None, None, None), (None, None, None), (1.0, 2.0, None)]
+
+
+def test_read_event_feed_one_request_per_month(spark, tmp_path):
+    from seismiq.sources.feed import flatten_features, read_event_feed
+
+    # Made-up responses for the test: one good month, one truncated body.
+    (tmp_path / "2020-01-01_0.json").write_text(json.dumps({"features": [{
+        "id": "ev1", "properties": {"time": 1578000000000, "updated": 1578000001000, "mag": 4.0},
+        "geometry": {"coordinates": [10.0, 20.0, 5.0]}}]}))
+    (tmp_path / "2020-02-01_0.json").write_text('{"features": [{"id": "ev2", "prop')
+    pages = read_event_feed(spark, 2020, 2020, str(tmp_path))
+    rows = pages.collect()
+    assert len(rows) == 12
+    assert sorted(r["status_code"] for r in rows).count(200) == 2
+    assert sorted(r["window_end"] for r in rows)[1] == dt.date(2020, 2, 29)
+    events = flatten_features(pages).collect()
+    assert [e["id"] for e in events] == ["ev1"]
