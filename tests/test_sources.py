@@ -305,3 +305,33 @@ def test_read_event_feed_one_request_per_month(spark, tmp_path):
     assert sorted(r["window_end"] for r in rows)[1] == dt.date(2020, 2, 29)
     events = flatten_features(pages).collect()
     assert [e["id"] for e in events] == ["ev1"]
+
+
+def test_clean_job_stores_table_and_csv(spark, small_dir, tmp_path):
+    from seismiq.plans import catalog
+    from seismiq.sources.storage import read_events_csv
+
+    table_dir, csv_dir = str(tmp_path / "table"), str(tmp_path / "csv")
+    stored = jobs.clean_events(spark, small_dir, location=table_dir, csv_location=csv_dir)
+    expected = catalog.cleaned_events(spark, small_dir).collect()
+    assert_same_rows(stored.collect(), expected, "stored table")
+    from seismiq.schema import CLEAN_COLUMNS
+
+    # The year partition column comes last in the stored table's own layout.
+    assert spark.table("earthquake").columns[-1] == "year"
+    assert_same_rows(spark.table("earthquake").select(*CLEAN_COLUMNS).collect(), expected, "catalog table")
+    assert_same_rows(read_events_csv(spark, csv_dir, "clean").collect(), expected, "csv")
+    assert sorted(os.listdir(table_dir))[0].startswith("year=")
+    # Running it again replaces the table instead of adding to it.
+    again = jobs.clean_events(spark, small_dir, location=str(tmp_path / "table2"),
+                              csv_location=str(tmp_path / "csv2"))
+    assert again.count() == len(expected)
+    assert spark.table("earthquake").count() == len(expected)
+
+
+def test_validate_job_quarantines_invalid_rows(spark, medium_dir, tmp_path):
+    flags = jobs.validate_events(spark, medium_dir, quarantine_location=str(tmp_path / "q"))
+    invalid = flags.where("NOT valid").count()
+    quarantined = spark.table("earthquake_quarantine")
+    assert quarantined.count() == invalid > 0
+    assert set(quarantined.columns) == {"id", "updated", "reason"}
