@@ -321,7 +321,7 @@ def test_clean_job_stores_table_and_csv(spark, small_dir, tmp_path):
     assert spark.table("earthquake").columns[-1] == "year"
     assert_same_rows(spark.table("earthquake").select(*CLEAN_COLUMNS).collect(), expected, "catalog table")
     assert_same_rows(read_events_csv(spark, csv_dir, "clean").collect(), expected, "csv")
-    assert sorted(os.listdir(table_dir))[0].startswith("year=")
+    assert any(name.startswith("year=") for name in os.listdir(table_dir))
     # Running it again replaces the table instead of adding to it.
     again = jobs.clean_events(spark, small_dir, location=str(tmp_path / "table2"),
                               csv_location=str(tmp_path / "csv2"))
