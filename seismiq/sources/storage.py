@@ -43,12 +43,19 @@ def read_events_csv(spark: SparkSession, path: str, stage: str = "raw",
     """
     if schema is None:
         schema = RAW_SCHEMA if stage == "raw" else CLEAN_SCHEMA
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
+    # Integer columns are read as doubles and cast back, so exports that write
+    # counts as `12.0` load as well as those that write `12`.
+    as_read = T.StructType([
+        T.StructField(f.name, T.DoubleType() if isinstance(f.dataType, T.IntegerType) else f.dataType, True)
+        for f in schema.fields
+    ])
+    reader = spark.read.schema(as_read).options(**_CSV_OPTIONS).option("multiLine", "true")
     # An unquoted empty field is null and a quoted one ("") an empty string:
     # the reader's null token is set to a character that never stands alone
     # in a field, so only truly empty fields map to null.
     reader = reader.option("emptyValue", "").option("nullValue", "\u0000").option("mode", "FAILFAST")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def replace_table(df: DataFrame, name: str = "earthquake", location: str | None = None,

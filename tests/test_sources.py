@@ -335,3 +335,20 @@ def test_validate_job_quarantines_invalid_rows(spark, medium_dir, tmp_path):
     quarantined = spark.table("earthquake_quarantine")
     assert quarantined.count() == invalid > 0
     assert set(quarantined.columns) == {"id", "updated", "reason"}
+
+
+def test_csv_reader_accepts_counts_written_as_decimals(spark, tmp_path):
+    from seismiq.sources.storage import read_events_csv
+
+    header = "id,ids,sources,time,updated,year,month,day,day_of_week,latitude,longitude,depth_km,place," \
+             "locationSource,mag,magType,magError,magNst,magSource,nst,dmin,rms,gap,depthError,sig,status," \
+             "net,type,types,tsunami"
+    # A made-up export line for the test, with counts written as 12.0.
+    line = 'e1,,,2020-01-01T00:00:00.000000Z,,2020.0,1.0,1.0,Wednesday,1.5,2.5,10.0,"a, B",,4.5,ml,,7.0,,12.0,' \
+           ',,,,100.0,reviewed,us,earthquake,",origin,",0.0'
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text(header + "\n" + line + "\n")
+    row = read_events_csv(spark, str(folder)).first()
+    assert (row["year"], row["nst"], row["magNst"], row["sig"], row["tsunami"]) == (2020, 12, 7, 100, 0)
+    assert row["place"] == "a, B" and row["ids"] is None
