@@ -21,7 +21,7 @@ from seismiq.schema import RAW_FIELDS
 BOM = "﻿"
 # One field followed by its separator; the line gets a trailing comma first.
 FIELD_PATTERN = r'("(?:[^"]|"")*+"|[^,"]*+),'
-INT_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
@@ -56,7 +56,7 @@ def _parse(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
         return value, F.lit(True)
     if isinstance(dtype, T.IntegerType):
         good = value.rlike(INT_PATTERN)
-        parsed = F.regexp_replace(value, r"\.0+$", "").try_cast("int")
+        parsed = F.regexp_replace(value, r"\.0$", "").try_cast("int")
     elif isinstance(dtype, T.DoubleType):
         good = value.rlike(DOUBLE_PATTERN)
         parsed = value.try_cast("double")

@@ -147,7 +147,7 @@ def _parse_value(text, kind):
     if kind == "string":
         return True, text
     if kind == "int":
-        if not re.fullmatch(r"[+-]?[0-9]+(\.0+)?", text):
+        if not re.fullmatch(r"[+-]?[0-9]+(\.0)?", text):
             return False, None
         return True, int(text.split(".")[0])
     if kind == "double":
