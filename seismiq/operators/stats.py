@@ -86,12 +86,24 @@ def exact_median(df: DataFrame, column: str | Column, accuracy: int = 10000,
     """Exact median of the non-null values; the mean of the two middle ones
     for an even count. None when the column has no values.
 
-    Usually two jobs: one pass counts the values and sketches a bracket
-    around the middle, a second counts the values below the bracket and
-    builds the histogram of the bracket. Only if the bracket still holds too
-    many distinct values does it narrow further (`kth_smallest`).
+    Measured quantities such as the fit residual have few distinct values, so
+    the first pass tries a value histogram (map-side combined, at most
+    `max_bracket` rows reach the driver) and is then the only pass. With
+    more distinct values than that, one pass counts the values and sketches
+    a bracket around the middle, and a second counts the values below the
+    bracket and builds the histogram of the bracket; only if the bracket
+    still holds too many distinct values does it narrow further
+    (`kth_smallest`).
     """
     values = _values(df, column)
+    hist = _small_histogram(values, max_bracket)
+    if hist is not None:
+        total = sum(c for _, c in hist)
+        if total == 0:
+            return None
+        ranks = sorted({(total - 1) // 2, total // 2})
+        found = _walk(hist, ranks, 0)
+        return sum(found) / len(found)
     slack = 3.0 / accuracy
     v = F.col("v")
     first = values.agg(

@@ -20,7 +20,7 @@ from seismiq.session import use_utc, work_folder
 from seismiq.sources.csv_lines import parse_csv_lines
 from seismiq.sources.feed import feed_ingest_report as _report
 from seismiq.sources.feed import flatten_features, missing_fetches
-from seismiq.sources.storage import read_events_csv, read_table, replace_table, write_events_csv
+from seismiq.sources.storage import read_events_csv, replace_table, write_events_csv
 from seismiq.sources.tables import (
     read_csv_lines,
     read_event_updates,
@@ -35,9 +35,14 @@ def _folder(spark: SparkSession, given: str | None, name: str) -> str:
 
 def store_table(df: DataFrame, name: str, location: str, columns: list[str],
                 partition_by: str | None = "year") -> DataFrame:
-    """Replace table `name` with `df` and return it read back in column order."""
+    """Replace table `name` with `df` and return it read back in column order.
+
+    The rows are read back from the table's own files, so a temporary view of
+    the same name in the session cannot stand in for them.
+    """
     replace_table(df, name, location=location, partition_by=partition_by)
-    return read_table(df.sparkSession, name, columns=columns)
+    stored = df.sparkSession.read.parquet(location)
+    return stored.select(*[F.col(f"`{c}`").cast(df.schema[c].dataType).alias(c) for c in columns])
 
 
 # ---------------------------------------------------------------- feed

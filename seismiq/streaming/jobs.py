@@ -20,7 +20,7 @@ from seismiq.plans.jobs import upsert_into
 from seismiq.schema import RAW_COLUMNS, RAW_SCHEMA
 from seismiq.session import use_utc, work_folder
 from seismiq.sources.feed import feed_ingest_report, flatten_features
-from seismiq.sources.tables import table_path
+from seismiq.sources.tables import FEED_PAGES_SCHEMA, table_path
 from seismiq.streaming.common import (
     latest_by_batch,
     read_batches,
@@ -29,18 +29,6 @@ from seismiq.streaming.common import (
     write_batch,
 )
 
-FEED_PAGES_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("window_start", T.DateType()),
-    T.StructField("window_end", T.DateType()),
-    T.StructField("segment", T.IntegerType()),
-    T.StructField("min_magnitude", T.DoubleType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("status_code", T.IntegerType()),
-    T.StructField("body", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("window_start", T.DateType()),

@@ -318,6 +318,9 @@ def test_clean_job_stores_table_and_csv(spark, small_dir, tmp_path):
     from seismiq.schema import CLEAN_COLUMNS
 
     # The year partition column comes last in the stored table's own layout.
+    # (A temporary view named earthquake, as the SQL entry point registers,
+    # would shadow the table, so the catalog is asked for the table itself.)
+    spark.catalog.dropTempView("earthquake")
     assert spark.table("earthquake").columns[-1] == "year"
     assert_same_rows(spark.table("earthquake").select(*CLEAN_COLUMNS).collect(), expected, "catalog table")
     assert_same_rows(read_events_csv(spark, csv_dir, "clean").collect(), expected, "csv")
