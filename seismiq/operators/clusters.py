@@ -11,8 +11,8 @@ connected components of that relation. The job never lists pairs of events:
    surely linked, surely apart, or undecided. Only undecided pairs look at
    events, in fixed-size blocks packed into arrays and tested with nested
    `exists`, which returns one flag per pair of blocks.
-3. Connected components of the cell graph come from repeated min-label
-   propagation with pointer jumping, each round checkpointed.
+3. Connected components of the cell graph come from rounds of min-label
+   propagation with hooking and pointer jumping, each round checkpointed.
 
 Every event takes its cell's component; a cluster's id is its smallest event
 id and its size its number of events.
@@ -165,17 +165,25 @@ def cell_edges(points: DataFrame, max_km: float, max_hours: float, radius: float
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Smallest node key of each node's component, for long node keys.
 
-    Rounds of min-label propagation over the edges, each followed by a
-    pointer jump (a node takes its label's label), until nothing changes.
-    Each round's labels are checkpointed to the shared checkpoint folder.
+    Each round every node takes the smallest label among itself and its
+    neighbours, every label node is hooked to the smallest label seen across
+    its nodes' edges (so whole trees merge at once), and then each node jumps
+    to its label's label. Labels only decrease and always name a node of the
+    same component, so when a round changes nothing every component carries
+    its smallest key. Each round's labels are checkpointed to the shared
+    checkpoint folder, which also keeps the plans short.
     """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        incoming = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        relaxed = labels.unionByName(incoming).groupBy("node").agg(F.min("label").alias("label"))
+        ends = (
+            both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l_src")), "src")
+            .join(labels.select(F.col("node").alias("dst"), F.col("label").alias("l_dst")), "dst")
+        )
+        proposals = ends.select(F.col("src").alias("node"), F.col("l_dst").alias("label")).unionByName(
+            ends.select(F.col("l_src").alias("node"), F.col("l_dst").alias("label")))
+        relaxed = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
         jumped = (
             relaxed.alias("r")
             .join(relaxed.alias("j"), F.col("r.label") == F.col("j.node"), "left")
