@@ -20,6 +20,7 @@ from seismiq.operators import trends as TR
 from seismiq.operators.cleaning import clean_events as _clean
 from seismiq.operators.cleaning import with_country
 from seismiq.operators.revisions import latest_event_revisions as _latest
+from seismiq.operators.revisions import latest_revision
 from seismiq.operators.revisions import upsert_event_revisions as _upsert
 from seismiq.session import use_utc
 from seismiq.sources.tables import read_event_updates, read_raw_events
@@ -35,8 +36,18 @@ def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(raw_events(spark, data_dir))
 
 
-def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _latest(raw_events(spark, data_dir))
+def latest_events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per event id, its latest revision.
+
+    With `columns`, only those (plus id and updated) travel through the
+    shuffle of the aggregation; rows equal in id and updated are identical,
+    so any subset of columns comes from the same revision.
+    """
+    raw = raw_events(spark, data_dir)
+    if columns is None:
+        return _latest(raw)
+    keep = ["id", "updated"] + [c for c in columns if c not in ("id", "updated")]
+    return latest_revision(raw.select(*keep))
 
 
 # ---------------------------------------------------------------- standing analyses
@@ -231,9 +242,10 @@ def events_with_country(spark, data_dir):
     return with_country(raw_events(spark, data_dir))
 
 
-def latest_with_country(spark, data_dir):
-    """One row per event (latest revision) with its region name."""
-    return with_country(latest_events(spark, data_dir))
+def latest_with_country(spark, data_dir, columns=("time", "mag")):
+    """One row per event (latest revision) with its region name and the
+    given columns."""
+    return with_country(latest_events(spark, data_dir, ["place", *columns]))
 
 
 # ---------------------------------------------------------------- trends and seismology
@@ -340,10 +352,10 @@ def event_type_classifier(spark, data_dir):
 def epicenter_kmeans_zones(spark, data_dir):
     from seismiq.operators.models import epicenter_kmeans_zones as fit
 
-    return fit(latest_events(spark, data_dir))
+    return fit(latest_events(spark, data_dir, ["latitude", "longitude"]))
 
 
 def aftershock_clusters(spark, data_dir):
     from seismiq.operators.clusters import aftershock_clusters as cluster
 
-    return cluster(latest_events(spark, data_dir))
+    return cluster(latest_events(spark, data_dir, ["time", "latitude", "longitude"]))
