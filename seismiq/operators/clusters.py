@@ -68,13 +68,14 @@ def _box_distance(lo1, hi1, lo2, hi2, far: bool):
     return F.greatest(F.lit(0.0), lo2 - hi1, lo1 - hi2)
 
 
-def _neighbour_offsets(reach: int) -> list[tuple[int, int, int, int]]:
+def _neighbour_offsets(reach: int, include_self: bool = False) -> list[tuple[int, int, int, int]]:
+    """Offsets to the lexicographically later half of a cell's neighbourhood."""
     out = []
     for dt in (-1, 0, 1):
         for dx in range(-reach, reach + 1):
             for dy in range(-reach, reach + 1):
                 for dz in range(-reach, reach + 1):
-                    if (dt, dx, dy, dz) > (0, 0, 0, 0):
+                    if (dt, dx, dy, dz) > (0, 0, 0, 0) or (include_self and (dt, dx, dy, dz) == (0, 0, 0, 0)):
                         out.append((dx, dy, dz, dt))
     return out
 
@@ -88,20 +89,39 @@ def cell_edges(points: DataFrame, max_km: float, max_hours: float, radius: float
         *[F.min(c).alias(f"{c}_lo") for c in ("x", "y", "z", "t")],
         *[F.max(c).alias(f"{c}_hi") for c in ("x", "y", "z", "t")],
     )
+    # Neighbour cells are found through a grid twice as coarse: two cells up
+    # to two steps apart per axis lie in the same or adjacent coarse cells.
+    # Coarse cells probe half of their 3^4 neighbourhood (themselves
+    # included); the pairs found expand to the at most 8 x 8 cells they hold.
+    half = F.lit(2)
+    coarse = cells.select(
+        "cell", "cx", "cy", "cz", "ct",
+        F.floor(F.col("cx") / half).alias("gx"), F.floor(F.col("cy") / half).alias("gy"),
+        F.floor(F.col("cz") / half).alias("gz"),
+    ).withColumn("g", _cell_key(F.col("gx"), F.col("gy"), F.col("gz"), F.col("ct")))
+    grid = coarse.select("g", "gx", "gy", "gz", "ct").distinct()
     offsets = F.array(*[
         F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"), F.lit(dt).alias("dt"))
-        for dx, dy, dz, dt in _neighbour_offsets(2)
+        for dx, dy, dz, dt in _neighbour_offsets(1, include_self=True)
     ])
-    # Probe each cell's neighbour keys (keys only, no payload), keep those that
-    # exist, then attach both cells' boxes.
-    probes = cells.select("cell", "cx", "cy", "cz", "ct", F.inline(offsets)).select(
-        F.col("cell").alias("a"),
-        _cell_key(F.col("cx") + F.col("dx"), F.col("cy") + F.col("dy"),
-                  F.col("cz") + F.col("dz"), F.col("ct") + F.col("dt")).alias("b"),
+    grid_pairs = grid.select("g", "gx", "gy", "gz", "ct", F.inline(offsets)).select(
+        F.col("g").alias("g1"),
+        _cell_key(F.col("gx") + F.col("dx"), F.col("gy") + F.col("dy"),
+                  F.col("gz") + F.col("dz"), F.col("ct") + F.col("dt")).alias("g2"),
+    ).join(grid.select(F.col("g").alias("g2")).hint("shuffle_hash"), "g2")
+    side_a = coarse.select(F.col("g").alias("g1"), F.col("cell").alias("a"),
+                           *[F.col(c).alias(f"a{c}") for c in ("cx", "cy", "cz", "ct")])
+    side_b = coarse.select(F.col("g").alias("g2"), F.col("cell").alias("b"),
+                           *[F.col(c).alias(f"b{c}") for c in ("cx", "cy", "cz", "ct")])
+    existing = (
+        grid_pairs.join(side_a, "g1").join(side_b, "g2")
+        .where((F.col("g1") != F.col("g2")) | (F.col("a") < F.col("b")))
+        .where(
+            (F.abs(F.col("acx") - F.col("bcx")) <= 2) & (F.abs(F.col("acy") - F.col("bcy")) <= 2)
+            & (F.abs(F.col("acz") - F.col("bcz")) <= 2) & (F.abs(F.col("act") - F.col("bct")) <= 1)
+        )
+        .select("a", "b")
     )
-    # The probe side is many times larger than the cell list; the hint keeps
-    # Spark from broadcasting it on an underestimate of the generator's size.
-    existing = probes.join(cells.select(F.col("cell").alias("b")).hint("shuffle_hash"), "b")
     box_a = cells.select(
         F.col("cell").alias("a"),
         *[F.col(f"{c}_{e}").alias(f"a_{c}_{e}") for c in ("x", "y", "z", "t") for e in ("lo", "hi")],
