@@ -17,7 +17,7 @@ from seismiq.operators.quality import validate_events as _validate
 from seismiq.operators.revisions import latest_revision
 from seismiq.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from seismiq.session import use_utc, work_folder
-from seismiq.sources.csv_lines import parse_csv_lines
+from seismiq.sources.csv_lines import parse_records, split_parsed
 from seismiq.sources.feed import feed_ingest_report as _report
 from seismiq.sources.feed import flatten_features, missing_fetches
 from seismiq.sources.storage import read_events_csv, replace_table, write_events_csv
@@ -109,7 +109,8 @@ def load_catalog_csv(spark: SparkSession, data_dir: str, location: str | None =
     """Parse staged CSV lines into typed rows; store them and the quarantined
     lines, and return the typed rows with their file name and line number."""
     use_utc(spark)
-    accepted, rejected = parse_csv_lines(read_csv_lines(spark, data_dir))
+    # Parsed once into the shared checkpoint folder, then split two ways.
+    accepted, rejected = split_parsed(parse_records(read_csv_lines(spark, data_dir)).checkpoint())
     replace_table(rejected, f"{table}_quarantine",
                   location=_folder(spark, quarantine_location, f"{table}-quarantine"), partition_by=None)
     return store_table(accepted, table, _folder(spark, location, table),

@@ -76,6 +76,21 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted record line. Quarantine: `file_name`, `line_no`, `line`,
     `reason`. Header lines, repeated headers and blank lines are in neither.
     """
+    return split_parsed(parse_records(lines))
+
+
+def split_parsed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, quarantined lines) of `parse_records` output."""
+    accepted = typed.where(F.col("reason").isNull()).select(
+        "file_name", "line_no", *[F.col(f"row.{n}").alias(n) for n, _ in RAW_FIELDS])
+    rejected = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return accepted, rejected
+
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Every record line with its parsed `row` struct and a `reason`, null
+    for a valid record. A job that stores both outcomes can checkpoint this
+    once and split it with `split_parsed`."""
     headers = (
         lines.where(F.col("line_no") == 1)
         .select("file_name", _strip_bom(F.col("line")).alias("header"))
@@ -119,8 +134,4 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("n_header") != len(RAW_FIELDS), F.lit("bad header"))
         .when(F.size("failures") > 0, F.col("failures")[0])
     )
-    typed = parsed.select("file_name", "line_no", "line", reason.alias("reason"), "row")
-    accepted = typed.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", *[F.col(f"row.{n}").alias(n) for n, _ in RAW_FIELDS])
-    rejected = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return accepted, rejected
+    return parsed.select("file_name", "line_no", "line", reason.alias("reason"), "row")
