@@ -140,14 +140,14 @@ def cell_edges(points: DataFrame, max_km: float, max_hours: float, radius: float
     far_chord = F.sqrt(sum(F.pow(span(c, True), 2) for c in ("x", "y", "z")))
     near_chord = F.sqrt(sum(F.pow(span(c, False), 2) for c in ("x", "y", "z")))
     far_dt, near_dt = span("t", True), span("t", False)
-    judged = pairs.select(
+    classified = pairs.select(
         "a", "b", "a_n", "b_n",
         F.when((far_chord <= F.lit(chord * (1 - 1e-9))) & (far_dt <= F.lit(max_us)), F.lit("linked"))
         .when((near_chord > F.lit(chord * (1 + 1e-9))) | (near_dt > F.lit(max_us)), F.lit("apart"))
-        .otherwise(F.lit("check")).alias("verdict"),
+        .otherwise(F.lit("check")).alias("relation"),
     )
-    sure = judged.where(F.col("verdict") == "linked").select("a", "b")
-    check = judged.where(F.col("verdict") == "check").select("a", "b", "a_n", "b_n")
+    sure = classified.where(F.col("relation") == "linked").select("a", "b")
+    check = classified.where(F.col("relation") == "check").select("a", "b", "a_n", "b_n")
 
     # Undecided pairs are tested block against block: each cell's events are
     # split into chunks of about BLOCK events, packed into arrays, and a pair

@@ -1,4 +1,4 @@
-"""Models are judged on held-out events: ranking quality and output shape."""
+"""Models are scored on held-out events: ranking quality and output shape."""
 
 import pytest
 from pyspark.sql import functions as F
