@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismiq.llm import decontamination, exact_duplicates, language, near_duplicates, pieces
+from seismiq.llm import archives, decontamination, exact_duplicates, language, near_duplicates, pieces, scoring, token_files
 from seismiq.sources.tables import table_path
 
 NEAR_SHINGLE_WORDS, NEAR_BITS = 3, 2
@@ -64,3 +64,21 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
         (pieces.decode("piece_ids") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def token_files_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to files and report on each from what they hold."""
+    return token_files.token_report(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and return each one's record, from their index."""
+    index = archives.archive_pages(read_table(spark, data_dir, "pages"))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with a language model that never saw a fifth of them."""
+    held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))
+    scored = scoring.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -28,8 +28,8 @@ from seismiq.llm.common import Numbering, text_bytes
 UNKNOWN = "und"
 ORDER = 5
 #: The models are fitted on a sample of whole labelled texts of about this many
-#: characters in all, which bounds their size.
-TRAINING_CHARACTERS = 30_000_000
+#: characters in all, which bounds their size and the memory to fit them.
+TRAINING_CHARACTERS = 10_000_000
 #: Short texts vary more: the limit of rejection is higher by this many bits,
 #: divided by the square root of the text's characters.
 SHORT_TEXT_BITS = 4.0
