@@ -34,6 +34,9 @@ TRAINING_CHARACTERS = 10_000_000
 #: divided by the square root of the text's characters.
 SHORT_TEXT_BITS = 4.0
 
+#: Bounds the memory for scoring the words of a batch.
+WORDS_AT_ONCE = 50_000
+
 #: Upper-case ASCII becomes lower case; other ASCII characters but a-z end a word.
 LETTER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -141,6 +144,8 @@ class LanguageModels:
 
     def word_logs(self, words: list[str]) -> np.ndarray:
         """Natural log probability of each word, its end included, by language."""
+        if len(words) > WORDS_AT_ONCE:
+            return np.concatenate([self.word_logs(words[k: k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)])
         if not words:
             return np.zeros((0, len(self.languages)))
         points, place = _padded(words)

@@ -18,6 +18,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,10 @@ from seismiq.session import work_folder
 
 END_ID = 2
 SHARD_TOKENS = 4_000_000
-#: A round of replacement takes all pairs at least half as frequent as the most
-#: frequent one. Rounds end when one shortens the shard by less than this share.
-LEAST_GAIN = 0.01
+#: A pair is frequent when it makes up at least 1/4096 of its shard's symbols.
+FREQUENT_PAIR = 4096
+#: Slots of the table that finds the frequent pairs again.
+SLOTS = 1 << 16
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
@@ -53,15 +55,24 @@ class WordTokenizer:
 
     The tokenizer treats the stretches between white space separately, and
     lower-cases them. Only its special tokens tell case apart, so texts that may
-    hold one are left as they are.
+    hold one are left as they are. It also always parts a letter from the marks
+    after it, apostrophes aside. Words of lower-case Latin letters, which it neither
+    normalises nor splits, go straight to its merge model.
     """
 
+    MARKS = b'.,;:!?"()'
+    #: The merge model reads bytes as characters: those that print stand for
+    #: themselves, the others for characters from 256 on, in order.
+    PRINTS = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    CHARACTERS = {b: 256 + n for n, b in enumerate(sorted({*range(256)} - PRINTS))}
+
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
     def forget(self) -> None:
         self.words = Numbering()
+        self.known: dict[bytes, tuple[int, ...]] = {b"": ()}
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
@@ -70,60 +81,91 @@ class WordTokenizer:
         if len(self.words) > REMEMBERED_WORDS:
             self.forget()
         parts = [self.words.of((t if b"<|" in t else t.lower()).split()) for t in texts]
-        new = [w.decode("utf-8", "replace") for w in list(self.words)[len(self.lengths):]]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        found = self._encode_words(list(islice(self.words, len(self.lengths), None)))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int32, int(lengths.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))])
         return [gather_runs(self.starts[p], self.lengths[p], self.ids) for p in parts]
 
+    def _encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        cut = []
+        for word in words:
+            stem = word.rstrip(self.MARKS)
+            cut.append((stem, word[len(stem):]) if stem[-1:].isalpha() else (word, b""))
+        new = {p for pair in cut for p in pair if p not in self.known}
+        merge = self.tokenizer.model.tokenize
+        others = []
+        for part in new:
+            text = part.decode("utf-8", "replace")
+            if text.isalpha() and text.islower() and max(text) < "\u0250":
+                self.known[part] = tuple(t.id for t in merge(part.decode("latin-1").translate(self.CHARACTERS)))
+            else:
+                others.append(part)
+        texts = [p.decode("utf-8", "replace") for p in others]
+        for part, encoding in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.known[part] = tuple(encoding.ids)
+        return [self.known[a] + self.known[b] if b else self.known[a] for a, b in cut]
+
 
 @cache
 def load_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def replace_pairs(symbols: np.ndarray, doc_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace frequent pairs within documents. Returns the symbols, the document
-    of each, and the rules: row k holds what the k-th new symbol stands for."""
-    first_new = int(symbols.max(initial=0)) + 1
-    rules: list[np.ndarray] = []
-    next_symbol = first_new
+def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur at least so often, and their counts."""
+    ordered = np.sort(pairs)
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+    counts = np.diff(starts, append=len(ordered))
+    return ordered[starts[counts >= least]], counts[counts >= least]
+
+
+def replace_pairs(symbols: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replace pairs within documents until none is frequent.
+
+    `closes` marks the last symbol of each document. Returns both for the shorter
+    sequence, and the rules: row k holds what the k-th new symbol stands for.
+
+    A round replaces all frequent pairs at once. Where two overlap, the more
+    frequent one goes first; the next round finds what is left.
+    """
+    symbols, next_symbol = symbols.astype(np.uint32), int(symbols.max(initial=0)) + 1
+    rules = [np.zeros((0, 2), np.int64)]
     while len(symbols) > 1:
-        keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:].astype(np.uint64)
-        inside = doc_of[:-1] == doc_of[1:]
-        ordered = np.sort(keys[inside])
-        bounds = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(ordered) else np.zeros(1, np.int64)
-        counts = np.diff(bounds)
-        if not len(counts) or counts.max() < 2:
+        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        pairs[closes[:-1]] = 0xFFFFFFFFFFFFFFFF
+        chosen, counts = frequent_pairs(pairs[~closes[:-1]], max(2, len(symbols) // FREQUENT_PAIR))
+        if not len(chosen):
             break
-        chosen = ordered[bounds[:-1][counts >= max(2, counts.max() // 2)]]
-        rank = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
-        hit = (chosen[rank] == keys) & inside
-        # Of occurrences that overlap, every second one is replaced.
-        place = np.arange(len(hit))
-        begin = np.maximum.accumulate(np.where(hit, -1, place))
-        hit &= (place - begin) % 2 == 1
-        at = np.flatnonzero(hit)
-        symbols = symbols.copy()
+        # Pairs that share a slot wait for a later round, the rarer for the more frequent.
+        order = np.argsort(counts, kind="stable")
+        chosen, counts = chosen[order], counts[order]
+        slot_of = lambda p: (p * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.uint16)
+        table = np.zeros(SLOTS, np.int32)
+        table[slot_of(chosen)] = np.arange(len(chosen))
+        rank = table[slot_of(pairs)]
+        weight = np.where(chosen[rank] == pairs, rank + 1, 0)
+        even = np.arange(len(weight)) % 2 == 0
+        beats = lambda other: (weight > other) | (weight == other) & even
+        at = np.flatnonzero((weight > 0) & beats(np.append(0, weight[:-1])) & beats(np.append(weight[1:], 0)))
         symbols[at] = next_symbol + rank[at]
+        closes[at] = closes[at + 1]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
-        before = len(symbols)
-        symbols, doc_of = symbols[kept], doc_of[kept]
+        symbols, closes = symbols[kept], closes[kept]
         rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64))
         next_symbol += len(chosen)
-        if before - len(symbols) < LEAST_GAIN * before:
-            break
-    return symbols, doc_of, np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)
+    return symbols, closes, np.concatenate(rules)
 
 
 def write_shard(partition: int, number: int, doc_ids: list[int | None], docs: list[np.ndarray]) -> bytes:
     tokens = np.array([len(d) for d in docs], np.int64)
-    all_ids = np.concatenate(docs).astype(np.int64)
+    all_ids = np.concatenate(docs)
     first_new = int(all_ids.max()) + 1
-    symbols, doc_of, rules = replace_pairs(all_ids, np.repeat(np.arange(len(docs)), tokens))
+    closes = np.zeros(len(all_ids), bool)
+    closes[np.cumsum(tokens) - 1] = True
+    symbols, closes, rules = replace_pairs(all_ids, closes)
     lengths = np.ones(first_new + len(rules), np.int64)
     for k, (a, b) in enumerate(rules.tolist(), first_new):
         lengths[k] = lengths[a] + lengths[b]
@@ -131,7 +173,7 @@ def write_shard(partition: int, number: int, doc_ids: list[int | None], docs: li
     return b"".join([
         HEADER.pack(MAGIC, partition, number, len(docs), len(rules), len(symbols), width), struct.pack("<q", first_new),
         np.array([i is not None for i in doc_ids], np.uint8).tobytes(), np.array([i or 0 for i in doc_ids], "<i8").tobytes(),
-        tokens.astype("<i8").tobytes(), np.bincount(doc_of, minlength=len(docs)).astype("<i8").tobytes(),
+        tokens.astype("<i8").tobytes(), np.diff(np.flatnonzero(closes), prepend=-1).astype("<i8").tobytes(),
         rules.astype("<u4").tobytes(), lengths[first_new:].astype("<i8").tobytes(), symbols.astype(f"<u{width}").tobytes(),
     ])
 
