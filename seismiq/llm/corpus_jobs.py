@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismiq.llm import archives, decontamination, exact_duplicates, language, near_duplicates, pieces, scoring, token_files
+from seismiq.llm import (
+    archives, decontamination, exact_duplicates, language, near_duplicates, pieces, repeated_passages, scoring, token_files,
+)
 from seismiq.sources.tables import table_path
 
 NEAR_SHINGLE_WORDS, NEAR_BITS = 3, 2
+REPEATED_BYTES = 100
 BENCHMARK_WINDOW, CONTAMINATED_SHARE = 13, 0.05
 
 
@@ -82,3 +85,10 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))
     scored = scoring.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that occur earlier."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeated(docs, REPEATED_BYTES).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
