@@ -181,13 +181,13 @@ class Part:
         # The span starts at any of the `within` places up to the anchor.
         row = np.repeat(row, within)
         start = np.repeat(place, within) - np.tile(np.arange(within), len(place))
-        last = start
+        first, last = np.repeat(place, within), np.repeat(place, within)
         for column in range(order.shape[1]):
             term = queries.windows[window[row], order[row, column]]
-            at = self.next_at(term, start)
+            at = np.where(term < 0, first, self.next_at(term, start))
             kept = (term < 0) | ((at >= start) & (at < start + within))
-            row, start, last = row[kept], start[kept], np.maximum(last, at)[kept]
-        return window[row], start, last - start + 1
+            row, start, first, last = row[kept], start[kept], np.minimum(first, at)[kept], np.maximum(last, at)[kept]
+        return window[row], first, last - first + 1
 
 
 def search_index(index: DataFrame, items: DataFrame, window_words: int, within: int | None = None,

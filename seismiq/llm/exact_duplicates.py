@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from seismiq.llm.common import stored, text_bytes
@@ -29,7 +30,7 @@ from seismiq.llm.common import stored, text_bytes
 FREQUENT_SHARE = 1000
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _digest(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(b"".join(t.split())).digest() for t in texts.to_pylist()], pa.binary())
 

@@ -83,7 +83,9 @@ class LanguageModels:
         """Fit on the word counts of each language."""
         languages = sorted(counts)
         model = cls(languages, order)
-        words = sorted(set().union(*counts.values())) if counts else []
+        if not languages:
+            return model
+        words = sorted(set().union(*counts.values()))
         points, place = _padded(words)
         model.floor = -float(np.log(len(np.unique(points)) + 1))
         owner = np.cumsum(place == 0) - 1

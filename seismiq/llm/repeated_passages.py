@@ -11,7 +11,8 @@ bitmap of fixed size, made from the anchors that occur more often, holds back
 nearly all others before the shuffle; it never holds back a repeated one.
 
 What arrives at an anchor are the stretches of text around it. A stretch equal to
-an earlier one is repeated as a whole. Where different stretches share an anchor,
+an earlier one is repeated as a whole; most of these are settled before the
+shuffle, so a very frequent line sends few rows from each task. Where different stretches share an anchor,
 a suffix array finds the windows they have in common: its Burrows-Wheeler
 transform gives the step from each suffix to the next shorter one, along which
 intervals of suffixes with a common prefix are extended backwards, one character
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ FILTER_BITS = 1 << 28
 #: Text handled at once, which bounds a task's memory.
 BATCH_BYTES = 1 << 21
 BLOCK_BYTES = 1 << 22
+#: Stretches that a task remembers before the shuffle, until it starts afresh.
+REMEMBERED = 400_000
 PLACE_BITS = np.uint64(22)
 FACTORS = np.random.default_rng(7).integers(1 << 62, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BYTE_HASHES = np.random.default_rng(8).integers(1 << 63, size=256, dtype=np.uint64)
@@ -99,21 +103,27 @@ def _batches(batch: pa.RecordBatch, column: str, length: int) -> Iterator[tuple[
         yield start, rows, 0
 
 
+CANDIDATES = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("row_key", pa.string()), ("start", pa.int64()),
+                        ("stop", pa.int64()), ("stretch", pa.binary())])
+
+
 def common_windows(text: np.ndarray, length: int) -> np.ndarray:
     """Number of the class of each place; places are in one class when the next
     `length` bytes are equal. The text counts as closed by zeros."""
     n = len(text)
-    # Suffix array, sorted by at least the first `length` bytes.
-    rank, size = text.astype(np.int64) + 1, 1
+    # Suffix array, sorted by at least the first `length` bytes: eight at first, then twice as many.
+    padded = np.append(text, np.zeros(8, np.uint8))
+    keys = np.lib.stride_tricks.sliding_window_view(padded, 8)[:n].copy().view(">u8").ravel().astype(np.uint64)
+    size = 8
     while True:
-        order = np.argsort(rank * (int(rank.max()) + 2) + np.append(rank[size:], np.zeros(min(size, n), np.int64)), kind="stable")
-        ahead = np.append(rank[size:], np.zeros(min(size, n), np.int64))
-        step = (np.diff(rank[order]) != 0) | (np.diff(ahead[order]) != 0)
-        size *= 2
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.append(True, step))
+        order = np.argsort(keys)
+        rank = np.empty(n, np.uint64)
+        rank[order] = np.cumsum(np.append(True, np.diff(keys[order]) != 0))
         if size >= length:
             break
+        keys = rank << np.uint64(32)
+        keys[: n - size] |= rank[size:]
+        size *= 2
     place = np.empty(n + 1, np.int64)
     place[order] = np.arange(n)
     place[n] = n
@@ -154,6 +164,7 @@ def repeated_windows(docs: DataFrame, length: int, id_column: str = "doc_id", te
     seen = spark.sparkContext.broadcast(bitmap)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_seen: dict[bytes, tuple] = {}
         for batch in batches:
             ids, keys = batch.column("id").to_pylist(), batch.column("row_key").to_pylist()
             for row, part, offset in _batches(batch, "text", length):
@@ -161,12 +172,21 @@ def repeated_windows(docs: DataFrame, length: int, id_column: str = "doc_id", te
                 bit = (anchor.view(np.int64) % FILTER_BITS).astype(np.int64)
                 kept = np.flatnonzero(seen.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 begins = np.cumsum([0, *map(len, part)])
-                of, at = text_of[kept], first[kept]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor[kept].view(np.int64)), pa.array([ids[row + k] for k in of.tolist()], pa.int64()),
-                    pa.array([keys[row + k] for k in of.tolist()], pa.string()), pa.array(at - begins[of] + offset),
-                    pa.array([joined[a: a + w + length - 1] for a, w in zip(at.tolist(), n[kept].tolist())], pa.binary()),
-                ], ["anchor", "id", "row_key", "start", "stretch"])
+                rows = []
+                for h, k, at, size in zip(anchor[kept].view(np.int64).tolist(), text_of[kept].tolist(), first[kept].tolist(),
+                                          (n[kept] + length - 1).tolist()):
+                    i, key, start, stretch = ids[row + k], keys[row + k], at - int(begins[k]) + offset, joined[at: at + size]
+                    digest, place = xxhash.xxh3_128_digest(stretch), (i is None, i or 0, key, start)
+                    if first_seen.setdefault(digest, place) < place:
+                        # Settled; only the range travels on, to any task.
+                        rows.append((hash(place), i, key, start, start + size, None))
+                    else:
+                        first_seen[digest] = place
+                        rows.append((h, i, key, start, start + size, stretch))
+                if len(first_seen) > REMEMBERED:
+                    first_seen.clear()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, CANDIDATES.types)], schema=CANDIDATES)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows arrive by anchor and then in the order of the corpus."""
@@ -198,7 +218,10 @@ def repeated_windows(docs: DataFrame, length: int, id_column: str = "doc_id", te
                 [pa.array(keys, pa.string()), pa.array(starts, pa.int64()), pa.array(stops, pa.int64())], ["row_key", "start", "stop"])
 
         for batch in batches:
-            for now, key, start, stretch in zip(*(batch.column(c).to_pylist() for c in ("anchor", "row_key", "start", "stretch"))):
+            for now, _, key, start, stop, stretch in zip(*(c.to_pylist() for c in batch.columns)):
+                if stretch is None:
+                    removed.append((key, start, stop))
+                    continue
                 if now != anchor:
                     if len(different) > 1:
                         block.extend(different.values())
@@ -211,7 +234,7 @@ def repeated_windows(docs: DataFrame, length: int, id_column: str = "doc_id", te
                     continue
                 last = key, start, stretch
                 if stretch in different:
-                    removed.append((key, start, start + len(stretch)))
+                    removed.append((key, start, stop))
                 else:
                     different[stretch] = last
             yield ranges()
@@ -222,7 +245,7 @@ def repeated_windows(docs: DataFrame, length: int, id_column: str = "doc_id", te
         yield ranges()
 
     order = ["anchor", F.col("id").asc_nulls_last(), "row_key", "start"]
-    return texts.mapInArrow(candidates, "anchor long, id long, row_key string, start long, stretch binary").repartition(
+    return texts.mapInArrow(candidates, "anchor long, id long, row_key string, start long, stop long, stretch binary").repartition(
         "anchor").sortWithinPartitions(*order).mapInArrow(compare, "row_key string, start long, stop long")
 
 
