@@ -94,15 +94,31 @@ def exact_decimal(c: str | Column, scale: int = 9) -> Column:
     return col_of(c).cast(f"decimal(38,{scale})")
 
 
-def mean_rounded_even(c: str | Column, digits: int = 2) -> Column:
-    """Mean of the non-null values rounded half to even, computed in decimal.
+def billionths(c: str | Column) -> Column:
+    """A double as a whole number of billionths, exact for up to nine decimals."""
+    return (col_of(c).cast("decimal(18,9)") * F.lit(10 ** 9).cast("decimal(10,0)")).cast("decimal(20,0)")
+
+
+def ratio_rounded_even(billionths_: Column, count: Column, digits: int = 2) -> Column:
+    """A sum of billionths over a count, rounded once, half to even.
 
-    The decimal sum is exact, so a mean that sits exactly on a rounding tie
-    rounds to even instead of drifting with floating-point error.
+    Quotient and remainder are whole numbers, so no intermediate rounding can
+    turn a value just off a tie into one.
     """
+    whole = "decimal(38,0)"
+    top = (billionths_ * F.lit(10 ** digits).cast("decimal(4,0)")).cast(whole)
+    bottom = (F.when(count > 0, count).cast("decimal(19,0)") * F.lit(10 ** 9).cast("decimal(10,0)")).cast(whole)
+    rest = F.pmod(top, bottom)
+    low = ((top - rest) / bottom).cast(whole)
+    twice = (rest * F.lit(2).cast("decimal(1,0)")).cast(whole)
+    up = (twice > bottom) | ((twice == bottom) & (F.pmod(low, F.lit(2).cast(whole)) == 1))
+    return (low.cast("double") + up.cast("int")) / F.lit(float(10 ** digits))
+
+
+def mean_rounded_even(c: str | Column, digits: int = 2) -> Column:
+    """Mean of the non-null values, rounded once, half to even."""
     v = col_of(c)
-    total = F.sum(exact_decimal(v))
-    return F.bround(total / F.count(v), digits).cast("double")
+    return ratio_rounded_even(F.sum(billionths(v)), F.count(v), digits)
 
 
 def round_even(x: Column, digits: int = 2) -> Column:

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from seismiq.functions.expressions import (
     alert_level,
+    billionths,
     growth_percent,
     mean_rounded_even,
+    ratio_rounded_even,
     weekday_name,
 )
 
@@ -274,18 +276,17 @@ def most_active_regions(df: DataFrame, k: int | None = 3) -> DataFrame:
     Mean and score are rounded to 2 decimals, ties to even, from an exact
     decimal sum. `k=None` keeps every region.
     """
-    mag = F.col("mag").cast("decimal(38,9)")
     per_country = df.groupBy("country").agg(
         F.count(F.lit(1)).alias("frequency"),
-        F.sum(mag).alias("mag_sum"),
+        F.sum(billionths("mag")).alias("mag_sum"),
         F.count("mag").alias("mag_n"),
     )
     scored = per_country.select(
         "country",
         "frequency",
-        F.bround(F.col("mag_sum") / F.col("mag_n"), 2).cast("double").alias("avg_magnitude"),
-        F.bround(F.col("frequency").cast("decimal(20,0)") * F.col("mag_sum") / F.col("mag_n"), 2)
-        .cast("double").alias("seismic_activity_score"),
+        ratio_rounded_even(F.col("mag_sum"), F.col("mag_n")).alias("avg_magnitude"),
+        ratio_rounded_even(F.col("frequency").cast("decimal(19,0)") * F.col("mag_sum").cast("decimal(28,0)"), F.col("mag_n"))
+        .alias("seismic_activity_score"),
     )
     ranked = scored.orderBy(F.desc_nulls_last("seismic_activity_score"), F.asc("country"))
     return ranked if k is None else ranked.limit(k)

@@ -69,15 +69,18 @@ def add_alert_level(df: DataFrame, scheme: str = "lower", name: str = "alert_lev
 
 
 def clean_events(raw: DataFrame, approximate_median: bool = False) -> DataFrame:
-    """Raw 30 columns → clean 33 columns, no row dropped or merged."""
+    """Raw 30 columns → clean 33 columns, no row dropped or merged.
+
+    Without `rms` in `raw`, the result lacks it too, and no median is computed.
+    """
     df = raw.select(*[c for c in raw.columns if c not in ("country", "depth_category", "magnitude_category")])
-    df = impute_median(df, approximate=approximate_median)
+    df = impute_median(df, [c for c in MEDIAN_FILL_COLUMNS if c in df.columns], approximate=approximate_median)
     df = fill_numeric_zero(df)
     df = fill_text_unknown(df)
     df = add_country(df)
     df = add_depth_category(df)
     df = add_magnitude_category(df)
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns])
 
 
 def with_country(raw: DataFrame) -> DataFrame:

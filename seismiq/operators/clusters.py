@@ -182,7 +182,7 @@ def cell_edges(points: DataFrame, max_km: float, max_hours: float, radius: float
     return sure.unionByName(tested).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node key of each node's component, for long node keys.
 
     Each round every node takes the smallest label among itself and its
@@ -196,7 +196,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         ends = (
             both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l_src")), "src")
             .join(labels.select(F.col("node").alias("dst"), F.col("label").alias("l_dst")), "dst")
@@ -215,7 +215,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError("components did not converge")
 
 
 def aftershock_clusters(events: DataFrame, max_km: float = 30.0, max_hours: float = 48.0,

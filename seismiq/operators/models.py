@@ -62,12 +62,12 @@ NUMERIC_FEATURES = [
 ]
 
 
-def _classifier(label: str, extra: list[str], seed: int) -> Pipeline:
+def _classifier(label: str, extra: list[str], seed: int, bins: int = 64) -> Pipeline:
     net = StringIndexer(inputCol="s_net", outputCol="i_net", handleInvalid="keep")
     magtype = StringIndexer(inputCol="s_magtype", outputCol="i_magtype", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + extra, outputCol="features")
     gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=20, maxDepth=5,
-                        maxBins=64, seed=seed)
+                        maxBins=bins, seed=seed)
     return Pipeline(stages=[net, magtype, assembler, gbt])
 
 
@@ -78,7 +78,9 @@ def _fit_and_score(events: DataFrame, label_expr, label: str, prob_name: str, ex
     data = event_features(events).withColumn(label, label_expr.cast("double")).checkpoint()
     train = data.where(~is_held_out())
     test = data.where(is_held_out())
-    model = _classifier(label, extra, seed).fit(train)
+    # The trees need a bin for every network, and one for those yet unseen.
+    networks = train.select(F.countDistinct("s_net")).first()[0]
+    model = _classifier(label, extra, seed, bins=max(64, networks + 1)).fit(train)
     scored = model.transform(test)
     return scored.select("id", vector_to_array("probability")[1].alias(prob_name))
 

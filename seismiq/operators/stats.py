@@ -1,18 +1,20 @@
 """Order statistics computed without gathering a column in one place.
 
-`exact_median` finds the exact (interpolated) median with a few distributed
-passes: an approximate quantile sketch brackets the middle ranks, the rows
-below the bracket are only counted, and only the small bracket is turned into
-a value histogram that the driver reads. The bracket shrinks by a constant
-factor per pass, so the work is a handful of scans whatever the row count,
-and no task or driver ever holds more than `max_bracket` values.
+`exact_median` narrows a value range round by round. Each round splits the
+range into slots and counts the values in each on the executors; the slot that
+holds the middle rank becomes the next range. Only the slots' totals reach the
+driver, whatever the number of rows or of different values.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SLOTS = 1024
+
 
 def _values(df: DataFrame, column: str | Column) -> DataFrame:
     c = F.col(column) if isinstance(column, str) else column
@@ -20,120 +22,33 @@ def _values(df: DataFrame, column: str | Column) -> DataFrame:
     return df.select(v).where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def _walk(hist: list[tuple[float, int]], ranks: list[int], below: int) -> list[float]:
-    hist = sorted(hist)
-    out = []
-    for r in ranks:
-        seen = below
-        for value, count in hist:
-            seen += count
-            if seen > r:
-                out.append(float(value))
-                break
-    return out
-
-
-def _small_histogram(sub: DataFrame, limit: int) -> list[tuple[float, int]] | None:
-    rows = sub.groupBy("v").count().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(r["v"], r["count"]) for r in rows]
-
-
-def kth_smallest(values: DataFrame, ranks: list[int], total: int,
-                 accuracy: int = 10000, max_bracket: int = 50000) -> list[float]:
-    """Values at the given 0-based ranks of column `v` of `values` (no nulls).
-
-    Each pass narrows to a value range that provably holds every wanted rank:
-    the sketch's rank error is at most n/accuracy, and the bracket is widened
-    by twice that on each side.
-    """
-    lo = hi = None
-    below = 0
-    size = total
-    v = F.col("v")
-    while True:
-        sub = values if lo is None else values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-        if size <= max_bracket:
-            hist = _small_histogram(sub, max_bracket)
-            return _walk(hist, ranks, below)
-        slack = 2.0 / accuracy
-        q_lo = max(0.0, (min(ranks) - below) / size - slack)
-        q_hi = min(1.0, (max(ranks) - below) / size + slack)
-        bounds = sub.agg(
-            F.percentile_approx(v, F.array(F.lit(q_lo), F.lit(q_hi)), accuracy).alias("b")
-        ).first()["b"]
-        new_lo, new_hi = float(bounds[0]), float(bounds[1])
-        counts = sub.agg(
-            F.count_if(v < F.lit(new_lo)).alias("below"),
-            F.count_if((v >= F.lit(new_lo)) & (v <= F.lit(new_hi))).alias("inside"),
-        ).first()
-        new_size = int(counts["inside"])
-        if new_size >= size:
-            # Heavy ties keep the bracket from shrinking; the distinct values
-            # inside it are then few, whatever their total count.
-            hist = _small_histogram(sub, max_bracket)
-            if hist is None:
-                raise RuntimeError("rank bracket did not shrink")
-            return _walk(hist, ranks, below)
-        below += int(counts["below"])
-        size = new_size
-        lo, hi = new_lo, new_hi
-
-
-def exact_median(df: DataFrame, column: str | Column, accuracy: int = 10000,
-                 max_bracket: int = 50000) -> float | None:
+def exact_median(df: DataFrame, column: str | Column) -> float | None:
     """Exact median of the non-null values; the mean of the two middle ones
     for an even count. None when the column has no values.
 
-    Measured quantities such as the fit residual have few distinct values, so
-    the first pass tries a value histogram (map-side combined, at most
-    `max_bracket` rows reach the driver) and is then the only pass. With
-    more distinct values than that, one pass counts the values and sketches
-    a bracket around the middle, and a second counts the values below the
-    bracket and builds the histogram of the bracket; only if the bracket
-    still holds too many distinct values does it narrow further
-    (`kth_smallest`).
+    A range runs from a value that occurs to another, so each round parts at
+    least these two and the rounds end.
     """
-    values = _values(df, column)
-    hist = _small_histogram(values, max_bracket)
-    if hist is not None:
-        total = sum(c for _, c in hist)
-        if total == 0:
-            return None
-        ranks = sorted({(total - 1) // 2, total // 2})
-        found = _walk(hist, ranks, 0)
-        return sum(found) / len(found)
-    slack = 3.0 / accuracy
-    v = F.col("v")
-    first = values.agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, F.array(F.lit(max(0.0, 0.5 - slack)), F.lit(min(1.0, 0.5 + slack))),
-                            accuracy).alias("b"),
-    ).first()
-    total = int(first["n"])
-    if total == 0:
+    values, v = _values(df, column), F.col("v")
+    span = values.agg(F.count(v).alias("n"), F.min(v).alias("low"), F.max(v).alias("high")).first()
+    total, low, high = span["n"], span["low"], span["high"]
+    if not total:
         return None
-    ranks = sorted({(total - 1) // 2, total // 2})
-    if total <= max_bracket:
-        found = _walk(_small_histogram(values, max_bracket), ranks, 0)
-        return sum(found) / len(found)
-    lo, hi = float(first["b"][0]), float(first["b"][1])
-    # One grouped pass: the null key collects the count below the bracket.
-    key = F.when(v >= F.lit(lo), v)
-    rows = (
-        values.where(v <= F.lit(hi)).groupBy(key.alias("k")).count()
-        .limit(max_bracket + 2).collect()
-    )
-    below = sum(r["count"] for r in rows if r["k"] is None)
-    hist = [(r["k"], r["count"]) for r in rows if r["k"] is not None]
-    inside = sum(c for _, c in hist)
-    holds_ranks = below <= ranks[0] and below + inside > ranks[-1]
-    if len(rows) <= max_bracket + 1 and holds_ranks:
-        found = _walk(hist, ranks, below)
-    else:
-        found = kth_smallest(values, ranks, total, accuracy, max_bracket)
-    return sum(found) / len(found)
+    rank, below, inside = (total - 1) // 2, 0, total
+    while low < high:
+        width = high - low
+        slot = F.least(F.floor((v - low) / width * SLOTS), F.lit(SLOTS - 1)) if math.isfinite(width) else \
+            F.when(v == low, 0).when(v == high, 2).otherwise(1)
+        found = values.where(v.between(low, high)).groupBy(slot.alias("slot")).agg(
+            F.min(v).alias("low"), F.max(v).alias("high"), F.count(v).alias("n")).collect()
+        for part in sorted(found, key=lambda r: r["low"]):
+            low, high, inside = part["low"], part["high"], part["n"]
+            if below + inside > rank:
+                break
+            below += inside
+    if total % 2 or below + inside > rank + 1:
+        return float(low)
+    return (low + values.where(v > low).agg(F.min(v)).first()[0]) / 2
 
 
 def approx_median(df: DataFrame, column: str | Column, accuracy: int = 10000) -> float | None:

@@ -36,6 +36,12 @@ def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(raw_events(spark, data_dir))
 
 
+def analysis_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned catalog without `rms`, whose median takes passes over the data
+    that most analyses have no use for."""
+    return _clean(raw_events(spark, data_dir).drop("rms"))
+
+
 def latest_events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """One row per event id, its latest revision.
 
@@ -53,7 +59,7 @@ def latest_events(spark: SparkSession, data_dir: str, columns: list[str] | None
 # ---------------------------------------------------------------- standing analyses
 
 def strongest_events(spark, data_dir):
-    return A.strongest_events(cleaned_events(spark, data_dir))
+    return A.strongest_events(analysis_events(spark, data_dir))
 
 
 def deepest_events(spark, data_dir):
@@ -61,91 +67,91 @@ def deepest_events(spark, data_dir):
 
 
 def shallow_strong_events(spark, data_dir):
-    return A.shallow_strong_events(cleaned_events(spark, data_dir))
+    return A.shallow_strong_events(analysis_events(spark, data_dir))
 
 
 def avg_magnitude_by_type(spark, data_dir):
-    return A.avg_magnitude_by_type(cleaned_events(spark, data_dir))
+    return A.avg_magnitude_by_type(analysis_events(spark, data_dir))
 
 
 def busiest_year(spark, data_dir):
-    return A.busiest_year(cleaned_events(spark, data_dir))
+    return A.busiest_year(analysis_events(spark, data_dir))
 
 
 def busiest_month(spark, data_dir):
-    return A.busiest_month(cleaned_events(spark, data_dir))
+    return A.busiest_month(analysis_events(spark, data_dir))
 
 
 def busiest_weekday(spark, data_dir):
-    return A.busiest_weekday(cleaned_events(spark, data_dir))
+    return A.busiest_weekday(analysis_events(spark, data_dir))
 
 
 def events_by_hour(spark, data_dir):
-    return A.events_by_hour(cleaned_events(spark, data_dir))
+    return A.events_by_hour(analysis_events(spark, data_dir))
 
 
 def most_active_network(spark, data_dir):
-    return A.most_active_network(cleaned_events(spark, data_dir))
+    return A.most_active_network(analysis_events(spark, data_dir))
 
 
 def highest_impact_events(spark, data_dir):
-    return A.highest_impact_events(cleaned_events(spark, data_dir))
+    return A.highest_impact_events(analysis_events(spark, data_dir))
 
 
 def avg_impact_by_alert(spark, data_dir):
-    return A.avg_impact_by_alert(cleaned_events(spark, data_dir))
+    return A.avg_impact_by_alert(analysis_events(spark, data_dir))
 
 
 def count_by_status(spark, data_dir):
-    return A.count_by_status(cleaned_events(spark, data_dir))
+    return A.count_by_status(analysis_events(spark, data_dir))
 
 
 def count_by_event_type(spark, data_dir):
-    return A.count_by_event_type(cleaned_events(spark, data_dir))
+    return A.count_by_event_type(analysis_events(spark, data_dir))
 
 
 def count_by_product_list(spark, data_dir):
-    return A.count_by_product_list(cleaned_events(spark, data_dir))
+    return A.count_by_product_list(analysis_events(spark, data_dir))
 
 
 def high_coverage_events(spark, data_dir):
-    return A.high_coverage_events(cleaned_events(spark, data_dir))
+    return A.high_coverage_events(analysis_events(spark, data_dir))
 
 
 def tsunamis_per_year(spark, data_dir):
-    return A.tsunamis_per_year(cleaned_events(spark, data_dir))
+    return A.tsunamis_per_year(analysis_events(spark, data_dir))
 
 
 def count_by_alert(spark, data_dir):
-    return A.count_by_alert(cleaned_events(spark, data_dir))
+    return A.count_by_alert(analysis_events(spark, data_dir))
 
 
 def top_countries_recent(spark, data_dir, as_of="2026-01-01"):
-    return A.top_countries_recent(cleaned_events(spark, data_dir), as_of=as_of)
+    return A.top_countries_recent(analysis_events(spark, data_dir), as_of=as_of)
 
 
 def mixed_depth_months(spark, data_dir):
-    return A.mixed_depth_months(cleaned_events(spark, data_dir))
+    return A.mixed_depth_months(analysis_events(spark, data_dir))
 
 
 def yoy_growth(spark, data_dir):
-    return A.yoy_growth(cleaned_events(spark, data_dir))
+    return A.yoy_growth(analysis_events(spark, data_dir))
 
 
 def most_active_regions(spark, data_dir):
-    return A.most_active_regions(cleaned_events(spark, data_dir))
+    return A.most_active_regions(analysis_events(spark, data_dir))
 
 
 def equatorial_avg_depth(spark, data_dir):
-    return A.equatorial_avg_depth(cleaned_events(spark, data_dir))
+    return A.equatorial_avg_depth(analysis_events(spark, data_dir))
 
 
 def shallow_deep_ratio(spark, data_dir):
-    return A.shallow_deep_ratio(cleaned_events(spark, data_dir))
+    return A.shallow_deep_ratio(analysis_events(spark, data_dir))
 
 
 def tsunami_magnitude_gap(spark, data_dir):
-    return A.tsunami_magnitude_gap(cleaned_events(spark, data_dir))
+    return A.tsunami_magnitude_gap(analysis_events(spark, data_dir))
 
 
 def least_reliable_events(spark, data_dir):
@@ -153,35 +159,35 @@ def least_reliable_events(spark, data_dir):
 
 
 def deep_focus_by_region(spark, data_dir):
-    return A.deep_focus_by_region(cleaned_events(spark, data_dir))
+    return A.deep_focus_by_region(analysis_events(spark, data_dir))
 
 
 def strongest_events_with_country(spark, data_dir):
-    return A.strongest_events_with_country(cleaned_events(spark, data_dir))
+    return A.strongest_events_with_country(analysis_events(spark, data_dir))
 
 
 def deepest_events_brief(spark, data_dir):
-    return A.deepest_events_brief(cleaned_events(spark, data_dir))
+    return A.deepest_events_brief(analysis_events(spark, data_dir))
 
 
 def avg_magnitude_by_type_rounded(spark, data_dir):
-    return A.avg_magnitude_by_type_rounded(cleaned_events(spark, data_dir))
+    return A.avg_magnitude_by_type_rounded(analysis_events(spark, data_dir))
 
 
 def highest_sig_events(spark, data_dir):
-    return A.highest_sig_events(cleaned_events(spark, data_dir))
+    return A.highest_sig_events(analysis_events(spark, data_dir))
 
 
 def count_by_alert_titled(spark, data_dir):
-    return A.count_by_alert_titled(cleaned_events(spark, data_dir))
+    return A.count_by_alert_titled(analysis_events(spark, data_dir))
 
 
 def count_by_magnitude_category(spark, data_dir):
-    return A.count_by_magnitude_category(cleaned_events(spark, data_dir))
+    return A.count_by_magnitude_category(analysis_events(spark, data_dir))
 
 
 def count_by_depth_category(spark, data_dir):
-    return A.count_by_depth_category(cleaned_events(spark, data_dir))
+    return A.count_by_depth_category(analysis_events(spark, data_dir))
 
 
 # ---------------------------------------------------------------- quality and revisions
@@ -252,7 +258,7 @@ def latest_with_country(spark, data_dir, columns=("time", "mag")):
 
 def filter_events(spark, data_dir, countries=("Halvard Rise", "Veldmark"), years=(2023, 2024),
                   mag=(4.0, 6.0), depth=(0.0, 70.0)):
-    return A.filter_events(cleaned_events(spark, data_dir), countries=countries, years=years,
+    return A.filter_events(analysis_events(spark, data_dir), countries=countries, years=years,
                            mag=mag, depth=depth)
 
 
@@ -324,11 +330,11 @@ def approx_rms_median(spark, data_dir):
 
 
 def approx_depth_quantiles_by_region(spark, data_dir):
-    return SK.approx_depth_quantiles_by_region(cleaned_events(spark, data_dir))
+    return SK.approx_depth_quantiles_by_region(analysis_events(spark, data_dir))
 
 
 def approx_distinct_events_per_region(spark, data_dir):
-    return SK.approx_distinct_events_per_region(cleaned_events(spark, data_dir))
+    return SK.approx_distinct_events_per_region(analysis_events(spark, data_dir))
 
 
 def frequent_places(spark, data_dir):

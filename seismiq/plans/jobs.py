@@ -41,7 +41,7 @@ def store_table(df: DataFrame, name: str, location: str, columns: list[str],
     the same name in the session cannot stand in for them.
     """
     replace_table(df, name, location=location, partition_by=partition_by)
-    stored = df.sparkSession.read.parquet(location)
+    stored = df.sparkSession.read.schema(df.schema).parquet(location)
     return stored.select(*[F.col(f"`{c}`").cast(df.schema[c].dataType).alias(c) for c in columns])
 
 
@@ -166,8 +166,9 @@ def upsert_into(spark: SparkSession, delivery: DataFrame, location: str,
     # output is then gathered by bucket so each bucket is written as one file.
     keys = ["id_bucket", "id"]
     if initial:
+        # A static overwrite: no bucket of an earlier table may stay behind.
         latest_revision(delivery, keys).repartition("id_bucket").write.mode("overwrite") \
-            .options(**writer_opts).partitionBy("id_bucket").parquet(location)
+            .option("partitionOverwriteMode", "static").partitionBy("id_bucket").parquet(location)
         return
     touched = [r[0] for r in delivery.select("id_bucket").distinct().collect()]
     stored = spark.read.parquet(location).where(F.col("id_bucket").isin(touched))

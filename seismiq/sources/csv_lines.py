@@ -109,7 +109,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
     staged = (
         records.join(headers, "file_name", "left")
-        .where(_strip_bom(F.col("line")) != F.col("header"))
+        .where(F.col("header").isNull() | (_strip_bom(F.col("line")) != F.col("header")))
     )
     values = []
     failures = []
@@ -123,13 +123,14 @@ def parse_records(lines: DataFrame) -> DataFrame:
     # is then read off the small failure array.
     parsed = staged.select(
         "file_name", "line_no", "line", "covered", F.size("fields").alias("n_fields"),
-        F.size("header_names").alias("n_header"),
+        F.size("header_names").alias("n_header"), F.col("header").isNull().alias("headless"),
         F.struct(*values).alias("row"),
         F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("failures"),
     )
     n_fields = F.col("n_fields")
     reason = (
-        F.when(~F.col("covered"), F.lit("unbalanced quote or stray character"))
+        F.when(F.col("headless"), F.lit("file has no header line"))
+        .when(~F.col("covered"), F.lit("unbalanced quote or stray character"))
         .when(n_fields != len(RAW_FIELDS), F.concat(F.lit("field count "), n_fields.cast("string")))
         .when(F.col("n_header") != len(RAW_FIELDS), F.lit("bad header"))
         .when(F.size("failures") > 0, F.col("failures")[0])

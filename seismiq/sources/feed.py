@@ -19,7 +19,9 @@ from seismiq.schema import FEED_BODY_SCHEMA, PROPERTY_FIELDS, RAW_COLUMNS
 def page_outcome(status_code: Column, body: Column) -> Column:
     """'failed' for a non-200 status, 'malformed' for a missing or unparsable
     body, else 'ok'."""
-    is_object = F.json_object_keys(body).isNotNull()
+    # As the only element of an array, an object with text after it fails to parse.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    is_object = F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
     return (
         F.when(status_code.isNull() | (status_code != 200), F.lit("failed"))
         .when(body.isNull() | ~is_object, F.lit("malformed"))
@@ -34,12 +36,14 @@ def _is_rejected(feature: Column) -> Column:
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Pages with `outcome` and, for ok pages, their decoded `features` array."""
     outcome = page_outcome(F.col("status_code"), F.col("body"))
-    decoded = F.from_json(F.col("body"), FEED_BODY_SCHEMA)
+    # Each element is decoded by itself, so one that is no object costs no other.
+    elements = F.from_json(F.col("body"), "features array<string>")["features"]
+    feature = FEED_BODY_SCHEMA["features"].dataType.elementType
     return pages.select(
         "*",
         outcome.alias("outcome"),
     ).withColumn(
-        "features", F.when(F.col("outcome") == "ok", decoded["features"])
+        "features", F.when(F.col("outcome") == "ok", F.transform(elements, lambda e: F.from_json(e, feature)))
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,11 +111,14 @@ def start_latest_revision(spark: SparkSession, paths: list[str], table_location:
 
 
 def _has_table(spark: SparkSession, location: str) -> bool:
+    """Whether a table is stored there. Any error but a missing or empty folder is
+    raised: taken for "no table", it would let the next batch replace the rows."""
     try:
-        spark.read.parquet(location).limit(1).collect()
-        return True
-    except Exception:
-        return False
+        return bool(spark.read.parquet(location).columns)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def stream_latest_revision(spark: SparkSession, data_dir: str, folders: StreamFolders | None = None) -> DataFrame:

@@ -5,11 +5,20 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from seismiq.functions.expressions import alert_level, country_of, depth_category, magnitude_category
+from seismiq.functions.expressions import (
+    alert_level,
+    country_of,
+    depth_category,
+    magnitude_category,
+    ratio_rounded_even,
+)
 from seismiq.operators import analyses as A
 from seismiq.operators.cleaning import clean_events, impute_median
 from seismiq.operators.stats import exact_median
+from seismiq.plans import catalog, jobs
 from seismiq.schema import CLEAN_COLUMNS, RAW_SCHEMA
+from seismiq.sources.csv_lines import parse_csv_lines
+from seismiq.sources.feed import feed_ingest_report, flatten_features
 
 
 def raw_rows(spark, rows):
@@ -63,19 +72,19 @@ def test_exact_median_interpolates_and_skips_nulls(spark):
     assert impute_median(empty).where(F.col("rms").isNull()).count() == 2
 
 
-@pytest.mark.parametrize("n,max_bracket", [(30001, 1000), (30001, 100), (30000, 100), (5000, 10)])
-def test_exact_median_matches_sort(spark, n, max_bracket):
+@pytest.mark.parametrize("n", [30001, 30000, 5000, 1])
+def test_exact_median_matches_sort(spark, n):
     values = [((i * 7919) % 100003) / 7.0 for i in range(n)] + [None]
     df = spark.createDataFrame([(v,) for v in values], "rms double")
     s = sorted(v for v in values if v is not None)
     expected = (s[(len(s) - 1) // 2] + s[len(s) // 2]) / 2
-    assert exact_median(df, "rms", accuracy=500, max_bracket=max_bracket) == expected
+    assert exact_median(df, "rms") == expected
 
 
 def test_exact_median_with_heavy_ties(spark):
     values = [1.0] * 4000 + [2.0] * 10 + [0.5] * 3000
     df = spark.createDataFrame([(v,) for v in values], "rms double")
-    assert exact_median(df, "rms", accuracy=100, max_bracket=5) == 1.0
+    assert exact_median(df, "rms") == 1.0
 
 
 def test_fill_rules_keep_other_nulls(spark):
@@ -192,3 +201,54 @@ def test_filter_events_ands_inclusive_ranges(spark):
                           depth=(0.0, 70.0))
     assert [r["id"] for r in got.collect()] == ["in"]
     assert A.filter_events(clean(spark, rows)).count() == 4
+
+
+def test_exact_median_with_ties_around_many_values(spark):
+    values = [0.0] * 3000 + [1 + k / 7919 for k in range(5001)] + [9.0] * 3000
+    df = spark.createDataFrame([(v,) for v in values + [float("inf"), float("-inf")]], "rms double")
+    assert exact_median(df, "rms") == sorted(values)[len(values) // 2]
+
+
+def test_analyses_without_rms_start_no_job(spark, small_dir):
+    group = "planning-only"
+    spark.sparkContext.setJobGroup(group, group)
+    catalog.busiest_year(spark, small_dir)
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert not started
+
+
+def test_means_are_rounded_once(spark):
+    # 4.12500000025 lies just above a tie.
+    df = spark.createDataFrame([(16_500_000_001, 4), (4_125_000_000 * 2, 2), (None, 0)], "s long, n long").select(
+        ratio_rounded_even(F.col("s").cast("decimal(20,0)"), F.col("n")).alias("mean"))
+    assert [r.mean for r in df.collect()] == [4.13, 4.12, None]
+
+
+def test_feed_page_with_elements_that_are_no_objects(spark):
+    good = '{"id": "a", "properties": {"time": 1}}'
+    pages = spark.createDataFrame([(1, f'{{"features": [3, "txt", [], null, {good}]}}'), (2, f'{{"features": [{good}]}} trailing')],
+                                  "page_id long, body string").selectExpr(
+        "page_id", "date'2020-01-01' AS window_start", "0 AS segment", "200 AS status_code", "body")
+    report = {r.page_id: (r.outcome, r.record_count, r.rejected_count) for r in feed_ingest_report(pages).collect()}
+    assert report == {1: ("ok", 5, 4), 2: ("malformed", None, None)}
+    assert [r.id for r in flatten_features(pages).collect()] == ["a"]
+
+
+def test_csv_file_without_its_first_line_is_quarantined(spark):
+    lines = spark.createDataFrame([(1, "f.csv", 2, "a,b"), (2, "f.csv", 3, "c")], "line_id long, file_name string, line_no long, line string")
+    accepted, rejected = parse_csv_lines(lines)
+    assert accepted.count() == 0 and {r.reason for r in rejected.collect()} == {"file has no header line"}
+
+
+def test_initial_store_replaces_all_buckets(spark, small_dir, tmp_path):
+    raw = catalog.raw_events(spark, small_dir)
+    target = str(tmp_path / "events")
+    jobs.upsert_into(spark, raw.limit(50), target, initial=True)
+    jobs.upsert_into(spark, raw.limit(1), target, initial=True)
+    assert spark.read.parquet(target).count() == 1
+
+
+def test_empty_table_is_stored_and_read_back(spark, small_dir, tmp_path):
+    none = catalog.raw_events(spark, small_dir).limit(0)
+    assert jobs.store_table(none, "stored_empty", str(tmp_path / "none"), none.columns).count() == 0
