@@ -38,9 +38,10 @@ ANCHOR_BYTES = 32
 #: Bits of the bitmap of repeated anchors. It is sent to every task, 32 MB in all.
 #: The more anchors repeat, the more unique ones pass as well.
 FILTER_BITS = 1 << 28
-#: Text handled at once, which bounds a task's memory.
-BATCH_BYTES = 1 << 21
-BLOCK_BYTES = 1 << 22
+#: Text handled at once, which bounds a task's memory. The arrays made from it are
+#: many times larger and are quickest where they fit a processor's cache.
+BATCH_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 17
 #: Stretches that a task remembers before the shuffle, until it starts afresh.
 REMEMBERED = 400_000
 PLACE_BITS = np.uint64(22)
