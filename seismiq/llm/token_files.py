@@ -72,7 +72,7 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.words = Numbering()
-        self.known: dict[bytes, tuple[int, ...]] = {b"": ()}
+        self.known: dict[bytes, list[int]] = {b"": []}
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
@@ -88,7 +88,7 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))])
         return [gather_runs(self.starts[p], self.lengths[p], self.ids) for p in parts]
 
-    def _encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
         cut = []
         for word in words:
             stem = word.rstrip(self.MARKS)
@@ -97,14 +97,17 @@ class WordTokenizer:
         merge = self.tokenizer.model.tokenize
         others = []
         for part in new:
+            if part.isalpha() and part.islower():  # a-z alone, which stand for themselves
+                self.known[part] = [t.id for t in merge(part.decode("ascii"))]
+                continue
             text = part.decode("utf-8", "replace")
             if text.isalpha() and text.islower() and max(text) < "\u0250":
-                self.known[part] = tuple(t.id for t in merge(part.decode("latin-1").translate(self.CHARACTERS)))
+                self.known[part] = [t.id for t in merge(part.decode("latin-1").translate(self.CHARACTERS))]
             else:
                 others.append(part)
         texts = [p.decode("utf-8", "replace") for p in others]
         for part, encoding in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[part] = tuple(encoding.ids)
+            self.known[part] = encoding.ids
         return [self.known[a] + self.known[b] if b else self.known[a] for a, b in cut]
 
 
