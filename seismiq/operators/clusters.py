@@ -29,7 +29,8 @@ from seismiq.schema import EARTH_RADIUS_KM
 
 US_PER_HOUR = 3_600_000_000
 BLOCK = 2048
-_SHIFT = 1 << 11
+#: Most bits that a spatial cell index may take in a cell's key.
+MAX_INDEX_BITS = 15
 
 
 def _cell_side_km(max_km: float, radius: float) -> float:
@@ -38,10 +39,18 @@ def _cell_side_km(max_km: float, radius: float) -> float:
     return chord / math.sqrt(3.0) * (1.0 - 1e-9)
 
 
-def _cell_key(cx, cy, cz, ct):
-    """Pack four cell indexes into one long (spatial indexes fit in 11 bits)."""
-    s = F.lit(_SHIFT)
-    half = F.lit(_SHIFT // 2)
+def _index_bits(max_km: float, radius: float) -> int:
+    """Bits that hold every spatial cell index and its neighbours'."""
+    bits = math.ceil(math.log2(2.0 * radius / _cell_side_km(max_km, radius) + 8))
+    if bits > MAX_INDEX_BITS:
+        raise ValueError(f"max_km={max_km} is too small: cell indexes would take {bits} bits")
+    return bits
+
+
+def _cell_key(cx, cy, cz, ct, bits: int):
+    """Pack four cell indexes into one long, `bits` for each spatial one."""
+    s = F.lit(1 << bits)
+    half = F.lit(1 << (bits - 1))
     return ((ct * s + (cx + half)) * s + (cy + half)) * s + (cz + half)
 
 
@@ -58,7 +67,7 @@ def _placed(events: DataFrame, max_km: float, max_hours: float, radius: float) -
         "*",
         F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy"),
         F.floor(F.col("z") / side).alias("cz"), F.floor(F.col("t") / F.lit(span)).alias("ct"),
-    ).withColumn("cell", _cell_key(F.col("cx"), F.col("cy"), F.col("cz"), F.col("ct")))
+    ).withColumn("cell", _cell_key(F.col("cx"), F.col("cy"), F.col("cz"), F.col("ct"), _index_bits(max_km, radius)))
 
 
 def _box_distance(lo1, hi1, lo2, hi2, far: bool):
@@ -84,6 +93,7 @@ def cell_edges(points: DataFrame, max_km: float, max_hours: float, radius: float
     """Pairs of cells (a, b) that hold at least one linked pair of events."""
     chord = 2.0 * radius * math.sin(max_km / (2.0 * radius))
     max_us = int(max_hours * US_PER_HOUR)
+    bits = _index_bits(max_km, radius)
     cells = points.groupBy("cell", "cx", "cy", "cz", "ct").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.min(c).alias(f"{c}_lo") for c in ("x", "y", "z", "t")],
@@ -98,7 +108,7 @@ def cell_edges(points: DataFrame, max_km: float, max_hours: float, radius: float
         "cell", "cx", "cy", "cz", "ct",
         F.floor(F.col("cx") / half).alias("gx"), F.floor(F.col("cy") / half).alias("gy"),
         F.floor(F.col("cz") / half).alias("gz"),
-    ).withColumn("g", _cell_key(F.col("gx"), F.col("gy"), F.col("gz"), F.col("ct")))
+    ).withColumn("g", _cell_key(F.col("gx"), F.col("gy"), F.col("gz"), F.col("ct"), bits))
     grid = coarse.select("g", "gx", "gy", "gz", "ct").distinct()
     offsets = F.array(*[
         F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"), F.lit(dt).alias("dt"))
@@ -107,7 +117,7 @@ def cell_edges(points: DataFrame, max_km: float, max_hours: float, radius: float
     grid_pairs = grid.select("g", "gx", "gy", "gz", "ct", F.inline(offsets)).select(
         F.col("g").alias("g1"),
         _cell_key(F.col("gx") + F.col("dx"), F.col("gy") + F.col("dy"),
-                  F.col("gz") + F.col("dz"), F.col("ct") + F.col("dt")).alias("g2"),
+                  F.col("gz") + F.col("dz"), F.col("ct") + F.col("dt"), bits).alias("g2"),
     ).join(grid.select(F.col("g").alias("g2")).hint("shuffle_hash"), "g2")
     side_a = coarse.select(F.col("g").alias("g1"), F.col("cell").alias("a"),
                            *[F.col(c).alias(f"a{c}") for c in ("cx", "cy", "cz", "ct")])

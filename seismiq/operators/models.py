@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from seismiq.schema import BLAST_TYPES
 
 MISSING = -9999.0
+#: What the classifiers read of an event, besides its id and label.
+MODEL_COLUMNS = ["time", "latitude", "longitude", "depth_km", "mag", "magType", "sig", "nst", "gap", "rms", "dmin", "net"]
 
 
 def is_held_out(id_col: str = "id"):
@@ -75,7 +77,8 @@ def _fit_and_score(events: DataFrame, label_expr, label: str, prob_name: str, ex
                    seed: int = 7) -> DataFrame:
     # The features are read by the two indexers, the trees and the scoring;
     # a checkpoint in the shared folder computes them once.
-    data = event_features(events).withColumn(label, label_expr.cast("double")).checkpoint()
+    data = event_features(events).select(
+        "id", label_expr.cast("double").alias(label), *NUMERIC_FEATURES, "s_net", "s_magtype").checkpoint()
     train = data.where(~is_held_out())
     test = data.where(is_held_out())
     # The trees need a bin for every network, and one for those yet unseen.

@@ -44,34 +44,29 @@ def table_shape(df: DataFrame) -> DataFrame:
         "row_count", F.lit(len(df.columns)).cast("int").alias("column_count"))
 
 
+def _first_failed_check():
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return (
+        F.when(F.col("time").isNull(), F.lit("missing time"))
+        .when(lat.isNotNull() & ~lat.between(-90.0, 90.0), F.lit("latitude out of range"))
+        .when(lon.isNotNull() & ~lon.between(-180.0, 180.0), F.lit("longitude out of range"))
+    )
+
+
 def validate_events(raw: DataFrame) -> DataFrame:
     """Flag rows that cannot be placed in time or on the globe.
 
     `reason` is the first failed check; `valid` is true when there is none.
     Missing coordinates are not a failure.
     """
-    lat, lon = F.col("latitude"), F.col("longitude")
-    reason = (
-        F.when(F.col("time").isNull(), F.lit("missing time"))
-        .when(lat.isNotNull() & ~lat.between(-90.0, 90.0), F.lit("latitude out of range"))
-        .when(lon.isNotNull() & ~lon.between(-180.0, 180.0), F.lit("longitude out of range"))
-    )
+    reason = _first_failed_check()
     return raw.select("id", "updated", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def split_valid_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid raw rows unchanged, invalid rows with id, updated and reason)."""
-    lat, lon = F.col("latitude"), F.col("longitude")
-    reason = (
-        F.when(F.col("time").isNull(), F.lit("missing time"))
-        .when(lat.isNotNull() & ~lat.between(-90.0, 90.0), F.lit("latitude out of range"))
-        .when(lon.isNotNull() & ~lon.between(-180.0, 180.0), F.lit("longitude out of range"))
-    )
-    tagged = raw.withColumn("_reason", reason)
-    valid = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    invalid = tagged.where(F.col("_reason").isNotNull()).select(
-        "id", "updated", F.col("_reason").alias("reason"))
-    return valid, invalid
+    """(valid raw rows unchanged, invalid rows whole and with their `reason`)."""
+    reason = _first_failed_check()
+    return raw.where(reason.isNull()), raw.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def duplicate_event_report(raw: DataFrame) -> DataFrame:

@@ -263,15 +263,15 @@ def filter_events(spark, data_dir, countries=("Halvard Rise", "Veldmark"), years
 
 
 def country_distribution(spark, data_dir):
-    return TR.country_distribution(cleaned_events(spark, data_dir))
+    return TR.country_distribution(analysis_events(spark, data_dir))
 
 
 def monthly_counts_by_region(spark, data_dir):
-    return TR.monthly_counts_by_region(cleaned_events(spark, data_dir))
+    return TR.monthly_counts_by_region(analysis_events(spark, data_dir))
 
 
 def rolling_30_day_counts(spark, data_dir):
-    return TR.rolling_30_day_counts(cleaned_events(spark, data_dir))
+    return TR.rolling_30_day_counts(analysis_events(spark, data_dir))
 
 
 def interevent_times(spark, data_dir):
@@ -284,7 +284,7 @@ def swarm_sessions(spark, data_dir):
 
 
 def yoy_growth_by_region(spark, data_dir):
-    return TR.yoy_growth_by_region(cleaned_events(spark, data_dir))
+    return TR.yoy_growth_by_region(analysis_events(spark, data_dir))
 
 
 def weekday_hour_matrix(spark, data_dir):
@@ -292,7 +292,7 @@ def weekday_hour_matrix(spark, data_dir):
 
 
 def top_events_per_country(spark, data_dir):
-    return TR.top_events_per_country(cleaned_events(spark, data_dir))
+    return TR.top_events_per_country(analysis_events(spark, data_dir))
 
 
 def count_by_product(spark, data_dir):
@@ -344,15 +344,17 @@ def frequent_places(spark, data_dir):
 # ---------------------------------------------------------------- models
 
 def tsunami_flag_classifier(spark, data_dir):
+    from seismiq.operators.models import MODEL_COLUMNS
     from seismiq.operators.models import tsunami_flag_classifier as fit
 
-    return fit(latest_events(spark, data_dir))
+    return fit(latest_events(spark, data_dir, [*MODEL_COLUMNS, "tsunami"]))
 
 
 def event_type_classifier(spark, data_dir):
+    from seismiq.operators.models import MODEL_COLUMNS
     from seismiq.operators.models import event_type_classifier as fit
 
-    return fit(latest_events(spark, data_dir))
+    return fit(latest_events(spark, data_dir, [*MODEL_COLUMNS, "type"]))
 
 
 def epicenter_kmeans_zones(spark, data_dir):

@@ -131,23 +131,30 @@ def clean_events(spark: SparkSession, data_dir: str, location: str | None = None
 
 
 def validate_events(spark: SparkSession, data_dir: str, quarantine_location: str | None = None,
-                    table: str = "earthquake_quarantine") -> DataFrame:
-    """Flag every raw row; invalid rows and their reason are stored in a
-    quarantine table so later steps can skip them instead of failing."""
+                    table: str = "earthquake_quarantine", valid_location: str | None = None,
+                    valid_table: str = "earthquake_valid") -> DataFrame:
+    """Flag every raw row. Invalid rows go to a quarantine table with their
+    reason, valid ones unchanged to a table for later steps."""
     use_utc(spark)
     raw = read_raw_events(spark, data_dir)
-    _, invalid = split_valid_events(raw)
+    valid, invalid = split_valid_events(raw)
+    replace_table(valid, valid_table, location=_folder(spark, valid_location, valid_table), partition_by=None)
     replace_table(invalid, table, location=_folder(spark, quarantine_location, table), partition_by=None)
     return _validate(raw)
 
 
 # ---------------------------------------------------------------- revisions
 
+#: Buckets of a new table. A merge rewrites every bucket that a delivery touches,
+#: so tables that take small deliveries gain from more of them.
 ID_BUCKETS = 64
+BUCKET_COLUMNS = ["id_buckets", "id_bucket"]
 
 
 def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    """Add the number of buckets, which is thus stored with the table, and the row's own."""
+    return df.withColumns({
+        "id_buckets": F.lit(buckets), "id_bucket": F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")})
 
 
 def upsert_into(spark: SparkSession, delivery: DataFrame, location: str,
@@ -158,23 +165,27 @@ def upsert_into(spark: SparkSession, delivery: DataFrame, location: str,
     The table is partitioned by a hash bucket of the id, so only buckets that
     the delivery touches are read and rewritten (dynamic partition
     overwrite). The merged buckets are checkpointed first, so the overwrite
-    never reads the files it replaces.
+    never reads the files it replaces. `buckets` counts for a new table only;
+    later merges keep the number that the table was stored with.
     """
+    if not initial:
+        table = spark.read.parquet(location)
+        buckets = table.select("id_buckets").first()[0]
     delivery = _with_bucket(delivery.select(*RAW_COLUMNS), buckets)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    # The aggregation combines copies map-side first; its one-row-per-id
-    # output is then gathered by bucket so each bucket is written as one file.
-    keys = ["id_bucket", "id"]
+    # The aggregation combines copies map-side first; its one-row-per-id output
+    # is then gathered by bucket, and a large bucket is dealt to several tasks.
+    keys = [*BUCKET_COLUMNS, "id"]
     if initial:
         # A static overwrite: no bucket of an earlier table may stay behind.
-        latest_revision(delivery, keys).repartition("id_bucket").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static").partitionBy("id_bucket").parquet(location)
+        latest_revision(delivery, keys).hint("rebalance", "id_bucket").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static").partitionBy(*BUCKET_COLUMNS).parquet(location)
         return
     touched = [r[0] for r in delivery.select("id_bucket").distinct().collect()]
-    stored = spark.read.parquet(location).where(F.col("id_bucket").isin(touched))
-    both = stored.select(*RAW_COLUMNS, "id_bucket").unionByName(delivery)
-    merged = latest_revision(both, keys).repartition("id_bucket").checkpoint()
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy("id_bucket").parquet(location)
+    stored = table.where(F.col("id_bucket").isin(touched))
+    both = stored.select(*RAW_COLUMNS, *BUCKET_COLUMNS).unionByName(delivery)
+    merged = latest_revision(both, keys).hint("rebalance", "id_bucket").checkpoint()
+    merged.write.mode("overwrite").options(**writer_opts).partitionBy(*BUCKET_COLUMNS).parquet(location)
 
 
 def upsert_event_revisions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

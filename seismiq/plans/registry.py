@@ -123,12 +123,18 @@ GROUP BY country, year
 """
 
 
+def _clean_table(spark: SparkSession, data_dir: str, stored: str | None) -> DataFrame:
+    return spark.read.parquet(stored) if stored else cleaned_events(spark, data_dir)
+
+
 def run_analysis_by_name(spark: SparkSession, data_dir: str, topic: str = "Patterns and trends",
-                         title: str = "Most active regions", **params) -> DataFrame:
-    """Clean the catalog of a data folder and run one analysis on it."""
-    return run_analysis(cleaned_events(spark, data_dir), topic=topic, title=title, **params)
+                         title: str = "Most active regions", stored: str | None = None, **params) -> DataFrame:
+    """Run one analysis on the clean table at `stored`; without it, clean the
+    catalog of the data folder first."""
+    return run_analysis(_clean_table(spark, data_dir, stored), topic=topic, title=title, **params)
 
 
-def run_sql_job(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL) -> DataFrame:
-    """Clean the catalog of a data folder, register it as `earthquake` and run SQL on it."""
-    return run_sql(cleaned_events(spark, data_dir), sql)
+def run_sql_job(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL, stored: str | None = None) -> DataFrame:
+    """Run SQL on the clean table at `stored`, or on the cleaned catalog of the
+    data folder, registered as `earthquake`."""
+    return run_sql(_clean_table(spark, data_dir, stored), sql)

@@ -29,12 +29,12 @@ def stream_path(path: str) -> str:
 
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
-                        files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_path(path))
-    )
+                        bytes_per_batch: str | None = None) -> DataFrame:
+    """Arriving files; each batch takes all of them, or about `bytes_per_batch`."""
+    reader = spark.readStream.schema(schema)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(stream_path(path))
 
 
 def batch_folder(root: str, batch_id: int) -> str:

@@ -4,7 +4,8 @@ Every job keeps its progress in a checkpoint folder and writes its output
 per micro-batch (see `common`), so a stop at any point followed by a restart
 with the same folders neither repeats nor skips input. The job functions
 run the stream until the available input is drained and return the
-resulting table; `start_*` variants return the running query instead.
+resulting table; `start_*` variants return the running query instead. A batch
+takes all files that have arrived, or about `bytes_per_batch` of them ("10g").
 """
 
 from __future__ import annotations
@@ -58,11 +59,11 @@ class StreamFolders:
 # ---------------------------------------------------------------- feed pages
 
 def start_feed_ingest(spark: SparkSession, pages_path: str, folders: StreamFolders,
-                      pages_per_batch: int = 1):
+                      bytes_per_batch: str | None = None):
     """Flatten arriving feed pages into raw rows, appending them per batch to
     the raw events folder, with the per-page report as a side output."""
     use_utc(spark)
-    pages = read_parquet_stream(spark, pages_path, FEED_PAGES_SCHEMA, pages_per_batch)
+    pages = read_parquet_stream(spark, pages_path, FEED_PAGES_SCHEMA, bytes_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -87,7 +88,7 @@ def feed_stream_report(spark: SparkSession, folders: StreamFolders) -> DataFrame
 # ---------------------------------------------------------------- latest revision per event
 
 def start_latest_revision(spark: SparkSession, paths: list[str], table_location: str,
-                          checkpoint: str, files_per_batch: int = 1):
+                          checkpoint: str, bytes_per_batch: str | None = None):
     """Merge arriving event rows into the table at `table_location` by id.
 
     The stream itself keeps no state: each micro-batch is merged into the
@@ -95,7 +96,7 @@ def start_latest_revision(spark: SparkSession, paths: list[str], table_location:
     id buckets the batch touches. A replayed batch merges to the same table.
     """
     use_utc(spark)
-    streams = [read_parquet_stream(spark, p, RAW_SCHEMA, files_per_batch).select(*RAW_COLUMNS) for p in paths]
+    streams = [read_parquet_stream(spark, p, RAW_SCHEMA, bytes_per_batch).select(*RAW_COLUMNS) for p in paths]
     rows = streams[0]
     for s in streams[1:]:
         rows = rows.unionByName(s)
@@ -138,7 +139,7 @@ def _keyed_change_sink(folders: StreamFolders):
 
 
 def start_hourly_event_counts(spark: SparkSession, events_path: str, folders: StreamFolders,
-                              files_per_batch: int = 1):
+                              bytes_per_batch: str | None = None):
     """Events and largest magnitude per UTC hour of event time.
 
     No watermark: a row is counted in its hour however late it arrives. The
@@ -146,7 +147,7 @@ def start_hourly_event_counts(spark: SparkSession, events_path: str, folders: St
     with the time span, not with the number of rows.
     """
     use_utc(spark)
-    rows = read_parquet_stream(spark, events_path, RAW_SCHEMA, files_per_batch)
+    rows = read_parquet_stream(spark, events_path, RAW_SCHEMA, bytes_per_batch)
     counts = (
         rows.where(F.col("time").isNotNull())
         .groupBy(F.window("time", "1 hour").alias("w"))
@@ -178,7 +179,7 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str,
 
 
 def start_region_sliding_counts(spark: SparkSession, events_path: str, folders: StreamFolders,
-                                files_per_batch: int = 1):
+                                bytes_per_batch: str | None = None):
     """Per region, events per UTC hour of event time, kept as streaming state.
 
     The 24-hour windows sliding by one hour are sums of 24 consecutive hours,
@@ -187,7 +188,7 @@ def start_region_sliding_counts(spark: SparkSession, events_path: str, folders:
     read. No watermark, so late rows still count.
     """
     use_utc(spark)
-    rows = read_parquet_stream(spark, events_path, RAW_SCHEMA, files_per_batch)
+    rows = read_parquet_stream(spark, events_path, RAW_SCHEMA, bytes_per_batch)
     hourly = (
         rows.where(F.col("time").isNotNull())
         .withColumn("country", country_of("place"))
@@ -250,7 +251,7 @@ ALERT_SCHEMA = T.StructType([
 
 
 def start_alert_events(spark: SparkSession, events_path: str, folders: StreamFolders,
-                       threshold: float = 6.0, files_per_batch: int = 1):
+                       threshold: float = 6.0, bytes_per_batch: str | None = None):
     """Raise one alert per event whose magnitude reaches `threshold`.
 
     Only strong rows enter the state: an alerted event's largest magnitude is
@@ -260,7 +261,7 @@ def start_alert_events(spark: SparkSession, events_path: str, folders: StreamFol
     replayed batch writes the same alerts again rather than fewer or more.
     """
     use_utc(spark)
-    rows = read_parquet_stream(spark, events_path, RAW_SCHEMA, files_per_batch)
+    rows = read_parquet_stream(spark, events_path, RAW_SCHEMA, bytes_per_batch)
     totals = (
         rows.where(F.col("mag") >= F.lit(threshold))
         .groupBy("id")

@@ -74,3 +74,15 @@ def test_chains_and_boundaries(spark):
     assert got["c5"] == ("c0", 6)
     assert got["late_a"] == got["late_b"] and got["too_late"] == ("too_late", 1)
     assert got["antimeridian_w"][1] == 2
+
+
+def test_small_distances_keep_far_cells_apart(spark):
+    """Made-up events all over the globe, each with a neighbour 3 km away."""
+    rng = np.random.default_rng(3)
+    places = np.column_stack([rng.uniform(-70, 70, 400), rng.uniform(-179, 179, 400)])
+    places = np.concatenate([places, places + [0.027, 0]])
+    rows = [(f"e{k:04d}", float(a), float(b), 1_700_000_000_000_000) for k, (a, b) in enumerate(places)]
+    events = spark.createDataFrame(rows, "id string, latitude double, longitude double, t long").withColumn(
+        "time", F.timestamp_micros("t"))
+    found = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in aftershock_clusters(events, max_km=5.0).collect()}
+    assert found == brute_force(rows, max_km=5.0)

@@ -13,8 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from seismiq.plans import jobs
+from seismiq.plans import jobs, registry
 from seismiq.schema import PROPERTY_FIELDS, RAW_COLUMNS, RAW_SCHEMA
+from seismiq.sources.tables import read_raw_events
 
 
 def _table(data_dir, name):
@@ -333,11 +334,33 @@ def test_clean_job_stores_table_and_csv(spark, small_dir, tmp_path):
 
 
 def test_validate_job_quarantines_invalid_rows(spark, medium_dir, tmp_path):
-    flags = jobs.validate_events(spark, medium_dir, quarantine_location=str(tmp_path / "q"))
+    flags = jobs.validate_events(
+        spark, medium_dir, quarantine_location=str(tmp_path / "q"), valid_location=str(tmp_path / "v"))
     invalid = flags.where("NOT valid").count()
     quarantined = spark.table("earthquake_quarantine")
     assert quarantined.count() == invalid > 0
-    assert set(quarantined.columns) == {"id", "updated", "reason"}
+    assert quarantined.columns == [*RAW_COLUMNS, "reason"]
+    valid = spark.table("earthquake_valid")
+    assert valid.columns == RAW_COLUMNS
+    assert valid.exceptAll(read_raw_events(spark, medium_dir).select(*RAW_COLUMNS)).isEmpty()
+    assert valid.count() == flags.where("valid").count()
+
+
+def test_merges_keep_the_bucket_count_of_the_table(spark, medium_dir, tmp_path):
+    target = str(tmp_path / "table")
+    raw = read_raw_events(spark, medium_dir)
+    jobs.upsert_into(spark, raw, target, buckets=5, initial=True)
+    jobs.upsert_into(spark, raw.limit(300), target, buckets=9)
+    stored = spark.read.parquet(target)
+    assert stored.count() == raw.select("id").distinct().count()
+    assert [r[0] for r in stored.select("id_buckets").distinct().collect()] == [5]
+
+
+def test_analyses_read_the_stored_table(spark, medium_dir, tmp_path):
+    target = str(tmp_path / "clean")
+    jobs.clean_events(spark, medium_dir, location=target)
+    stored = registry.run_analysis_by_name(spark, "no such folder", stored=target)
+    assert stored.collect() == registry.run_analysis_by_name(spark, medium_dir).collect()
 
 
 def test_csv_reader_accepts_counts_written_as_decimals(spark, tmp_path):
