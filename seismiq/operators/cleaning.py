@@ -68,10 +68,11 @@ def add_alert_level(df: DataFrame, scheme: str = "lower", name: str = "alert_lev
     return df.withColumn(name, alert_level("mag", scheme))
 
 
-def clean_events(raw: DataFrame, approximate_median: bool = False) -> DataFrame:
+def clean_events(raw: DataFrame, approximate_median: bool = False, keep: Iterable[str] = ()) -> DataFrame:
     """Raw 30 columns → clean 33 columns, no row dropped or merged.
 
     Without `rms` in `raw`, the result lacks it too, and no median is computed.
+    Columns named in `keep` follow unchanged.
     """
     df = raw.select(*[c for c in raw.columns if c not in ("country", "depth_category", "magnitude_category")])
     df = impute_median(df, [c for c in MEDIAN_FILL_COLUMNS if c in df.columns], approximate=approximate_median)
@@ -80,7 +81,7 @@ def clean_events(raw: DataFrame, approximate_median: bool = False) -> DataFrame:
     df = add_country(df)
     df = add_depth_category(df)
     df = add_magnitude_category(df)
-    return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns])
+    return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns], *keep)
 
 
 def with_country(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismiq.functions.expressions import LOG10_E, magnitude_bin_tenths, seismic_energy_joules
+from seismiq.functions.expressions import LOG10_E, country_of, magnitude_bin_tenths, seismic_energy_joules
+from seismiq.schema import ALERT_COLOURS, FELT_FIELDS
 
 
 def magnitude_histogram(rows: DataFrame) -> DataFrame:
@@ -86,3 +87,22 @@ def count_by_product(rows: DataFrame) -> DataFrame:
         .groupBy("product")
         .agg(F.count(F.lit(1)).alias("events"))
     )
+
+
+def felt_reports_by_region(features: DataFrame) -> DataFrame:
+    """Felt reports, largest intensities and worst alert colour per region.
+
+    Input: feed features with `page_id`, `position` and the decoded feature `f`.
+    An event's newest feature counts; of equally new ones, the last fetched.
+    """
+    properties = F.col("f.properties")
+    events = features.groupBy(F.col("f.id").alias("id")).agg(F.max_by(
+        F.struct(*[properties[c].alias(c) for c in ("place", *[n for n, _ in FELT_FIELDS])]),
+        F.struct(properties["updated"], "page_id", "position")).alias("row")).select("row.*")
+    severity = F.array_position(F.array(*[F.lit(c) for c in ALERT_COLOURS]), F.col("alert"))
+    per = events.groupBy(country_of("place").alias("country")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum(F.col("felt").cast("long")), F.lit(0)).alias("felt_reports"),
+        F.max("cdi").alias("max_cdi"), F.max("mmi").alias("max_mmi"), F.max(severity).alias("severity"))
+    worst = F.when(F.col("severity") > 0, F.element_at(F.array(*[F.lit(c) for c in ALERT_COLOURS]), F.col("severity").cast("int")))
+    return per.select("country", "events", "felt_reports", "max_cdi", "max_mmi", worst.alias("max_alert"))

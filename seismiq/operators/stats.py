@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLOTS = 1024
@@ -55,3 +55,31 @@ def approx_median(df: DataFrame, column: str | Column, accuracy: int = 10000) ->
     """One-pass approximate median with rank error at most n/accuracy."""
     values = _values(df, column)
     return values.agg(F.percentile_approx("v", 0.5, accuracy).alias("m")).first()["m"]
+
+
+def _holding_middle(counts: DataFrame, group: str, value: str) -> DataFrame:
+    """Rows of `counts` (n rows per value, after `below` smaller ones, of `total`)
+    that hold one of the group's middle ranks."""
+    before = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("below") + F.coalesce(F.sum("n").over(before), F.lit(0))
+    return counts.withColumn("below", start).where(
+        (F.col("below") <= F.floor(F.col("total") / 2))
+        & (F.col("below") + F.col("n") > F.floor((F.col("total") - 1) / 2)))
+
+
+def median_by_group(df: DataFrame, group: str, value: str, step: int) -> DataFrame:
+    """Exact median of a whole-number column per group, as (`group`, `median`).
+
+    Values are counted in ranges of `step` first; then only those in the ranges
+    that hold the middle are counted one by one. So no task sorts a group's rows,
+    just its ranges and at most two ranges' distinct values.
+    """
+    part = F.floor(F.col(value) / F.lit(step))
+    ranges = df.groupBy(group, part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = ranges.withColumns({"total": F.sum("n").over(Window.partitionBy(group)), "below": F.lit(0)})
+    middle = _holding_middle(ranges, group, "part").select(group, "part", "total", "below")
+    near = df.withColumn("part", part).join(middle, [group, "part"]).groupBy(group, value).agg(
+        F.count(F.lit(1)).alias("n"), F.first("total").alias("total"), F.first("below").alias("first_below"))
+    near = near.withColumn("below", F.min("first_below").over(Window.partitionBy(group)))
+    return _holding_middle(near, group, value).groupBy(group).agg(
+        ((F.min(value) + F.max(value)) / 2).alias("median"))

@@ -193,6 +193,39 @@ SELECT months.month_start, coalesce(n, 0) AS events FROM months LEFT JOIN counts
 
 APPROX_RMS_FILLED_ROWS_SQL = "SELECT count(*) - count(rms) AS filled_rows FROM quake_events"
 
+EVENT_REVISION_HISTORY_SQL = """
+WITH revisions AS (SELECT * FROM quake_events UNION SELECT * FROM quake_updates)
+SELECT *, row_number() OVER w AS revision, lead(updated) OVER w AS valid_to
+FROM revisions WINDOW w AS (PARTITION BY id ORDER BY updated)
+"""
+
+DELIVERY_CHANGE_REPORT_SQL = """
+WITH before AS (SELECT DISTINCT id, updated, mag, status FROM quake_events
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC) = 1),
+after AS (SELECT id, updated, mag, status FROM (SELECT * FROM quake_events UNION ALL SELECT * FROM quake_updates)
+          WHERE id IN (SELECT id FROM quake_updates)
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC) = 1)
+SELECT a.id, CASE WHEN b.id IS NULL THEN 'new' WHEN a.updated > b.updated THEN 'revised' ELSE 'unchanged' END AS change,
+       b.updated AS updated_before, a.updated AS updated_after, b.mag AS mag_before, a.mag AS mag_after,
+       b.status AS status_before, a.status AS status_after
+FROM after a LEFT JOIN before b ON a.id = b.id
+"""
+
+MAGNITUDE_TYPE_AGREEMENT_SQL = """
+SELECT id, count(DISTINCT updated) AS revisions, min(mag) AS min_mag, max(mag) AS max_mag,
+       max(mag) - min(mag) AS mag_spread, count(DISTINCT lower(magType)) AS mag_types
+FROM quake_events GROUP BY id HAVING count(DISTINCT updated) > 1
+"""
+
+NETWORK_REPORTING_LATENCY_SQL = """
+WITH firsts AS (SELECT time, coalesce(net, 'Unknown') AS net, updated FROM quake_events
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated) = 1),
+delays AS (SELECT net, (epoch_us(updated) - epoch_us(time)) / 3.6e9 AS hours FROM firsts WHERE time IS NOT NULL)
+SELECT net, count(*) AS events, median(hours) AS median_latency_hours, avg(hours) AS avg_latency_hours,
+       max(hours) AS max_latency_hours
+FROM delays GROUP BY net
+"""
+
 # Operators with an exact SQL statement, by name.
 TREND_SQL: dict[str, str] = {
     "latest_event_revisions": LATEST_EVENT_REVISIONS_SQL,
@@ -218,4 +251,8 @@ TREND_SQL: dict[str, str] = {
     "country_name_variants": COUNTRY_NAME_VARIANTS_SQL,
     "revision_lag_stats": REVISION_LAG_STATS_SQL,
     "monthly_completeness": MONTHLY_COMPLETENESS_SQL,
+    "event_revision_history": EVENT_REVISION_HISTORY_SQL,
+    "delivery_change_report": DELIVERY_CHANGE_REPORT_SQL,
+    "magnitude_type_agreement": MAGNITUDE_TYPE_AGREEMENT_SQL,
+    "network_reporting_latency": NETWORK_REPORTING_LATENCY_SQL,
 }

@@ -19,11 +19,14 @@ from seismiq.operators import spatial as SP
 from seismiq.operators import trends as TR
 from seismiq.operators.cleaning import clean_events as _clean
 from seismiq.operators.cleaning import with_country
+from seismiq.operators import revisions as R
 from seismiq.operators.revisions import latest_event_revisions as _latest
 from seismiq.operators.revisions import latest_revision
 from seismiq.operators.revisions import upsert_event_revisions as _upsert
 from seismiq.session import use_utc
-from seismiq.sources.tables import read_event_updates, read_raw_events
+from seismiq.schema import FELT_FIELDS
+from seismiq.sources.feed import page_features
+from seismiq.sources.tables import read_event_updates, read_feed_pages, read_raw_events
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,6 +241,23 @@ def upsert_event_revisions(spark, data_dir):
     return _upsert(read_raw_events(spark, data_dir), read_event_updates(spark, data_dir))
 
 
+def event_revision_history(spark, data_dir):
+    """Every revision of the catalog and of a later delivery, without storing them."""
+    return R.revision_history(raw_events(spark, data_dir).unionByName(read_event_updates(spark, data_dir)))
+
+
+def delivery_change_report(spark, data_dir):
+    return R.delivery_change_report(raw_events(spark, data_dir), read_event_updates(spark, data_dir))
+
+
+def magnitude_type_agreement(spark, data_dir):
+    return R.magnitude_type_agreement(raw_events(spark, data_dir))
+
+
+def network_reporting_latency(spark, data_dir):
+    return R.network_reporting_latency(raw_events(spark, data_dir))
+
+
 def clean_events(spark, data_dir):
     """The cleaned catalog (33 columns), computed without storing it."""
     return cleaned_events(spark, data_dir)
@@ -315,6 +335,12 @@ def magnitude_of_completeness(spark, data_dir):
     return SE.magnitude_of_completeness(latest_with_country(spark, data_dir))
 
 
+def felt_reports_by_region(spark, data_dir):
+    use_utc(spark)
+    features = page_features(read_feed_pages(spark, data_dir), FELT_FIELDS)
+    return SE.felt_reports_by_region(features.where("reason IS NULL"))
+
+
 def events_within_radius(spark, data_dir, lat=0.0, lon=0.0, radius_km=2500.0):
     return SP.events_within_radius(raw_events(spark, data_dir), lat, lon, radius_km)
 

@@ -98,6 +98,17 @@ FEATURE_SCHEMA = T.StructType(
     ]
 )
 
+# What people and instruments felt; feed pages carry it, the raw table does not.
+FELT_FIELDS: list[tuple[str, T.DataType]] = [
+    ("felt", T.DoubleType()),
+    ("cdi", T.DoubleType()),
+    ("mmi", T.DoubleType()),
+    ("alert", T.StringType()),
+]
+
+# Alert colours of the feed, in rising order of severity.
+ALERT_COLOURS: tuple[str, ...] = ("green", "yellow", "orange", "red")
+
 # A feed response body: only `features` is read, everything else is ignored.
 FEED_BODY_SCHEMA = T.StructType(
     [T.StructField("features", T.ArrayType(FEATURE_SCHEMA))]

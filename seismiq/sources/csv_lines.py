@@ -91,6 +91,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """Every record line with its parsed `row` struct and a `reason`, null
     for a valid record. A job that stores both outcomes can checkpoint this
     once and split it with `split_parsed`."""
+    given = [c for c in ("line_id",) if c in lines.columns]
     headers = (
         lines.where(F.col("line_no") == 1)
         .select("file_name", _strip_bom(F.col("line")).alias("header"))
@@ -102,7 +103,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     records = (
         lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
         .select(
-            "file_name", "line_no", "line",
+            *given, "file_name", "line_no", "line",
             _unescape(_split_fields(F.col("line"))).alias("fields"),
             _covers_line(F.col("line")).alias("covered"),
         )
@@ -122,7 +123,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     # One projection computes every value and every failure once; the reason
     # is then read off the small failure array.
     parsed = staged.select(
-        "file_name", "line_no", "line", "covered", F.size("fields").alias("n_fields"),
+        *given, "file_name", "line_no", "line", "covered", F.size("fields").alias("n_fields"),
         F.size("header_names").alias("n_header"), F.col("header").isNull().alias("headless"),
         F.struct(*values).alias("row"),
         F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("failures"),
@@ -135,4 +136,4 @@ def parse_records(lines: DataFrame) -> DataFrame:
         .when(F.col("n_header") != len(RAW_FIELDS), F.lit("bad header"))
         .when(F.size("failures") > 0, F.col("failures")[0])
     )
-    return parsed.select("file_name", "line_no", "line", reason.alias("reason"), "row")
+    return parsed.select(*given, "file_name", "line_no", "line", reason.alias("reason"), "row")

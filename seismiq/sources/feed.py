@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seismiq.functions.expressions import weekday_name
-from seismiq.schema import FEED_BODY_SCHEMA, PROPERTY_FIELDS, RAW_COLUMNS
+from seismiq.schema import FEATURE_SCHEMA, FEED_BODY_SCHEMA, PROPERTY_FIELDS, RAW_COLUMNS
 
 
 def page_outcome(status_code: Column, body: Column) -> Column:
@@ -89,6 +90,27 @@ def split_coordinates(df: DataFrame, coordinates: str = "coordinates") -> DataFr
     )
 
 
+def page_features(pages: DataFrame, extra: list[tuple[str, T.DataType]] = ()) -> DataFrame:
+    """One row per element of the `features` array of every ok page.
+
+    Columns: `page_id`, the element's `position` and text, the decoded feature
+    `f` (with the `extra` properties besides the catalog's own) and a `reason`,
+    null for an accepted feature.
+    """
+    properties = T.StructType([T.StructField(n, t) for n, t in [*PROPERTY_FIELDS, *extra]])
+    schema = T.StructType([T.StructField(c.name, properties if c.name == "properties" else c.dataType)
+                           for c in FEATURE_SCHEMA])
+    elements = F.from_json(F.col("body"), "features array<string>")["features"]
+    f = F.col("f")
+    return (
+        pages.where(page_outcome(F.col("status_code"), F.col("body")) == "ok")
+        .select("page_id", F.posexplode(elements).alias("position", "element"))
+        .withColumn("f", F.from_json("element", schema))
+        .withColumn("reason", F.when(f.isNull() | f["id"].isNull(), F.lit("no id"))
+                    .when(f["properties"]["time"].isNull(), F.lit("no time")))
+    )
+
+
 def flatten_features(pages: DataFrame) -> DataFrame:
     """One raw 30-column row per accepted feature of every ok page.
 
@@ -96,15 +118,20 @@ def flatten_features(pages: DataFrame) -> DataFrame:
     null; a missing geometry or coordinate gives null coordinates. A feature
     present in two pages gives two rows.
     """
-    decoded = decode_pages(pages).where(F.col("outcome") == "ok")
-    feature = decoded.select(F.explode("features").alias("f")).where(~_is_rejected(F.col("f")))
-    flat = feature.select(
+    return raw_rows(page_features(pages)).select(*RAW_COLUMNS)
+
+
+def raw_rows(features: DataFrame) -> DataFrame:
+    """The accepted rows of `page_features` in the raw layout, each with the
+    `page_id` and `position` it came from."""
+    flat = features.where(F.col("reason").isNull()).select(
+        "page_id", "position",
         F.col("f.id").alias("id"),
         *[F.col("f.properties")[name].alias(name) for name, _ in PROPERTY_FIELDS],
         F.col("f.geometry.coordinates").alias("coordinates"),
     )
     flat = split_coordinates(add_calendar_parts(parse_epoch_times(flat)))
-    return flat.select(*RAW_COLUMNS)
+    return flat.select("page_id", "position", *RAW_COLUMNS)
 
 
 def read_event_feed(spark, start_year: int, end_year: int, root: str, min_magnitude: float = 2.5,
