@@ -169,12 +169,9 @@ def count_by_product_list(df: DataFrame) -> DataFrame:
 
 
 def high_coverage_events(df: DataFrame, min_stations: int = 50) -> DataFrame:
-    """Events located with more than `min_stations` stations, most first."""
-    return (
-        df.where(F.col("nst") > min_stations)
-        .orderBy(F.desc("nst"), F.asc("id"), F.asc("updated"))
-        .select("id", "place", "mag", "nst", "time")
-    )
+    """Events located with more than `min_stations` stations, in no order: they
+    may be a large part of the catalog."""
+    return df.where(F.col("nst") > min_stations).select("id", "place", "mag", "nst", "time")
 
 
 # ---------------------------------------------------------------- tsunamis and alerts

@@ -8,18 +8,20 @@ cluster's shared checkpoint folder (`spark.checkpoint.dir`), one per run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismiq.operators.cleaning import clean_events as _clean
 from seismiq.operators.quality import split_valid_events
 from seismiq.operators.quality import validate_events as _validate
-from seismiq.operators.revisions import latest_revision
+from seismiq.operators.revisions import latest_revision, revision_history
 from seismiq.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from seismiq.session import use_utc, work_folder
 from seismiq.sources.csv_lines import parse_records, split_parsed
 from seismiq.sources.feed import feed_ingest_report as _report
-from seismiq.sources.feed import flatten_features, missing_fetches
+from seismiq.sources.feed import flatten_features, missing_fetches, page_features, raw_rows
 from seismiq.sources.storage import read_events_csv, replace_table, write_events_csv
 from seismiq.sources.tables import (
     read_csv_lines,
@@ -157,10 +159,10 @@ def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
         "id_buckets": F.lit(buckets), "id_bucket": F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")})
 
 
-def upsert_into(spark: SparkSession, delivery: DataFrame, location: str,
-                buckets: int = ID_BUCKETS, initial: bool = False) -> None:
+def upsert_into(spark: SparkSession, delivery: DataFrame, location: str, buckets: int = ID_BUCKETS,
+                initial: bool = False, merge: Callable[[DataFrame, list[str]], DataFrame] = latest_revision) -> None:
     """Merge `delivery` into the events stored at `location`, newest revision
-    of each id winning.
+    of each id winning, or by another rule `merge(rows, keys)`.
 
     The table is partitioned by a hash bucket of the id, so only buckets that
     the delivery touches are read and rewritten (dynamic partition
@@ -178,13 +180,13 @@ def upsert_into(spark: SparkSession, delivery: DataFrame, location: str,
     keys = [*BUCKET_COLUMNS, "id"]
     if initial:
         # A static overwrite: no bucket of an earlier table may stay behind.
-        latest_revision(delivery, keys).hint("rebalance", "id_bucket").write.mode("overwrite") \
+        merge(delivery, keys).hint("rebalance", "id_bucket").write.mode("overwrite") \
             .option("partitionOverwriteMode", "static").partitionBy(*BUCKET_COLUMNS).parquet(location)
         return
     touched = [r[0] for r in delivery.select("id_bucket").distinct().collect()]
     stored = table.where(F.col("id_bucket").isin(touched))
     both = stored.select(*RAW_COLUMNS, *BUCKET_COLUMNS).unionByName(delivery)
-    merged = latest_revision(both, keys).hint("rebalance", "id_bucket").checkpoint()
+    merged = merge(both, keys).hint("rebalance", "id_bucket").checkpoint()
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(*BUCKET_COLUMNS).parquet(location)
 
 
@@ -196,3 +198,58 @@ def upsert_event_revisions(spark: SparkSession, data_dir: str, location: str | N
     upsert_into(spark, read_raw_events(spark, data_dir), target, initial=True)
     upsert_into(spark, read_event_updates(spark, data_dir), target)
     return spark.read.parquet(target).select(*RAW_COLUMNS)
+
+
+def event_revision_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store every revision of the catalog with the period in which it was
+    current, merge a later delivery into that table, and return it.
+
+    `revisions.catalog_as_of` reads the catalog of any past moment from it.
+    """
+    use_utc(spark)
+    target = _folder(spark, location, "events-history")
+    upsert_into(spark, read_raw_events(spark, data_dir), target, initial=True, merge=revision_history)
+    upsert_into(spark, read_event_updates(spark, data_dir), target, merge=revision_history)
+    return spark.read.parquet(target).select(*RAW_COLUMNS, "revision", "valid_to")
+
+
+# ---------------------------------------------------------------- one catalog from all sources
+
+def consolidate_catalog(spark: SparkSession, data_dir: str, location: str | None = None,
+                        rejects_location: str | None = None, table: str = "earthquake") -> DataFrame:
+    """Build the clean, current catalog from everything delivered: stored events,
+    later revisions, feed pages and CSV exports; `source` tells a row's origin.
+
+    The newest revision of an id wins. Of equally new ones, tables win over feed
+    pages, these over CSV lines, and what came last within each. Features and
+    lines that are no valid records go to a table of their own with a reason.
+    """
+    use_utc(spark)
+    features = page_features(read_feed_pages(spark, data_dir)).checkpoint()
+    records = parse_records(read_csv_lines(spark, data_dir)).checkpoint()
+    rejects = features.where("reason IS NOT NULL").select(
+        F.lit("feed").alias("source"), F.col("page_id").cast("string").alias("origin"),
+        F.col("position").cast("long").alias("position"), F.col("element").alias("content"), "reason",
+    ).unionByName(records.where("reason IS NOT NULL").select(
+        F.lit("csv").alias("source"), F.col("file_name").alias("origin"),
+        F.col("line_no").alias("position"), F.col("line").alias("content"), "reason"))
+    replace_table(rejects, f"{table}_rejects", partition_by=None,
+                  location=_folder(spark, rejects_location, f"{table}-rejects"))
+
+    def ranked(rows: DataFrame, source: str, precedence: int, *order: str) -> DataFrame:
+        places = [F.col(c).cast("long") for c in order] + [F.lit(0).cast("long")] * (2 - len(order))
+        return rows.select(*RAW_COLUMNS, F.lit(source).alias("source"), F.struct(
+            F.col("updated").alias("updated"), F.lit(precedence).alias("precedence"),
+            places[0].alias("major"), places[1].alias("minor")).alias("rank"))
+
+    lines = records.where("reason IS NULL").select("line_id", "row.*")
+    candidates = (
+        ranked(read_raw_events(spark, data_dir), "stored", 4)
+        .unionByName(ranked(read_event_updates(spark, data_dir), "stored", 3))
+        .unionByName(ranked(raw_rows(features), "feed", 2, "page_id", "position"))
+        .unionByName(ranked(lines, "csv", 1, "line_id"))
+    )
+    # Stored before cleaning, whose median takes several passes over the rows.
+    current = latest_revision(candidates.where("id IS NOT NULL"), order="rank").drop("rank").checkpoint()
+    return store_table(_clean(current, keep=["source"]), table, _folder(spark, location, table),
+                       [*CLEAN_COLUMNS, "source"])

@@ -21,7 +21,8 @@ def page_outcome(status_code: Column, body: Column) -> Column:
     """'failed' for a non-200 status, 'malformed' for a missing or unparsable
     body, else 'ok'."""
     # As the only element of an array, an object with text after it fails to parse.
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    alone = F.size(listed) == 1
     is_object = F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
     return (
         F.when(status_code.isNull() | (status_code != 200), F.lit("failed"))
