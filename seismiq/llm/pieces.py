@@ -134,7 +134,8 @@ def encode(text_column: str, model_file: str | None = None) -> Column:
     def encoded(texts: pa.Array) -> pa.Array:
         return load_pieces(path).encode_batch(texts.to_pylist())
 
-    return encoded(text_bytes(text_column))
+    # Spark repeats a deterministic function for every later use of its result.
+    return encoded.asNondeterministic()(text_bytes(text_column))
 
 
 def decode(ids_column: str, model_file: str | None = None) -> Column:
@@ -144,6 +145,6 @@ def decode(ids_column: str, model_file: str | None = None) -> Column:
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         pieces = load_pieces(path)
-        return pa.array([pieces.decode(i or []) for i in ids.to_pylist()], pa.string())
+        return pa.array((pieces.decode(i.as_py() or []) for i in ids), pa.string())
 
     return decoded(F.col(ids_column))
