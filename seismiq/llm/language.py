@@ -1,9 +1,8 @@
 """Language identification with character language models.
 
 Each language gets an interpolated Kneser-Ney model of the characters of its
-words. The models of all languages share sorted arrays of n-gram hashes with a
-column of log probabilities for each language. A text gets the language under
-which its characters have the lowest cross-entropy. It is rejected when even
+words, kept as sorted arrays of n-gram hashes with their log probabilities. A text
+gets the language under which its characters have the lowest cross-entropy. It is rejected when even
 that is nearer to what texts in other languages get from this language's model
 than to what its own texts get.
 
@@ -14,8 +13,7 @@ alike: a tie goes to the language that sorts first.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,9 +25,15 @@ from seismiq.llm.common import Numbering, text_bytes
 
 UNKNOWN = "und"
 ORDER = 5
-#: The models are fitted on a sample of whole labelled texts of about this many
-#: characters in all, which bounds their size and the memory to fit them.
+#: The models are fitted on a sample of about this many characters, which bounds
+#: their size and the memory to fit them. Each language has an equal part of it,
+#: but LEAST_CHARACTERS at least, so rare ones are learned from a corpus of any size.
 TRAINING_CHARACTERS = 10_000_000
+LEAST_CHARACTERS = 50_000
+#: A language's part is made up of about this many texts or more; of very long
+#: texts, it has the beginnings.
+LEAST_TEXTS = 50
+PLACES = 1 << 30
 #: Short texts vary more: the limit of rejection is higher by this many bits,
 #: divided by the square root of the text's characters.
 SHORT_TEXT_BITS = 4.0
@@ -68,82 +72,84 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass
-class LanguageModels:
-    languages: list[str]
+class CharacterModel:
+    """The model of one language: for each order, sorted hashes of its n-grams and
+    of their contexts, with log probabilities and log weights of the order below."""
+
+    floor: float
     order: int = ORDER
-    floor: float = 0.0
     grams: list[np.ndarray] = field(default_factory=lambda: [np.zeros(0, np.uint64)])
-    logs: list[np.ndarray] = field(default_factory=lambda: [np.zeros((0, 0), np.float32)])
+    logs: list[np.ndarray] = field(default_factory=lambda: [np.zeros(0, np.float32)])
     contexts: list[np.ndarray] = field(default_factory=lambda: [np.zeros(0, np.uint64)])
-    weights: list[np.ndarray] = field(default_factory=lambda: [np.zeros((0, 0), np.float32)])
-    limits: np.ndarray | None = None
+    weights: list[np.ndarray] = field(default_factory=lambda: [np.zeros(0, np.float32)])
 
     @classmethod
-    def fit(cls, counts: dict[str, dict[str, int]], order: int = ORDER) -> LanguageModels:
-        """Fit on the word counts of each language."""
-        languages = sorted(counts)
-        model = cls(languages, order)
-        if not languages:
-            return model
-        words = sorted(set().union(*counts.values()))
-        points, place = _padded(words)
-        model.floor = -float(np.log(len(np.unique(points)) + 1))
-        owner = np.cumsum(place == 0) - 1
-        times = np.array([[counts[x].get(w, 0) for x in languages] for w in words], np.float64).reshape(len(words), -1)
+    def fit(cls, counts: dict[str, int], floor: float, order: int = ORDER) -> CharacterModel:
+        model = cls(floor, order)
+        points, place = _padded(list(counts))
+        times = np.fromiter(counts.values(), np.float64, len(counts))[np.cumsum(place == 0) - 1]
         hashes = _hashes(points, order + 1)
         for n in range(1, order + 1):
-            model._add_order(n, hashes, place, times[owner])
+            model._add_order(n, hashes, place, times)
         return model
 
     def _add_order(self, n: int, hashes: list[np.ndarray], place: np.ndarray, times: np.ndarray) -> None:
         ends = np.flatnonzero((place >= n - 1) & (place > 0))
         grams, first, row = np.unique(hashes[n][ends], return_index=True, return_inverse=True)
-        count = np.zeros((len(grams), times.shape[1]))
         if n == self.order:
-            np.add.at(count, row, times[ends])
+            count = np.bincount(row, times[ends], len(grams))
         else:  # below the highest order, the number of different characters before it
             whole = place[ends] == n - 1
-            np.add.at(count, row[whole], times[ends[whole]])
-            longer, at = np.unique(hashes[n + 1][ends[~whole]], return_inverse=True)
-            seen = np.zeros((len(longer), times.shape[1]))
-            np.add.at(seen, at, times[ends[~whole]])
-            suffix = np.zeros(len(longer), np.int64)
-            suffix[at] = row[~whole]
-            np.add.at(count, suffix, seen > 0)
+            count = np.bincount(row[whole], times[ends[whole]], len(grams))
+            longer = np.unique(hashes[n + 1][ends[~whole]], return_index=True)[1]
+            count += np.bincount(row[~whole][longer], minlength=len(grams))
         last = ends[first]
         contexts, of = np.unique(hashes[n - 1][last - 1], return_inverse=True)
-        total, kinds = np.zeros((len(contexts), times.shape[1])), np.zeros((len(contexts), times.shape[1]))
-        np.add.at(total, of, count)
-        np.add.at(kinds, of, count > 0)
-        once, twice = (count == 1).sum(axis=0), (count == 2).sum(axis=0)
+        total, kinds = np.bincount(of, count), np.bincount(of)
+        once, twice = (count == 1).sum(), (count == 2).sum()
         discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)
-        weight = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-        lower = np.exp(self._log(n - 1, [h[last] for h in hashes], np.full(len(last), n - 1), last=True))
-        chance = np.maximum(count - discount, 0) / np.maximum(total, 1)[of] + weight[of] * lower
+        weight = discount * kinds / total
+        lower = np.exp(self.log(n - 1, [h[last] for h in hashes], np.full(len(last), n - 1)))
+        chance = np.maximum(count - discount, 0) / total[of] + weight[of] * lower
         self.grams.append(grams)
         self.logs.append(np.log(chance).astype(np.float32))
         self.contexts.append(contexts)
         self.weights.append(np.log(weight).astype(np.float32))
 
-    def _log(self, order: int, hashes: list[np.ndarray], longest: np.ndarray, last: bool = False,
-             before: list[np.ndarray] | None = None) -> np.ndarray:
-        """Natural log probability of the character at each place, by language."""
-        out = np.zeros((len(longest), len(self.languages)))
+    def log(self, order: int, hashes: list[np.ndarray], longest: np.ndarray, before: list[np.ndarray] | None = None) -> np.ndarray:
+        """Natural log probability of the character at each place."""
+        out = np.zeros(len(longest))
         open_ = np.arange(len(longest))
         for n in range(order, 0, -1):
-            now = open_[longest[open_] >= n]
+            tried = longest[open_] >= n
+            now = open_[tried]
             at, hit = _find(self.grams[n], hashes[n][now])
             out[now[hit]] += self.logs[n][at[hit]]
             missed = now[~hit]
             if before is not None and len(missed):
                 at, hit_context = _find(self.contexts[n], before[n - 1][missed])
                 out[missed[hit_context]] += self.weights[n][at[hit_context]]
-            done = np.zeros(len(longest), bool)
-            done[now[hit]] = True
-            open_ = open_[~done[open_]]
+            tried[tried] = hit
+            open_ = open_[~tried]
         out[open_] += self.floor
         return out
 
+
+@dataclass
+class LanguageModels:
+    languages: list[str]
+    order: int = ORDER
+    models: list[CharacterModel] = field(default_factory=list)
+    limits: np.ndarray | None = None
+
+    @classmethod
+    def fit(cls, counts: dict[str, dict[str, int]], order: int = ORDER) -> LanguageModels:
+        """Fit on the word counts of each language."""
+        languages = sorted(counts)
+        characters = set().union(*(w for words in counts.values() for w in words))
+        floor = -float(np.log(len(characters) + 3))  # the marks of a word, and one for all others
+        return cls(languages, order, [CharacterModel.fit(counts[x], floor, order) for x in languages])
+
     def word_logs(self, words: list[str]) -> np.ndarray:
         """Natural log probability of each word, its end included, by language."""
         if len(words) > WORDS_AT_ONCE:
@@ -153,27 +159,26 @@ class LanguageModels:
         points, place = _padded(words)
         hashes = _hashes(points, self.order)
         ends = np.flatnonzero(place > 0)
-        logs = self._log(self.order, [h[ends] for h in hashes], np.minimum(place[ends] + 1, self.order),
-                         before=[h[ends - 1] for h in hashes])
-        return np.add.reduceat(logs, np.flatnonzero(place[ends] == 1), axis=0)
+        here, before = [h[ends] for h in hashes], [h[ends - 1] for h in hashes]
+        longest, starts = np.minimum(place[ends] + 1, self.order), np.flatnonzero(place[ends] == 1)
+        return np.stack([np.add.reduceat(m.log(self.order, here, longest, before), starts) for m in self.models], axis=1)
 
-    def calibrate(self, counts: dict[str, dict[str, int]]) -> None:
-        """Set the limits of rejection from word counts that the fit did not see.
+    def calibrate(self, texts: dict[str, list[bytes]]) -> None:
+        """Set the limits of rejection from texts that the fit did not see.
 
-        A language without such counts rejects nothing.
+        A language without such texts rejects nothing.
         """
         bits = np.full((len(self.languages), len(self.languages)), np.nan)
         for k, lang in enumerate(self.languages):
-            if words := counts.get(lang):
-                times = np.fromiter(words.values(), np.float64, len(words))
-                characters = times @ np.array([len(w) + 1 for w in words])
-                bits[k] = -(times @ self.word_logs(list(words))) / np.log(2) / characters
+            sums, characters = self._sums(texts.get(lang, []))
+            if characters.any():
+                bits[k] = -sums.sum(axis=0) / np.log(2) / characters.sum()
         own = np.diag(bits).copy()
-        np.fill_diagonal(bits, -self.floor / np.log(2))
+        np.fill_diagonal(bits, -self.models[0].floor / np.log(2))
         self.limits = np.nan_to_num((own + np.nanmin(bits, axis=0)) / 2, nan=np.inf)
 
-    def classify(self, texts: list[bytes]) -> dict[str, np.ndarray]:
-        """Language, confidence, cross-entropy in bits and characters of each text."""
+    def _sums(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probability of each text by language, and its characters."""
         found, parts = Numbering(), []
         for text in texts:
             words = text.translate(LETTER_BYTES).split()
@@ -184,7 +189,11 @@ class LanguageModels:
         ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
         total = lambda x: np.diff(np.concatenate([[0.0], np.cumsum(x[flat])])[np.concatenate([[0], ends])])
         n_chars = total(np.array([len(w) + 1 for w in names], np.float64))
-        sums = np.stack([total(logs[:, k]) for k in range(len(self.languages))], axis=1)
+        return np.stack([total(logs[:, k]) for k in range(len(self.languages))], axis=1), n_chars
+
+    def classify(self, texts: list[bytes]) -> dict[str, np.ndarray]:
+        """Language, confidence, cross-entropy in bits and characters of each text."""
+        sums, n_chars = self._sums(texts)
         best = sums.argmax(axis=1)
         top = sums.max(axis=1)
         return {
@@ -197,40 +206,44 @@ def _has_letter(text: bytes) -> bool:
     return text.upper() != text.lower() or any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
-def sample_of_labelled(labelled: DataFrame, text_column: str, characters: int) -> DataFrame:
-    """Whole rows, chosen by a hash of their text, of about `characters` characters in all."""
-    total = labelled.agg(F.sum(F.length(text_column))).first()[0] or 0
-    share = min(1.0, characters / max(total, 1))
-    return labelled.where(F.pmod(F.xxhash64(F.lit("sample"), text_column), F.lit(1 << 30)) <= int(share * (1 << 30)))
+def sample_of_labelled(labelled: DataFrame, text_column: str, lang_column: str, characters: int) -> dict[str, list[bytes]]:
+    """Different texts of every language, chosen by a hash of the text: about an equal
+    part of `characters` for each, or all that a language has."""
+    place = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(PLACES))
+    rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"[A-Za-z\x{80}-\x{10FFFF}]")).withColumn("place", place)
+    totals = rows.groupBy("lang").agg(F.sum(F.length("text")), F.count(F.lit(1)), F.min("place")).collect()
+    if not totals:
+        return {}
+    part = max(characters // len(totals), LEAST_CHARACTERS)
+    # The text at the first place is always in, however many copies of others there are.
+    last = [(lang, max(first, int(PLACES * min(1.0, max(part / size, LEAST_TEXTS / n))))) for lang, size, n, first in totals]
+    chosen = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(last, "lang string, last long")), "lang").where("place <= last")
+    found = chosen.select("lang", "place", text_bytes(F.substring("text", 1, part // LEAST_TEXTS)).alias("text")).distinct().toArrow()
+    texts: dict[str, list[bytes]] = {}
+    for lang, _, text in sorted(zip(*(c.to_pylist() for c in found.columns))):
+        texts.setdefault(lang, []).append(text)
+    return texts
 
 
 def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
           characters: int = TRAINING_CHARACTERS) -> LanguageModels:
-    """Fit and calibrate on rows with a text and a language. A tenth of the
-    sample sets the limits of rejection and is not used to fit."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: defaultdict[tuple[bool, str, bytes], int] = defaultdict(int)
-        for batch in batches:
-            for lang, text, calibrates in zip(*(c.to_pylist() for c in batch.columns)):
-                for word in text.translate(LETTER_BYTES).split():
-                    counts[calibrates, lang, word] += 1
-        folds, langs, words = zip(*counts) if counts else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(folds, pa.bool_()), pa.array(langs, pa.string()), pa.array(words, pa.binary()),
-             pa.array(list(counts.values()), pa.int64())], ["calibrates", "lang", "word", "n"])
-
-    rows = sample_of_labelled(labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull()), text_column, characters)
-    rows = rows.select(F.col(lang_column).alias("lang"), text_bytes(text_column).alias("text"),
-                       (F.pmod(F.xxhash64(F.lit("fold"), text_column), F.lit(10)) == 0).alias("calibrates"))
-    counted = (rows.mapInArrow(count, "calibrates boolean, lang string, word binary, n long")
-               .groupBy("calibrates", "lang", "word").agg(F.sum("n").alias("n")).toArrow())
-    parts: dict[bool, dict[str, dict[str, int]]] = {False: {}, True: {}}
-    for calibrates, lang, word, n in zip(*(counted.column(k).to_pylist() for k in range(4))):
-        parts[calibrates].setdefault(lang, {})[word.decode("utf-8", "replace")] = n
-    model = LanguageModels.fit(parts[False])
+    """Fit and calibrate on rows with a text and a language. A fifth of each
+    language's sample sets its limit of rejection and is not used to fit; of a
+    single text, it is the second half."""
+    fitted, held_out = {}, {}
+    for lang, texts in sample_of_labelled(labelled, text_column, lang_column, characters).items():
+        if len(texts) == 1:
+            words = texts[0].translate(LETTER_BYTES).split()
+            half = (len(words) + 1) // 2
+            texts = [b" ".join(words[:half]), b" ".join(words[half:] or words)]
+        held_out[lang] = texts[1::5]
+        counts = Counter(word for k, text in enumerate(texts) if k % 5 != 1 for word in text.translate(LETTER_BYTES).split())
+        if counts:
+            fitted[lang] = {word.decode("utf-8", "replace"): n for word, n in counts.items()}
+    model = LanguageModels.fit(fitted)
     if model.languages:
-        model.calibrate(parts[True])
+        model.calibrate(held_out)
     return model
 
 

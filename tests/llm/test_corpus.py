@@ -149,6 +149,20 @@ def test_language(spark, docs, empty):
     assert total < 2.0  # two proper distributions cannot give some words more than all
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up words of three languages; two of them have very few texts.
+    def text(seed, letters):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 8))) for _ in range(150))
+
+    kinds = {"xa": "aeiouklmn", "xb": "bcdyzrstoeß", "xc": "fghjpqvwxü"}
+    rows = [(text(k, kinds["xa"]), "xa") for k in range(1500)] + [(text(k, kinds["xb"]), "xb") for k in range(4)] + [(text(1, kinds["xc"]), "xc")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), characters=20_000)
+    assert model.languages == ["xa", "xb", "xc"] and np.isfinite(model.limits).all()
+    unseen = spark.createDataFrame([(text(9000 + k, kinds[x]), x) for k in range(20) for x in kinds], "text string, lang string")
+    assert language.identify(unseen, model).where("lang = language.lang and not language.rejected").count() == 60
+
+
 def test_pieces(docs):
     import sentencepiece
 
