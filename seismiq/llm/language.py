@@ -4,7 +4,7 @@ Each language gets an interpolated Kneser-Ney model of the characters of its
 words, kept as sorted arrays of n-gram hashes with their log probabilities. A text
 gets the language under which its characters have the lowest cross-entropy. It is rejected when even
 that is nearer to what texts in other languages get from this language's model
-than to what its own texts get.
+than to what its own texts get, and higher than nearly all of its own texts get.
 
 Nulls and texts without a letter have the language `und` and are rejected. With
 no labelled text to learn from, so are all. Repeated rows and ties are decided
@@ -37,6 +37,8 @@ PLACES = 1 << 30
 #: Short texts vary more: the limit of rejection is higher by this many bits,
 #: divided by the square root of the text's characters.
 SHORT_TEXT_BITS = 4.0
+#: At least this share of a language's own texts is within its limit of rejection.
+OWN_SHARE = 0.99
 
 #: Bounds the memory for scoring the words of a batch.
 WORDS_AT_ONCE = 50_000
@@ -71,6 +73,10 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
 
 
+def short_text_slack(characters: np.ndarray) -> np.ndarray:
+    return SHORT_TEXT_BITS / np.sqrt(np.maximum(characters, 1))
+
+
 @dataclass
 class CharacterModel:
     """The model of one language: for each order, sorted hashes of its n-grams and
@@ -166,16 +172,28 @@ class LanguageModels:
     def calibrate(self, texts: dict[str, list[bytes]]) -> None:
         """Set the limits of rejection from texts that the fit did not see.
 
-        A language without such texts rejects nothing.
+        A limit lies midway between what a language's own texts get and what those
+        of the nearest other get, but never below OWN_SHARE of its own texts. A few
+        texts do not show how much a language's texts vary, so the spread around the
+        median that all languages' texts show counts as well. A language without
+        such texts rejects nothing.
         """
         bits = np.full((len(self.languages), len(self.languages)), np.nan)
+        single = [np.zeros(0)] * len(self.languages)
         for k, lang in enumerate(self.languages):
             sums, characters = self._sums(texts.get(lang, []))
             if characters.any():
                 bits[k] = -sums.sum(axis=0) / np.log(2) / characters.sum()
+                known = characters > 0
+                single[k] = -sums[known, k] / np.log(2) / characters[known] - short_text_slack(characters[known])
         own = np.diag(bits).copy()
         np.fill_diagonal(bits, -self.models[0].floor / np.log(2))
         self.limits = np.nan_to_num((own + np.nanmin(bits, axis=0)) / 2, nan=np.inf)
+        around = np.concatenate([x - np.median(x) for x in single if len(x)] or [np.zeros(1)])
+        spread = np.quantile(around, OWN_SHARE, method="higher")
+        for k, x in enumerate(single):
+            if len(x):
+                self.limits[k] = max(self.limits[k], np.quantile(x, OWN_SHARE, method="higher"), np.median(x) + spread)
 
     def _sums(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each text by language, and its characters."""
@@ -256,8 +274,7 @@ def _classified(model: LanguageModels, texts: Column) -> Column:
             known = found["characters"] > 0
             names = np.where(known, np.array(model.languages, object)[found["language"]], UNKNOWN)
             rejected = ~known
-            slack = SHORT_TEXT_BITS / np.sqrt(np.maximum(found["characters"], 1))
-            rejected |= found["entropy"] > model.limits[found["language"]] + slack
+            rejected |= found["entropy"] > model.limits[found["language"]] + short_text_slack(found["characters"])
             confidence = np.where(known, found["confidence"], 0.0)
         else:
             found = {"entropy": np.zeros(n), "characters": np.zeros(n)}

@@ -163,6 +163,25 @@ def test_rare_languages_are_learned(spark):
     assert language.identify(unseen, model).where("lang = language.lang and not language.rejected").count() == 60
 
 
+def test_close_languages_keep_their_documents(spark):
+    # Made-up words; both labels share nearly all of them, and documents differ in how many rare words they have.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("aeioubcdklmnrst") for _ in range(rng.randint(3, 8)))
+    common = [word() for _ in range(300)]
+    own = {"xa": [word() for _ in range(15)], "xb": [word() for _ in range(15)]}
+
+    def text(lang):
+        rare = rng.uniform(0, 0.3)
+        return " ".join(word() if rng.random() < rare else rng.choice(common + own[lang]) for _ in range(400))
+
+    frame = spark.createDataFrame([(k, text(x), x) for k in range(400) for x in own], "doc_id long, text string, lang string")
+    found = language.identify(frame.where("doc_id >= 200"), language.train(frame.where("doc_id < 200")))
+    assert found.where("language.rejected").count() <= 12  # of 400
+    # Letters that neither language has are still rejected.
+    other = spark.createDataFrame([("ghjpq vwxyz fghj " * 50,)], "text string")
+    assert language.identify(other, language.train(frame)).where("language.rejected").count() == 1
+
+
 def test_pieces(docs):
     import sentencepiece
 
