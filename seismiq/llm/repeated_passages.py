@@ -18,6 +18,10 @@ transform gives the step from each suffix to the next shorter one, along which
 intervals of suffixes with a common prefix are extended backwards, one character
 a round, and the expansion stops at `length`.
 
+A phrase shorter than a window can stand in very many different surroundings, too
+many for one task. The windows around such an anchor travel one by one instead, each
+to the task that its own hash names, where all but the earliest are repeated.
+
 Null and empty texts have no bytes. A document without an id comes after those
 with one. Repeated rows (same id, same text) are one document.
 """
@@ -42,7 +46,10 @@ FILTER_BITS = 1 << 28
 #: many times larger and are quickest where they fit a processor's cache.
 BATCH_BYTES = 1 << 19
 BLOCK_BYTES = 1 << 17
-#: Stretches that a task remembers before the shuffle, until it starts afresh.
+#: Stretches around one anchor that may meet in one task; with more, their windows
+#: are compared one by one.
+MOST_STRETCHES = 10_000
+#: Stretches and windows that a task remembers before the shuffle, until it starts afresh.
 REMEMBERED = 400_000
 PLACE_BITS = np.uint64(22)
 FACTORS = np.random.default_rng(7).integers(1 << 62, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -157,12 +164,15 @@ def repeated_windows(docs: DataFrame, length: int, id_column: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["anchor", "n"])
 
     slot = F.pmod("anchor", F.lit(FILTER_BITS)) + 1  # Spark's bitmaps count from 1
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
+    bitmap, crowded = np.zeros(FILTER_BITS // 8, np.uint8), []
     repeated = texts.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     for row in repeated.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toLocalIterator():
+            F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"),
+            F.collect_list(F.when(F.col("n") > MOST_STRETCHES, F.col("anchor"))).alias("crowded")).toLocalIterator():
+        crowded.extend(row["crowded"])
         bitmap[(row["bucket"] - 1) * 4096: row["bucket"] * 4096] = np.frombuffer(bytes(row["bits"]), np.uint8)
     seen = spark.sparkContext.broadcast(bitmap)
+    one_by_one = spark.sparkContext.broadcast(frozenset(crowded))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_seen: dict[bytes, tuple] = {}
@@ -181,16 +191,32 @@ def repeated_windows(docs: DataFrame, length: int, id_column: str = "doc_id", te
                     if first_seen.setdefault(digest, place) < place:
                         # Settled; only the range travels on, to any task.
                         rows.append((hash(place), i, key, start, start + size, None))
-                    else:
-                        first_seen[digest] = place
+                        continue
+                    first_seen[digest] = place
+                    if h not in one_by_one.value:
                         rows.append((h, i, key, start, start + size, stretch))
+                        continue
+                    settled: list[list[int]] = []
+                    for at in range(start, start + size - length + 1):
+                        # Told apart from stretches of one window, which have the same bytes.
+                        digest, place = xxhash.xxh3_128_digest(stretch[at - start: at - start + length], 1), (i is None, i or 0, key, at)
+                        if first_seen.setdefault(digest, place) < place:
+                            if settled and settled[-1][1] == at + length - 1:
+                                settled[-1][1] += 1
+                            else:
+                                settled.append([at, at + length])
+                        else:
+                            first_seen[digest] = place
+                            rows.append((int.from_bytes(digest[:8], "little", signed=True), i, key, at, at + length, digest))
+                    rows.extend((hash(place), i, key, a, b, None) for a, b in settled)
                 if len(first_seen) > REMEMBERED:
                     first_seen.clear()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, CANDIDATES.types)], schema=CANDIDATES)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows arrive by anchor and then in the order of the corpus."""
+        """Rows arrive by anchor and then in the order of the corpus. Single windows
+        come as digests, which are shorter than any stretch."""
         removed: list[tuple[str, int, int]] = []
         block: list[tuple[str, int, bytes]] = []
         size, anchor, last = 0, None, None
@@ -225,8 +251,9 @@ def repeated_windows(docs: DataFrame, length: int, id_column: str = "doc_id", te
                     continue
                 if now != anchor:
                     if len(different) > 1:
-                        block.extend(different.values())
-                        size += sum(map(len, different))
+                        found = [d for d in different.values() if len(d[2]) >= length]
+                        block.extend(found)
+                        size += sum(len(s) for _, _, s in found)
                         if size >= BLOCK_BYTES:
                             settle()
                             block, size = [], 0
@@ -240,7 +267,7 @@ def repeated_windows(docs: DataFrame, length: int, id_column: str = "doc_id", te
                     different[stretch] = last
             yield ranges()
         if len(different) > 1:
-            block.extend(different.values())
+            block.extend(d for d in different.values() if len(d[2]) >= length)
         if block:
             settle()
         yield ranges()

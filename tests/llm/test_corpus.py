@@ -261,7 +261,9 @@ def test_url_lists_over_time(spark):
     assert url_filters.filter_captures(captures, entries.limit(0)).where("blocked").count() == 0
 
 
-def test_repeated_passages(spark, docs, empty):
+@pytest.mark.parametrize("most", [10_000, 2])
+def test_repeated_passages(spark, docs, empty, monkeypatch, most):
+    monkeypatch.setattr(repeated_passages, "MOST_STRETCHES", most)
     rng = random.Random(5)
     long = bytes(rng.choices(range(97, 123), k=2_300_000)).decode()  # longer than what is handled at once
     line = sentence(1, 12)[:60]
@@ -283,6 +285,25 @@ def test_repeated_passages(spark, docs, empty):
     assert repeated_passages.remove_repeated(empty, 100).count() == 0
 
 
+def test_phrase_in_many_surroundings(spark, monkeypatch):
+    # Made-up letters around one phrase that is shorter than a window; every tenth text repeats the one before it in part.
+    compared = repeated_passages.common_windows
+
+    def bounded(text, length):
+        assert len(text) < 200_000, "too many stretches in one task"
+        return compared(text, length)
+
+    monkeypatch.setattr(repeated_passages, "common_windows", bounded)
+    monkeypatch.setattr(repeated_passages, "MOST_STRETCHES", 100, raising=False)
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    phrase, rows = letters(60), []
+    for k in range(3000):
+        rows.append((k, f"{letters(90)}0{rows[-1][1][90:210]}1{letters(30)}" if k % 10 == 9 else letters(90) + phrase + letters(90)))
+    got = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"), 100).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {k: 120 * (k % 10 == 9) for k in range(3000)}
+
+
 def test_rising_numbers():
     rng = np.random.default_rng(1)
     for top, n in ((50, 20), (10 ** 6, 1000), (2 ** 63, 5000), (1, 3)):
