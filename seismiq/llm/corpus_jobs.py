@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of a data folder.
 
 Each function takes a session and the folder that holds `documents.parquet`,
-`benchmark.parquet` and `pages.parquet`, covers its whole table and returns one
-row for each of its rows.
+`benchmark.parquet`, `pages.parquet` and `embeddings.parquet`, covers its whole table
+and, unless it says otherwise, returns one row for each of its rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismiq.llm import (
-    archives, decontamination, exact_duplicates, language, near_duplicates, pieces, repeated_passages, scoring, token_files,
+    archives, collocations, decontamination, exact_duplicates, hard_negatives, language, near_duplicates, packing, pieces,
+    repeated_passages, scoring, token_files,
 )
 from seismiq.sources.tables import table_path
 
@@ -92,3 +93,26 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeated(docs, REPEATED_BYTES).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def hard_negatives_of_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector and each of its positives, the hardest negatives.
+
+    A seventh of the labels are moved on by one, as wrong labels to learn from.
+    """
+    vec_id = F.col("vec_id")
+    label = F.when(vec_id % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read_table(spark, data_dir, "embeddings"), vec_id % 50 == 0, label=label)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("length"), F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", F.col("offset").cast("long").alias("offset"), "context", "step")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together, best first."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))

@@ -13,6 +13,7 @@ with the document that passes them.
 
 from __future__ import annotations
 
+import codecs
 import os
 import struct
 import zlib
@@ -22,11 +23,13 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from seismiq.llm.common import Numbering, gather_runs, stored, text_bytes
 from seismiq.session import work_folder
@@ -55,24 +58,35 @@ class WordTokenizer:
 
     The tokenizer treats the stretches between white space separately, and
     lower-cases them. Only its special tokens tell case apart, so texts that may
-    hold one are left as they are. It also always parts a letter from the marks
-    after it, apostrophes aside. Words of lower-case Latin letters, which it neither
-    normalises nor splits, go straight to its merge model.
+    hold one are left as they are. Words of common lower-case characters, which it
+    would not normalise, are cut here and go to its merge model many at a time; the
+    model closes each part with an id that ends a word. Others go to it one by one.
     """
 
-    MARKS = b'.,;:!?"()'
+    #: How the tokenizer cuts a stretch.
+    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    #: Characters other than ASCII capitals, Latin-1 small letters and signs, and common punctuation.
+    UNCOMMON = regex.compile("[^!-@\\[-~\u00a1-\u00ac\u00ae-\u00bf\u00df-\u00ff\u2010-\u2027\u20ac]|<\\|")
+    #: Characters that need no such look.
+    PLAIN = bytes(c for c in range(0x21, 0x7F) if not 65 <= c <= 90 and c != ord("<"))
     #: The merge model reads bytes as characters: those that print stand for
     #: themselves, the others for characters from 256 on, in order.
     PRINTS = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    CHARACTERS = {b: 256 + n for n, b in enumerate(sorted({*range(256)} - PRINTS))}
+    CHARACTERS = {b: chr(256 + n) for n, b in enumerate(sorted({*range(256)} - PRINTS))}
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        self.characters = "".join(chr(b) if chr(b).isspace() else self.CHARACTERS.get(b, chr(b)) for b in range(128)) + \
+            "".join(self.CHARACTERS.get(b, chr(b)) for b in range(128, 256))
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_part[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
         self.words = Numbering()
-        self.known: dict[bytes, list[int]] = {b"": []}
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
@@ -81,34 +95,32 @@ class WordTokenizer:
         if len(self.words) > REMEMBERED_WORDS:
             self.forget()
         parts = [self.words.of((t if b"<|" in t else t.lower()).split()) for t in texts]
-        found = self._encode_words(list(islice(self.words, len(self.lengths), None)))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        lengths, ids = self._encode_words(list(islice(self.words, len(self.lengths), None)))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))])
+        self.ids = np.concatenate([self.ids, ids])
         return [gather_runs(self.starts[p], self.lengths[p], self.ids) for p in parts]
 
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
-        cut = []
-        for word in words:
-            stem = word.rstrip(self.MARKS)
-            cut.append((stem, word[len(stem):]) if stem[-1:].isalpha() else (word, b""))
-        new = {p for pair in cut for p in pair if p not in self.known}
-        merge = self.tokenizer.model.tokenize
-        others = []
-        for part in new:
-            if part.isalpha() and part.islower():  # a-z alone, which stand for themselves
-                self.known[part] = [t.id for t in merge(part.decode("ascii"))]
-                continue
-            text = part.decode("utf-8", "replace")
-            if text.isalpha() and text.islower() and max(text) < "\u0250":
-                self.known[part] = [t.id for t in merge(part.decode("latin-1").translate(self.CHARACTERS))]
-            else:
-                others.append(part)
-        texts = [p.decode("utf-8", "replace") for p in others]
-        for part, encoding in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[part] = encoding.ids
-        return [self.known[a] + self.known[b] if b else self.known[a] for a, b in cut]
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and all ids in order."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        odd = [k for k, w in enumerate(words) if w.translate(None, self.PLAIN) and self.UNCOMMON.search(texts[k])]
+        others = self.tokenizer.encode_batch_fast([texts[k] for k in odd], add_special_tokens=False)
+        for k in odd:
+            texts[k] = ""
+        cut = self.PARTS.sub(r"\g<0> ", "\n".join(texts))
+        counts = np.array([line.count(" ") for line in cut.split("\n")][: len(texts)], np.int64)
+        if not cut.isascii():
+            cut, _ = codecs.charmap_decode(cut.encode(), "strict", self.characters)
+        ids = np.array(self.merges.encode_batch_fast([cut])[0].ids, np.int32)
+        part_ends = np.append(0, np.flatnonzero(self.ends_part[ids]) + 1)
+        starts = part_ends[np.cumsum(counts) - counts]
+        lengths = part_ends[np.cumsum(counts)] - starts
+        found = [e.ids for e in others]
+        starts[odd] = len(ids) + np.cumsum([0, *map(len, found)])[:-1]
+        lengths[odd] = [*map(len, found)]
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(found), np.int32)])
+        return lengths, gather_runs(starts, lengths, ids)
 
 
 @cache
