@@ -148,3 +148,8 @@ def seismic_energy_joules(mag: str | Column = "mag") -> Column:
 
 
 LOG10_E = math.log10(math.e)
+
+
+def lower_bound_index(value: str | Column, bounds: tuple[float, ...]) -> Column:
+    """How many of the rising `bounds` the value reaches."""
+    return sum(((col_of(value) >= b).cast("int") for b in bounds), F.lit(0))

@@ -226,6 +226,36 @@ SELECT net, count(*) AS events, median(hours) AS median_latency_hours, avg(hours
 FROM delays GROUP BY net
 """
 
+_DISTANCE_KM = """2 * 6371.0 * asin(least(1.0, sqrt(
+    pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))"""
+
+DECLUSTERED_CATALOG_SQL = _with("ev", LATEST_EVENT_REVISIONS_SQL, f"""
+, placed AS (
+  SELECT id, time, latitude, longitude, mag, pow(10, 0.1238 * mag + 0.983) AS km,
+         86400e6 * pow(10, CASE WHEN mag < 6.5 THEN 0.5409 * mag - 0.547 ELSE 0.032 * mag + 2.7389 END) AS micros
+  FROM ev WHERE time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND mag IS NOT NULL),
+pairs AS (
+  SELECT b.id, a.id AS parent_id, a.mag
+  FROM placed a JOIN placed b ON a.mag > b.mag AND b.time >= a.time
+  WHERE epoch_us(b.time) - epoch_us(a.time) <= a.micros AND {_DISTANCE_KM} <= a.km
+  QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY a.mag DESC, a.id) = 1)
+SELECT placed.id, parent_id FROM placed LEFT JOIN pairs ON pairs.id = placed.id
+""")
+
+HAZARD_RATES_BY_REGION_SQL = f"""
+WITH independent AS (
+  SELECT {_COUNTRY} AS country, mag FROM ({LATEST_EVENT_REVISIONS_SQL})
+  WHERE id IN (SELECT id FROM ({DECLUSTERED_CATALOG_SQL}) WHERE parent_id IS NULL)
+    AND mag >= 4.0 AND year({_UTC}) BETWEEN 2020 AND 2025),
+regions AS (
+  SELECT country, count(*) AS events, log10(exp(1)) / (avg(mag) - 3.95) AS b_value
+  FROM independent GROUP BY country HAVING count(*) >= 50)
+SELECT country, events, b_value, events / 6 * pow(10, -b_value) AS annual_rate_m5,
+       events / 6 * pow(10, -2 * b_value) AS annual_rate_m6, events / 6 * pow(10, -3 * b_value) AS annual_rate_m7
+FROM regions
+"""
+
 # Operators with an exact SQL statement, by name.
 TREND_SQL: dict[str, str] = {
     "latest_event_revisions": LATEST_EVENT_REVISIONS_SQL,
@@ -255,4 +285,6 @@ TREND_SQL: dict[str, str] = {
     "delivery_change_report": DELIVERY_CHANGE_REPORT_SQL,
     "magnitude_type_agreement": MAGNITUDE_TYPE_AGREEMENT_SQL,
     "network_reporting_latency": NETWORK_REPORTING_LATENCY_SQL,
+    "declustered_catalog": DECLUSTERED_CATALOG_SQL,
+    "hazard_rates_by_region": HAZARD_RATES_BY_REGION_SQL,
 }

@@ -10,8 +10,10 @@ they wrap take DataFrames and can be composed freely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seismiq.operators import analyses as A
+from seismiq.operators import declustering as D
 from seismiq.operators import quality as Q
 from seismiq.operators import revisions as R
 from seismiq.operators import seismology as SE
@@ -335,6 +337,18 @@ def magnitude_of_completeness(spark, data_dir):
     return SE.magnitude_of_completeness(latest_with_country(spark, data_dir))
 
 
+def declustered_catalog(spark, data_dir):
+    """Each event's strongest mainshock, null for independent events."""
+    return D.decluster(latest_events(spark, data_dir, ["time", "latitude", "longitude", "mag"]))
+
+
+def hazard_rates_by_region(spark, data_dir, first_year=2020, last_year=2025):
+    """Yearly rates of moderate, strong and major earthquakes, from independent events."""
+    events = latest_with_country(spark, data_dir, ("time", "latitude", "longitude", "mag"))
+    independent = events.join(D.decluster(events).where("parent_id IS NULL"), "id", "left_semi")
+    return D.hazard_rates(independent.where(F.year("time").between(first_year, last_year)), last_year - first_year + 1)
+
+
 def felt_reports_by_region(spark, data_dir):
     use_utc(spark)
     features = page_features(read_feed_pages(spark, data_dir), FELT_FIELDS)

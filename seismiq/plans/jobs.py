@@ -9,6 +9,7 @@ cluster's shared checkpoint folder (`spark.checkpoint.dir`), one per run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,13 @@ from seismiq.operators.cleaning import clean_events as _clean
 from seismiq.operators.quality import split_valid_events
 from seismiq.operators.quality import validate_events as _validate
 from seismiq.operators.revisions import latest_revision, revision_history
+from seismiq.operators.revisions import upsert_event_revisions as merge_revisions
 from seismiq.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from seismiq.session import use_utc, work_folder
 from seismiq.sources.csv_lines import parse_records, split_parsed
 from seismiq.sources.feed import feed_ingest_report as _report
-from seismiq.sources.feed import flatten_features, missing_fetches, page_features, raw_rows
+from seismiq.sources.download import download_catalog
+from seismiq.sources.feed import flatten_features, missing_fetches, month_windows_by_segment, page_features, raw_rows
 from seismiq.sources.storage import read_events_csv, replace_table, write_events_csv
 from seismiq.sources.tables import (
     read_csv_lines,
@@ -29,6 +32,7 @@ from seismiq.sources.tables import (
     read_feed_pages,
     read_raw_events,
 )
+from seismiq.sources.versions import publish, read_version, versions
 
 
 def _folder(spark: SparkSession, given: str | None, name: str) -> str:
@@ -72,6 +76,20 @@ def resume_feed_fetch(spark: SparkSession, data_dir: str, start_year: int = 2020
     return missing_fetches(read_feed_pages(spark, data_dir), start_year, end_year)
 
 
+def download_feed_catalog(spark: SparkSession, data_dir: str, location: str | None = None, pause: float = 0,
+                          start_year: int = 2020, end_year: int = 2025) -> DataFrame:
+    """Download the catalog from the recorded responses of the feed: every month and
+    segment, failed ones again, each page stored at `location` as it arrives.
+
+    With a location that holds pages already, only what is missing is requested.
+    `sources.download.download_catalog` does the same with the live feed.
+    """
+    use_utc(spark)
+    pages = read_feed_pages(spark, data_dir)
+    return download_catalog(month_windows_by_segment(pages, start_year, end_year), _folder(spark, location, "feed-pages"),
+                            pause=pause, recorded=pages)
+
+
 def fetch_missing_pages(spark: SparkSession, pages_location: str, root: str, transport: str = "file",
                         start_year: int = 2020, end_year: int = 2025, min_magnitude: float = 2.5) -> int:
     """Restart a download: fetch only the (window, segment) pairs without an ok
@@ -253,3 +271,20 @@ def consolidate_catalog(spark: SparkSession, data_dir: str, location: str | None
     current = latest_revision(candidates.where("id IS NOT NULL"), order="rank").drop("rank").checkpoint()
     return store_table(_clean(current, keep=["source"]), table, _folder(spark, location, table),
                        [*CLEAN_COLUMNS, "source"])
+
+
+def publish_catalog_versions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the catalog as first stored, after a delivery, and from all sources, each
+    replacing the one before for its readers, and report on every version from storage."""
+    use_utc(spark)
+    target = _folder(spark, location, "earthquake-versions")
+    raw = read_raw_events(spark, data_dir)
+    publish(_clean(raw), target)
+    # Stored before cleaning, whose median takes several passes over the rows.
+    publish(_clean(merge_revisions(raw, read_event_updates(spark, data_dir)).checkpoint()), target)
+    publish(consolidate_catalog(spark, data_dir).drop("source"), target)
+    rows = reduce(DataFrame.unionByName, [
+        read_version(spark, target, n).select(F.lit(n).alias("version"), "id", "updated") for n in versions(target)])
+    return rows.groupBy("version").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("events"), F.max("updated").alias("newest_update"),
+    ).withColumn("is_current", F.col("version") == max(versions(target)))

@@ -9,6 +9,8 @@ body is a JSON object.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,11 +51,11 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_ingest_report(pages: DataFrame) -> DataFrame:
+def feed_ingest_report(pages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """One row per request: outcome, features held and features rejected.
 
     Counts are null for pages that are not ok; a missing or null `features`
-    key counts as zero features.
+    key counts as zero features. Columns named in `keep` follow unchanged.
     """
     decoded = decode_pages(pages)
     ok = F.col("outcome") == "ok"
@@ -62,6 +64,7 @@ def feed_ingest_report(pages: DataFrame) -> DataFrame:
         "page_id", "window_start", "segment", "status_code", "outcome",
         F.when(ok, F.size(feats)).cast("long").alias("record_count"),
         F.when(ok, F.size(F.filter(feats, _is_rejected))).cast("long").alias("rejected_count"),
+        *keep,
     )
 
 
@@ -146,6 +149,14 @@ def read_event_feed(spark, start_year: int, end_year: int, root: str, min_magnit
     return read_feed(spark, [(w, s) for w in windows for s in segments], root, transport, min_magnitude)
 
 
+def month_windows_by_segment(pages: DataFrame, start_year: int, end_year: int) -> DataFrame:
+    """(segment, window_start): every month of the years for every segment in `pages`."""
+    first = F.lit(f"{start_year:04d}-01-01").cast("date")
+    last = F.lit(f"{end_year:04d}-12-01").cast("date")
+    months = F.sequence(first, last, F.expr("interval 1 month"))
+    return pages.select("segment").distinct().select("segment", F.explode(months).alias("window_start"))
+
+
 def missing_fetches(pages: DataFrame, start_year: int = 2020, end_year: int = 2025) -> DataFrame:
     """(window, segment) pairs that still need fetching.
 
@@ -154,12 +165,7 @@ def missing_fetches(pages: DataFrame, start_year: int = 2020, end_year: int = 20
     with at least one ok page is done, any other pair is listed with the
     number of attempts so far, 0 if never requested.
     """
-    first = F.lit(f"{start_year:04d}-01-01").cast("date")
-    last = F.lit(f"{end_year:04d}-12-01").cast("date")
-    grid = (
-        pages.select("segment").distinct()
-        .select("segment", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("window_start"))
-    )
+    grid = month_windows_by_segment(pages, start_year, end_year)
     attempts = (
         pages.select("window_start", "segment", page_outcome(F.col("status_code"), F.col("body")).alias("outcome"))
         .groupBy("window_start", "segment")

@@ -38,12 +38,12 @@ class FeedRequest(InputPartition):
         self.segment = segment
 
 
-def _month_end(start: dt.date) -> dt.date:
+def month_end(start: dt.date) -> dt.date:
     nxt = dt.date(start.year + (start.month == 12), start.month % 12 + 1, 1)
     return nxt - dt.timedelta(days=1)
 
 
-def _page_id(window_start: str, segment: int, fetched_at: dt.datetime) -> int:
+def page_id_of(window_start: str, segment: int, fetched_at: dt.datetime) -> int:
     digest = hashlib.blake2b(f"{window_start}|{segment}|{fetched_at.isoformat()}".encode(), digest_size=8)
     return int.from_bytes(digest.digest(), "big") & ((1 << 63) - 1)
 
@@ -59,7 +59,7 @@ class FeedReader(DataSourceReader):
     def partitions(self):
         return [FeedRequest(ws, int(seg)) for ws, seg in self.requests]
 
-    def _fetch(self, start: dt.date, end: dt.date, segment: int) -> tuple[int, str | None, str | None]:
+    def fetch(self, start: dt.date, end: dt.date, segment: int) -> tuple[int, str | None, str | None]:
         if self.transport == "file":
             path = os.path.join(self.root, f"{start.isoformat()}_{segment}.json")
             if not os.path.exists(path):
@@ -87,10 +87,10 @@ class FeedReader(DataSourceReader):
 
     def read(self, partition: FeedRequest):
         start = dt.date.fromisoformat(partition.window_start)
-        end = _month_end(start)
-        status, body, error = self._fetch(start, end, partition.segment)
+        end = month_end(start)
+        status, body, error = self.fetch(start, end, partition.segment)
         fetched_at = dt.datetime.now(dt.timezone.utc)
-        yield (_page_id(partition.window_start, partition.segment, fetched_at), start, end,
+        yield (page_id_of(partition.window_start, partition.segment, fetched_at), start, end,
                partition.segment, self.min_magnitude, fetched_at, status, body, error)
 
 
