@@ -153,3 +153,10 @@ LOG10_E = math.log10(math.e)
 def lower_bound_index(value: str | Column, bounds: tuple[float, ...]) -> Column:
     """How many of the rising `bounds` the value reaches."""
     return sum(((col_of(value) >= b).cast("int") for b in bounds), F.lit(0))
+
+
+def surface_point(latitude: str | Column, longitude: str | Column) -> list[Column]:
+    """Columns x, y and z of a point on the Earth's surface, in km from its centre."""
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    across = F.lit(EARTH_RADIUS_KM) * F.cos(lat)
+    return [(across * F.cos(lon)).alias("x"), (across * F.sin(lon)).alias("y"), (F.lit(EARTH_RADIUS_KM) * F.sin(lat)).alias("z")]

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismiq.functions.expressions import LOG10_E, lower_bound_index
+from seismiq.functions.expressions import LOG10_E, lower_bound_index, surface_point
 from seismiq.schema import EARTH_RADIUS_KM
 from seismiq.session import work_folder
 
@@ -111,11 +111,9 @@ def decluster(events: DataFrame) -> DataFrame:
     `events` holds one row per id with id, time, latitude, longitude and mag; rows that
     lack one of these are left out.
     """
-    lat, lon, mag = F.radians("latitude"), F.radians("longitude"), F.col("mag")
+    mag = F.col("mag")
     placed = _kept(events.select("id", "mag", "time", "latitude", "longitude").dropna().select(
-        "id", "mag", F.unix_micros("time").alias("t"),
-        (EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon)).alias("x"), (EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon)).alias("y"),
-        (EARTH_RADIUS_KM * F.sin(lat)).alias("z")), "placed-events")
+        "id", "mag", F.unix_micros("time").alias("t"), *surface_point("latitude", "longitude")), "placed-events")
 
     strongest = placed.agg(F.max("mag")).first()[0] or 0.0
     ends = [*GRADES, max(strongest, GRADES[-1])]

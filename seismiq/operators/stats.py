@@ -67,19 +67,21 @@ def _holding_middle(counts: DataFrame, group: str, value: str) -> DataFrame:
         & (F.col("below") + F.col("n") > F.floor((F.col("total") - 1) / 2)))
 
 
-def median_by_group(df: DataFrame, group: str, value: str, step: int) -> DataFrame:
-    """Exact median of a whole-number column per group, as (`group`, `median`).
+def median_by_group(df: DataFrame, group: str, value: str, step: float, times: Column | int = 1) -> DataFrame:
+    """Exact median of a column per group, as (`group`, `median`). A row's value
+    counts as often as `times` says.
 
     Values are counted in ranges of `step` first; then only those in the ranges
     that hold the middle are counted one by one. So no task sorts a group's rows,
     just its ranges and at most two ranges' distinct values.
     """
+    times = times if isinstance(times, Column) else F.lit(times)
     part = F.floor(F.col(value) / F.lit(step))
-    ranges = df.groupBy(group, part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = df.groupBy(group, part.alias("part")).agg(F.sum(times).alias("n"))
     ranges = ranges.withColumns({"total": F.sum("n").over(Window.partitionBy(group)), "below": F.lit(0)})
     middle = _holding_middle(ranges, group, "part").select(group, "part", "total", "below")
     near = df.withColumn("part", part).join(middle, [group, "part"]).groupBy(group, value).agg(
-        F.count(F.lit(1)).alias("n"), F.first("total").alias("total"), F.first("below").alias("first_below"))
+        F.sum(times).alias("n"), F.first("total").alias("total"), F.first("below").alias("first_below"))
     near = near.withColumn("below", F.min("first_below").over(Window.partitionBy(group)))
     return _holding_middle(near, group, value).groupBy(group).agg(
         ((F.min(value) + F.max(value)) / 2).alias("median"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seismiq.operators import analyses as A
 from seismiq.operators import declustering as D
+from seismiq.operators import matching
 from seismiq.operators import quality as Q
 from seismiq.operators import revisions as R
 from seismiq.operators import seismology as SE
@@ -342,6 +343,11 @@ def declustered_catalog(spark, data_dir):
     return D.decluster(latest_events(spark, data_dir, ["time", "latitude", "longitude", "mag"]))
 
 
+def match_network_reports(spark, data_dir):
+    """Reports of the same earthquake under ids of different networks."""
+    return matching.match_network_reports(latest_events(spark, data_dir, ["time", "latitude", "longitude", "net"]))
+
+
 def hazard_rates_by_region(spark, data_dir, first_year=2020, last_year=2025):
     """Yearly rates of moderate, strong and major earthquakes, from independent events."""
     events = latest_with_country(spark, data_dir, ("time", "latitude", "longitude", "mag"))

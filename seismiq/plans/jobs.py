@@ -208,6 +208,23 @@ def upsert_into(spark: SparkSession, delivery: DataFrame, location: str, buckets
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(*BUCKET_COLUMNS).parquet(location)
 
 
+def changes_of(spark: SparkSession, delivery: DataFrame, location: str) -> DataFrame:
+    """What merging `delivery` into the events stored at `location` would change: each
+    revision that comes in with `sign` 1, and each that it replaces with -1.
+
+    Only the buckets that the delivery touches are read.
+    """
+    news = latest_revision(delivery.select(*RAW_COLUMNS))
+    table = spark.read.parquet(location)
+    buckets = table.select("id_buckets").first()[0]
+    touched = [r[0] for r in _with_bucket(news.select("id"), buckets).select("id_bucket").distinct().collect()]
+    stored = table.where(F.col("id_bucket").isin(touched)).select(*RAW_COLUMNS)
+    both = news.select("id", F.struct(*RAW_COLUMNS).alias("new")).join(stored.select("id", F.struct(*RAW_COLUMNS).alias("old")), "id", "left")
+    changed = both.where("old IS NULL OR new.updated > old.updated")
+    signed = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row"))))
+    return changed.select(signed.alias("change")).where("change.row IS NOT NULL").select("change.row.*", "change.sign")
+
+
 def upsert_event_revisions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the catalog keyed by id, merge the later delivery into it, and
     return the merged table. Merging the same delivery again changes nothing."""
