@@ -160,3 +160,8 @@ def surface_point(latitude: str | Column, longitude: str | Column) -> list[Colum
     lat, lon = F.radians(latitude), F.radians(longitude)
     across = F.lit(EARTH_RADIUS_KM) * F.cos(lat)
     return [(across * F.cos(lon)).alias("x"), (across * F.sin(lon)).alias("y"), (F.lit(EARTH_RADIUS_KM) * F.sin(lat)).alias("z")]
+
+
+def name_norm(name: str | Column) -> Column:
+    """The name in lower case without Unicode white space at its ends."""
+    return F.lower(F.regexp_replace(col_of(name), r"(?U)^\s+|\s+$", ""))

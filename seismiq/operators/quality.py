@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismiq.functions.expressions import country_of
+from seismiq.functions.expressions import country_of, name_norm
 from seismiq.schema import RESIDUAL_CHECK_COLUMNS
 
 
@@ -90,8 +90,7 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
     sharing a norm but spelled differently split a region's groups.
     """
     spelled = raw.select(country_of("place").alias("country"))
-    norm = F.lower(F.regexp_replace(F.col("country"), r"(?U)^\s+|\s+$", ""))
-    per_spelling = spelled.groupBy(norm.alias("norm"), "country").agg(F.count(F.lit(1)).alias("n"))
+    per_spelling = spelled.groupBy(name_norm("country").alias("norm"), "country").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_spelling.groupBy("norm")
         .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"))

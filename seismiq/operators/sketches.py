@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seismiq.schema import UNKNOWN
+
 
 def approx_rms_median(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median of the fit residual (rank error at most n/accuracy)
@@ -52,3 +54,24 @@ def frequent_places(rows: DataFrame, support: float = 0.001) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("approx_count"))
         .where(F.col("approx_count") >= F.lit(support) * n)
     )
+
+
+#: Measures of how well an event is located.
+QUALITY_MEASURES = ("rms", "gap", "dmin", "depthError")
+#: Size of a quantile sketch: its ranks are off by about 0.2 %.
+SKETCH_SIZE = 2000
+
+
+def quality_sketches(rows: DataFrame) -> DataFrame:
+    """What later deliveries need of these rows: (net, measure, value_count, sketch)."""
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in QUALITY_MEASURES]))
+    return rows.select(F.coalesce("net", F.lit(UNKNOWN)).alias("net"), values.alias("v")).groupBy("net", "v.measure").agg(
+        F.count("v.value").alias("value_count"), F.kll_sketch_agg_double("v.value", SKETCH_SIZE).alias("sketch"))
+
+
+def quality_quantiles(sketches: DataFrame) -> DataFrame:
+    """The sketches of all deliveries together as (net, measure, value_count, p50, p90, p99)."""
+    merged = sketches.groupBy("net", "measure").agg(
+        F.sum("value_count").alias("value_count"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    return merged.select("net", "measure", "value_count", *[
+        F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q / 100))).alias(f"p{q}") for q in (50, 90, 99)])

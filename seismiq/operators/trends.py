@@ -168,3 +168,49 @@ def top_events_per_country(clean: DataFrame, k: int = 3) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("country", F.col("rank").cast("int").alias("rank"), "id", "mag", "time")
     )
+
+
+FILTERS = ("country", "year", "magnitude_category", "depth_category")
+
+
+def filter_cube(clean: DataFrame) -> DataFrame:
+    """Key figures for every choice of the dashboard's filters; null leaves one unset.
+
+    The rows are summed up for each full choice first, and only these sums are combined.
+    """
+    figures = clean.groupBy(*FILTERS).agg(
+        F.count(F.lit(1)).alias("events"), F.max("mag").alias("max_mag"), F.count_if(F.col("tsunami") == 1).alias("tsunamis"),
+        *[f(c).alias(f"{c}_{name}") for c in ("mag", "depth_km", "sig") for name, f in (("sum", F.sum), ("n", F.count))])
+    mean = lambda c: F.sum(f"{c}_sum") / F.when(F.sum(f"{c}_n") > 0, F.sum(f"{c}_n"))
+    choices = figures.cube(*FILTERS).agg(
+        F.sum("events").alias("events"), mean("mag").alias("avg_mag"), F.max("max_mag").alias("max_mag"), mean("depth_km").alias("avg_depth_km"),
+        mean("sig").alias("avg_sig"), F.sum("tsunamis").alias("tsunamis"), F.grouping("year").alias("any_year"))
+    # A null year is no choice of its own.
+    return choices.where("year IS NOT NULL OR any_year = 1").drop("any_year")
+
+
+def monthly_figures_as_published(history: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Each month's number of events and magnitudes as the catalog had them on the first
+    day of every later month.
+
+    `history` holds the revisions with the moment `valid_to` at which each was replaced.
+    Revisions that came and went between the same two days are summed up first, so what
+    is spread over the days in between does not grow with the catalog.
+    """
+    months = 12 * (last_year - first_year + 1)
+    number = lambda moment: F.year(moment) * 12 + F.month(moment) - 12 * first_year - 1
+    date = lambda n: F.add_months(F.lit(f"{first_year}-01-01").cast("date"), n.cast("int"))
+    # Number of the first day of a month that is not before the moment.
+    seen = lambda moment: number(moment) + (F.col(moment) > F.date_trunc("month", moment)).cast("int")
+    spans = history.where(F.col("time").isNotNull()).select(
+        number("time").alias("month"), F.greatest(seen("updated"), F.lit(1)).alias("since"),
+        F.least(F.coalesce(seen("valid_to"), F.lit(months + 1)), F.lit(months + 1)).alias("until"), "mag",
+    ).where((F.col("since") < F.col("until")) & F.col("month").between(0, months - 1))
+    summed = spans.groupBy("month", "since", "until").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("mag").alias("mag_sum"), F.count("mag").alias("mag_n"), F.max("mag").alias("max_mag"))
+    found = summed.withColumn("day", F.explode(F.sequence("since", F.col("until") - 1))).groupBy("day", "month").agg(
+        F.sum("n").alias("events"), (F.sum("mag_sum") / F.when(F.sum("mag_n") > 0, F.sum("mag_n"))).alias("avg_mag"), F.max("max_mag").alias("max_mag"))
+    grid = history.sparkSession.range(1, months + 1).select(
+        F.col("id").cast("int").alias("day"), F.explode(F.sequence(F.lit(0), F.col("id").cast("int") - 1)).alias("month"))
+    return grid.join(found, ["day", "month"], "left").select(
+        date(F.col("day")).alias("as_of"), date(F.col("month")).alias("event_month"), F.coalesce("events", F.lit(0)).alias("events"), "avg_mag", "max_mag")

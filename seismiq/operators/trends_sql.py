@@ -256,6 +256,26 @@ SELECT country, events, b_value, events / 6 * pow(10, -b_value) AS annual_rate_m
 FROM regions
 """
 
+DASHBOARD_FILTER_CUBE_SQL = _with("clean", CLEAN_EVENTS_SQL, """
+SELECT country, year, magnitude_category, depth_category, count(*) AS events, avg(mag) AS avg_mag, max(mag) AS max_mag,
+       avg(depth_km) AS avg_depth_km, avg(sig) AS avg_sig, count(*) FILTER (tsunami = 1) AS tsunamis
+FROM clean GROUP BY CUBE (country, year, magnitude_category, depth_category)
+HAVING year IS NOT NULL OR grouping(year) = 1
+""")
+
+MONTHLY_FIGURES_AS_PUBLISHED_SQL = f"""
+WITH revisions AS (
+  SELECT DISTINCT id, updated, {_UTC} AS time, mag FROM (SELECT * FROM quake_events UNION ALL SELECT * FROM quake_updates)),
+days AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2020-02-01', DATE '2026-01-02', INTERVAL 1 MONTH) r(d)),
+months AS (SELECT as_of, CAST(m AS DATE) AS event_month FROM days, range(DATE '2020-01-01', as_of, INTERVAL 1 MONTH) r(m)),
+known AS (
+  SELECT as_of, time, mag FROM days JOIN revisions ON timezone('UTC', updated) <= as_of
+  QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY updated DESC) = 1)
+SELECT months.as_of, event_month, count(time) AS events, avg(mag) AS avg_mag, max(mag) AS max_mag
+FROM months LEFT JOIN known ON known.as_of = months.as_of AND date_trunc('month', time) = event_month
+GROUP BY ALL
+"""
+
 # Operators with an exact SQL statement, by name.
 TREND_SQL: dict[str, str] = {
     "latest_event_revisions": LATEST_EVENT_REVISIONS_SQL,
@@ -287,4 +307,6 @@ TREND_SQL: dict[str, str] = {
     "network_reporting_latency": NETWORK_REPORTING_LATENCY_SQL,
     "declustered_catalog": DECLUSTERED_CATALOG_SQL,
     "hazard_rates_by_region": HAZARD_RATES_BY_REGION_SQL,
+    "dashboard_filter_cube": DASHBOARD_FILTER_CUBE_SQL,
+    "monthly_figures_as_published": MONTHLY_FIGURES_AS_PUBLISHED_SQL,
 }

@@ -9,13 +9,16 @@ they wrap take DataFrames and can be composed freely.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismiq.operators import analyses as A
 from seismiq.operators import declustering as D
-from seismiq.operators import matching
+from seismiq.operators import matching, names
 from seismiq.operators import quality as Q
+from seismiq.operators import rates
 from seismiq.operators import revisions as R
 from seismiq.operators import seismology as SE
 from seismiq.operators import sketches as SK
@@ -226,6 +229,11 @@ def country_name_variants(spark, data_dir):
     return Q.country_name_variants(raw_events(spark, data_dir))
 
 
+def standardize_region_names(spark, data_dir):
+    """The name to use for every spelling of a region, misspelt ones included."""
+    return names.standard_names(raw_events(spark, data_dir).select("place"))
+
+
 def revision_lag_stats(spark, data_dir):
     return Q.revision_lag_stats(raw_events(spark, data_dir))
 
@@ -343,6 +351,22 @@ def declustered_catalog(spark, data_dir):
     return D.decluster(latest_events(spark, data_dir, ["time", "latitude", "longitude", "mag"]))
 
 
+def seismic_rate_changes(spark, data_dir, first_day=dt.date(2020, 1, 1), last_day=dt.date(2025, 12, 31)):
+    """The periods of steady earthquake rate of each region."""
+    return rates.rate_changes(latest_with_country(spark, data_dir, ("time",)), first_day, last_day)
+
+
+def dashboard_filter_cube(spark, data_dir):
+    return TR.filter_cube(analysis_events(spark, data_dir))
+
+
+def monthly_figures_as_published(spark, data_dir, first_year=2020, last_year=2025):
+    """How each month's figures stood on the first day of every later month."""
+    columns = ["id", "updated", "time", "mag"]
+    revisions = raw_events(spark, data_dir).select(*columns).unionByName(read_event_updates(spark, data_dir).select(*columns))
+    return TR.monthly_figures_as_published(R.revision_history(revisions), first_year, last_year)
+
+
 def match_network_reports(spark, data_dir):
     """Reports of the same earthquake under ids of different networks."""
     return matching.match_network_reports(latest_events(spark, data_dir, ["time", "latitude", "longitude", "net"]))

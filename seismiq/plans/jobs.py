@@ -19,6 +19,7 @@ from seismiq.operators.quality import split_valid_events
 from seismiq.operators.quality import validate_events as _validate
 from seismiq.operators.revisions import latest_revision, revision_history
 from seismiq.operators.revisions import upsert_event_revisions as merge_revisions
+from seismiq.operators.sketches import quality_quantiles, quality_sketches
 from seismiq.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from seismiq.session import use_utc, work_folder
 from seismiq.sources.csv_lines import parse_records, split_parsed
@@ -305,3 +306,14 @@ def publish_catalog_versions(spark: SparkSession, data_dir: str, location: str |
     return rows.groupBy("version").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("events"), F.max("updated").alias("newest_update"),
     ).withColumn("is_current", F.col("version") == max(versions(target)))
+
+
+def location_quality_quantiles(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Quantiles of each network's location errors over the stored events and a later
+    delivery. Only sketches are kept, so a delivery is read alone."""
+    use_utc(spark)
+    target = _folder(spark, location, "quality-sketches")
+    if not versions(target):
+        publish(quality_sketches(read_raw_events(spark, data_dir)), target)
+    publish(quality_sketches(read_event_updates(spark, data_dir)), target)
+    return quality_quantiles(reduce(DataFrame.unionByName, [read_version(spark, target, n) for n in versions(target)]))
