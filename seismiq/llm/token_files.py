@@ -36,12 +36,12 @@ from seismiq.session import work_folder
 
 END_ID = 2
 SHARD_TOKENS = 4_000_000
-#: A pair is frequent when it makes up at least 1/4096 of its shard's symbols.
-FREQUENT_PAIR = 4096
-#: Slots of the table that finds the frequent pairs again.
-SLOTS = 1 << 16
+#: A rule takes 16 bytes of a file, and each time it is used saves two or more.
+LEAST_PAIRS = 9
+#: Slots, as a power of two, in which pairs are counted and found again.
+SLOT_BITS = 20
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 MAGIC = b"PAIRTOK1"
 #: Partition, number of the shard in it, documents, rules, symbols, bytes a symbol.
@@ -128,49 +128,67 @@ def load_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that occur at least so often, and their counts."""
-    ordered = np.sort(pairs)
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+def frequent_pairs(pairs: np.ndarray, slots: np.ndarray, least: int) -> np.ndarray:
+    """The pairs that occur at least so often, the rarest first."""
+    # Pairs are counted in their slots first; those in slots below the limit are rare for sure.
+    ordered = np.sort(pairs[(np.bincount(slots, minlength=1 << SLOT_BITS) >= least)[slots]])
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
     counts = np.diff(starts, append=len(ordered))
-    return ordered[starts[counts >= least]], counts[counts >= least]
+    order = np.argsort(counts, kind="stable")
+    return ordered[starts[order[counts[order] >= least]]]
+
+
+def slots_of(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
 def replace_pairs(symbols: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace pairs within documents until none is frequent.
+    """Replace pairs within documents until none pays for its rule.
 
     `closes` marks the last symbol of each document. Returns both for the shorter
     sequence, and the rules: row k holds what the k-th new symbol stands for.
 
-    A round replaces all frequent pairs at once. Where two overlap, the more
-    frequent one goes first; the next round finds what is left.
+    A round replaces all pairs above a limit at once, and the limit falls from round to
+    round. Where two overlap, the more frequent one goes first; the next round finds
+    what is left. While all symbols fit two bytes, a rule that would make them wider
+    never pays, so the most frequent pairs get the last of these.
     """
     symbols, next_symbol = symbols.astype(np.uint32), int(symbols.max(initial=0)) + 1
-    rules = [np.zeros((0, 2), np.int64)]
-    while len(symbols) > 1:
+    room = (1 << 16) - next_symbol if next_symbol < 1 << 16 else 1 << 31
+    rules, least = [np.zeros((0, 2), np.int64)], max(LEAST_PAIRS, len(symbols) >> 10)
+    while len(symbols) > 1 and room:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        pairs[closes[:-1]] = 0xFFFFFFFFFFFFFFFF
-        chosen, counts = frequent_pairs(pairs[~closes[:-1]], max(2, len(symbols) // FREQUENT_PAIR))
-        if not len(chosen):
+        inside = np.flatnonzero(~closes[:-1])
+        pairs = pairs[inside]
+        slots = slots_of(pairs)
+        chosen = frequent_pairs(pairs, slots, least)
+        if not len(chosen) and least == LEAST_PAIRS:
             break
+        least = max(LEAST_PAIRS, least // 8)
         # Pairs that share a slot wait for a later round, the rarer for the more frequent.
-        order = np.argsort(counts, kind="stable")
-        chosen, counts = chosen[order], counts[order]
-        slot_of = lambda p: (p * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.uint16)
-        table = np.zeros(SLOTS, np.int32)
-        table[slot_of(chosen)] = np.arange(len(chosen))
-        rank = table[slot_of(pairs)]
-        weight = np.where(chosen[rank] == pairs, rank + 1, 0)
-        even = np.arange(len(weight)) % 2 == 0
-        beats = lambda other: (weight > other) | (weight == other) & even
-        at = np.flatnonzero((weight > 0) & beats(np.append(0, weight[:-1])) & beats(np.append(weight[1:], 0)))
-        symbols[at] = next_symbol + rank[at]
+        chosen = chosen[-room:]
+        table = np.full(1 << SLOT_BITS, -1, np.int32)
+        table[slots_of(chosen)] = np.arange(len(chosen))
+        chosen = chosen[table[slots_of(chosen)] == np.arange(len(chosen))]
+        if not len(chosen):
+            continue
+        table[slots_of(chosen)] = np.arange(len(chosen))
+        rank = table[slots]
+        found = np.flatnonzero(rank >= 0)
+        found = found[chosen[rank[found]] == pairs[found]]
+        at, rank = inside[found], rank[found]
+        # Of two that overlap, the more frequent one stays; of equal ones, those at even places.
+        touching = at[1:] == at[:-1] + 1
+        first = (rank[:-1] > rank[1:]) | (rank[:-1] == rank[1:]) & (at[:-1] % 2 == 0)
+        stays = np.append(True, ~(touching & first)) & np.append(~(touching & ~first), True)
+        at, rank = at[stays], rank[stays]
+        symbols[at] = next_symbol + rank
         closes[at] = closes[at + 1]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols, closes = symbols[kept], closes[kept]
         rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64))
-        next_symbol += len(chosen)
+        next_symbol, room = next_symbol + len(chosen), room - len(chosen)
     return symbols, closes, np.concatenate(rules)
 
 
