@@ -229,21 +229,28 @@ def search_index(index: DataFrame, items: DataFrame, window_words: int, within:
     return found.groupBy("id", "row_key", "n_words").agg(together("hits"), together("items"))
 
 
-def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: int, least_share: float,
-                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """For each document, how many of its words lie in benchmark passages
-    (`n_hit` of `n_words`), which `items` occur, and whether at least
-    `least_share` of its words are hit (`contaminated`)."""
+def _text_report(docs: DataFrame, benchmark: DataFrame, window_words: int, least_share: float, id_column: str, text_column: str) -> DataFrame:
+    """The report on each different document, by its `row_key`."""
     found = search_index(build_index(docs, window_words, id_column, text_column), benchmark, window_words)
     n_hit = F.size("hits").cast("long")
     return found.select(
-        F.col("id").alias(id_column), "row_key", "n_words", n_hit.alias("n_hit"), "items",
+        "row_key", "n_words", n_hit.alias("n_hit"), "items",
         ((n_hit > 0) & (n_hit >= F.ceil(F.lit(str(least_share)).cast("decimal(10,6)") * F.col("n_words")))).alias("contaminated"))
 
 
+def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: int, least_share: float,
+                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """For each document, how many of its words lie in benchmark passages
+    (`n_hit` of `n_words`), which `items` occur, and whether at least
+    `least_share` of its words are hit (`contaminated`). Repeated rows each get theirs."""
+    report = _text_report(docs, benchmark, window_words, least_share, id_column, text_column)
+    return docs.select(F.col(id_column), row_key(id_column, text_column).alias("row_key")).join(report, "row_key").select(
+        id_column, "row_key", *report.columns[1:])
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int, least_share: float,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that are not contaminated, as they were."""
-    report = contamination_report(docs, benchmark, window_words, least_share, id_column, text_column)
+    report = _text_report(docs, benchmark, window_words, least_share, id_column, text_column)
     bad = stored(report.where("contaminated").select(F.col("row_key").alias("__row")).distinct(), "contaminated")
     return docs.withColumn("__row", row_key(id_column, text_column)).join(bad, "__row", "left_anti").select(*docs.columns)

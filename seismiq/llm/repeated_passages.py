@@ -290,7 +290,8 @@ def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def remove_repeated(docs: DataFrame, length: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each document's bytes without the passages that occur earlier.
 
-    Adds `kept_bytes`, `n_bytes`, `n_removed` and `n_spans` to all columns.
+    Adds `kept_bytes`, `n_bytes`, `n_removed` and `n_spans` to all columns; earlier
+    columns of these names give way.
     """
     spans = stored(
         repeated_windows(docs, length, id_column, text_column).groupBy("row_key").agg(
@@ -307,4 +308,5 @@ def remove_repeated(docs: DataFrame, length: int, id_column: str = "doc_id", tex
         return pa.array(out, pa.struct([("kept_bytes", pa.binary()), *((c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans"))]))
 
     rows = docs.withColumn("__row", row_key(id_column, text_column)).join(spans, "__row", "left")
-    return rows.withColumn("__cut", cut(text_bytes(text_column), F.col("__starts"), F.col("__stops"))).select(*docs.columns, "__cut.*")
+    return rows.withColumn("__cut", cut(text_bytes(text_column), F.col("__starts"), F.col("__stops"))).select(
+        *[c for c in docs.columns if c not in ("kept_bytes", "n_bytes", "n_removed", "n_spans")], "__cut.*")

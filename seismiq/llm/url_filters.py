@@ -44,7 +44,7 @@ def url_rules(url: Column) -> Column:
 def filter_captures(captures: DataFrame, entries: DataFrame, url_column: str = "url",
                     time_column: str = "fetched_at") -> DataFrame:
     """Add `lists` (sorted names of the lists that cover a capture at its fetch time)
-    and `blocked` to each capture."""
+    and `blocked` to each capture; earlier columns of these names give way."""
     pairs = captures.select(F.col(url_column).alias("__url"), F.col(time_column).alias("__time")).where(
         "__url is not null and __time is not null").distinct()
     rules = pairs.select("__url", "__time", F.explode(url_rules(F.col("__url"))).alias("rule"))
@@ -52,8 +52,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url_column: str = "
     in_force = (rules["rule"] == intervals["rule"]) & (F.col("__time") >= F.col("since")) & (
         F.col("until").isNull() | (F.col("__time") < F.col("until")))
     found = stored(
-        rules.join(intervals, in_force).groupBy("__url", "__time").agg(F.array_sort(F.collect_set("list")).alias("lists")),
+        rules.join(intervals, in_force).groupBy("__url", "__time").agg(F.array_sort(F.collect_set("list")).alias("__lists")),
         "listed-captures")
+    kept = [c for c in captures.columns if c not in ("lists", "blocked")]
     matched = captures.join(found, (F.col(url_column) == F.col("__url")) & (F.col(time_column) == F.col("__time")), "left")
-    lists = F.coalesce(F.col("lists"), F.array().cast("array<string>"))
-    return matched.select(*[captures[c] for c in captures.columns], lists.alias("lists"), (F.size(lists) > 0).alias("blocked"))
+    lists = F.coalesce(F.col("__lists"), F.array().cast("array<string>"))
+    return matched.select(*[captures[c] for c in kept], lists.alias("lists"), (F.size(lists) > 0).alias("blocked"))

@@ -259,6 +259,23 @@ def test_url_lists_over_time(spark):
         (1, ["spam"]), (1, ["spam"]), (2, ["phish"]), (3, ["spam"]), (4, []), (5, ["spam"]), (6, []), (7, []), (8, [])]
     assert "Python" not in found._jdf.queryExecution().toString()
     assert url_filters.filter_captures(captures, entries.limit(0)).where("blocked").count() == 0
+    clashing = captures.withColumns({"lists": F.lit(1), "blocked": F.lit(2), "rule": F.lit(3), "since": F.lit(4)})
+    again = url_filters.filter_captures(clashing, entries)
+    assert again.columns == [*captures.columns, "rule", "since", "lists", "blocked"] and again.where("blocked").count() == 5
+    assert url_filters.filter_captures(captures.limit(0), entries).count() == 0
+
+
+def test_repeated_rows_each_get_a_report(docs):
+    benchmark = docs.sparkSession.createDataFrame([("b", sentence(99, 40))], "item_id string, text string")
+    once, twice = (decontamination.contamination_report(d, benchmark, 13, 0.05).select("doc_id", "n_words", "n_hit", "contaminated").collect()
+                   for d in (docs, docs.unionByName(docs)))
+    assert sorted(map(tuple, twice)) == sorted([tuple(r) for r in once for _ in range(2)]) and any(r.contaminated for r in once)
+    assert len(once) == docs.count()
+
+
+def test_new_columns_replace_those_of_the_same_name(docs):
+    found = repeated_passages.remove_repeated(docs.withColumn("n_bytes", F.lit("x")), 100)
+    assert found.columns == [*docs.columns, "kept_bytes", "n_bytes", "n_removed", "n_spans"]
 
 
 @pytest.mark.parametrize("most", [10_000, 2])
