@@ -40,6 +40,9 @@ POOL_TOKENS = 1 << 19
 #: Tokens of the rest that one task packs again.
 REST_TOKENS = 1 << 26
 
+#: Rows of a few numbers that may be sent to every task.
+SMALL_ROWS = 1_000_000
+
 #: `context` is 0 for what is left to pack; `nth` counts the task's sequences of that context.
 ROW = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("token_ids", pa.binary()), ("task", pa.int64()),
@@ -173,8 +176,10 @@ def pack_documents(docs: DataFrame, contexts: tuple[int, ...] = CONTEXTS, step_t
     pieces = reduce(DataFrame.unionByName, levels).where("context > 0")
 
     # One row for each task and context: where its sequences come among all of that context.
-    counts = pieces.groupBy("task", "context").agg((F.max("nth") + 1).alias("n"))
+    counts = stored(pieces.groupBy("task", "context").agg((F.max("nth") + 1).alias("n")), "sequence-counts")
     earlier = counts.select("task", "context", (F.sum("n").over(W.partitionBy("context").orderBy("task")) - F.col("n")).alias("earlier"))
+    if counts.count() <= SMALL_ROWS:
+        earlier = F.broadcast(earlier)  # the token ids then stay where they are
     of_step = F.greatest(F.lit(1), F.floor(F.lit(step_tokens) / F.col("context")))
     tier = F.array_position(F.array(*map(F.lit, contexts)), F.col("context"))
     return pieces.join(earlier, ["task", "context"]).select(
