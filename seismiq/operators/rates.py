@@ -51,5 +51,7 @@ def rate_changes(events: DataFrame, first_day: dt.date, last_day: dt.date) -> Da
                 for start, end, n in steady_periods(counts)]
         return pd.DataFrame(rows, columns=["country", "period_start", "period_end", "events", "daily_rate"])
 
-    return daily.groupBy("country").applyInPandas(
+    # Few rows, but much work for each country: a set number of tasks isn't merged.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return daily.repartition(tasks, "country").groupBy("country").applyInPandas(
         divide, "country string, period_start date, period_end date, events long, daily_rate double")
