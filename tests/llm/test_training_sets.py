@@ -3,7 +3,6 @@
 import math
 import random
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
