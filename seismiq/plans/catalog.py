@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seismiq.operators import analyses as A
 from seismiq.operators import declustering as D
-from seismiq.operators import matching, names
+from seismiq.operators import matching, names, nearest
 from seismiq.operators import quality as Q
 from seismiq.operators import rates
 from seismiq.operators import revisions as R
@@ -351,6 +351,11 @@ def declustered_catalog(spark, data_dir):
     return D.decluster(latest_events(spark, data_dir, ["time", "latitude", "longitude", "mag"]))
 
 
+def nearest_earlier_events(spark, data_dir):
+    """Each event's nearest earlier one, which may have set it off."""
+    return nearest.nearest_earlier_events(latest_events(spark, data_dir, ["time", "latitude", "longitude", "mag"]))
+
+
 def seismic_rate_changes(spark, data_dir, first_day=dt.date(2020, 1, 1), last_day=dt.date(2025, 12, 31)):
     """The periods of steady earthquake rate of each region."""
     return rates.rate_changes(latest_with_country(spark, data_dir, ("time",)), first_day, last_day)
