@@ -4,25 +4,33 @@ Pages are written as WARC records by Spark's own text writer: a record is one
 string, and records end in two line breaks as the format asks. Of pages with the
 same payload, one is stored in full and the others refer to it.
 
-Reading an archive yields a run of its captures, sorted by URL key and time. A
-range of keys is then merged from all runs with a loser tree, so the index is
-ordered as a whole and shows each URL's history in sequence.
-
-Null payloads are empty, null URLs have an empty key, and records without an id
-come last among equal ones. Repeated rows are repeated records.
+Reading an archive checks each payload against its record's digest and yields a run
+of its captures, sorted by URL key and time and stored in blocks. Each range of keys
+is then merged from all runs with a loser tree, so the index is ordered as a whole and
+shows each URL's history in sequence. Blocks come to the merge in the order of their
+first captures, so that it holds about one block of each run at a time.
+
+Null payloads are empty, null URLs have an empty key, pages without a capture time get
+the time of writing, and records without an id come last among equal ones. Repeated
+rows are repeated records. A page must fit into one string; an archive holds at most
+`ARCHIVE_RECORDS` of them. Other columns of the pages are not stored.
 """
 
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import groupby, islice
+from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismiq.llm.common import stored, text_bytes
@@ -30,19 +38,26 @@ from seismiq.session import work_folder
 
 #: Shorter payloads are always stored in full; a reference would not be smaller.
 LEAST_SHARED_BYTES = 100
+ARCHIVE_RECORDS = 5_000
+#: Captures of a run that are read together.
+BLOCK_ROWS = 1_000
 CRLF = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RUN_COLUMNS = ("url_key string, captured_at string, page_id long, url string, record_type string, refers_to long, "
                "payload_bytes long, payload_digest string, archive string, record_number long")
+#: The first capture of a row's block, in the parts of `sort_key`.
+BLOCK_START = "start_key string, start_time string, start_without_id boolean, start_id long"
 
 
-def write_archives(pages: DataFrame, path: str, captured_at: str | None = None, id_column: str = "page_id",
+def write_archives(pages: DataFrame, path: str, captured_at: str | Column | None = None, id_column: str = "page_id",
                    url_column: str = "url", payload_column: str = "html") -> None:
     """Write one record for each page, gzip-compressed, to `path`.
 
-    `captured_at` names a timestamp column; without it, the time of writing counts.
+    `captured_at` is a timestamp column; without it, the time of writing counts.
     """
-    when = F.col(captured_at) if captured_at else F.lit(datetime.now(timezone.utc).replace(tzinfo=None))
+    when = F.lit(datetime.now(timezone.utc).replace(tzinfo=None))
+    if captured_at is not None:
+        when = F.coalesce(F.col(captured_at) if isinstance(captured_at, str) else captured_at, when)
     rows = pages.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(url_column), F.lit("")).alias("url"),
         F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), F.coalesce(F.col(payload_column), F.lit("")).alias("payload"),
@@ -64,7 +79,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str | None = None,
         F.when(refers, F.concat(line("WARC-Profile", F.lit(PROFILE)), line("WARC-Refers-To", urn(F.col("first"))))).otherwise(""),
         F.lit(f"Content-Type: application/http;msgtype=response{CRLF}"),
         line("Content-Length", F.octet_length(block.cast("binary")).cast("string")), F.lit(CRLF), block)
-    rows.join(shared, "digest", "left").select(record).write.option("lineSep", CRLF * 2).option("compression", "gzip").text(path)
+    rows.join(shared, "digest", "left").select(record).write.options(
+        lineSep=CRLF * 2, compression="gzip", maxRecordsPerFile=ARCHIVE_RECORDS).text(path)
 
 
 def records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -100,30 +116,42 @@ def sort_key(row: dict) -> tuple:
     return row["url_key"], row["captured_at"], row["page_id"] is None, row["page_id"] or 0
 
 
+def capture(head: dict[str, str], block: bytes) -> dict:
+    """What a record says of its page. The payload of a response is measured as it was
+    read; a revisit has none, so its headers count."""
+    http, _, payload = block.partition(b"\r\n\r\n")
+    size = int(http.decode("latin-1").rpartition("Content-Length: ")[2])
+    digest = head["warc-payload-digest"].removeprefix("sha256:")
+    if head["warc-type"] == "response" and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
+        raise ValueError(f"damaged payload in record {head['warc-record-id']}")
+    url = head["warc-target-uri"]
+    return {"url_key": url_key(url), "captured_at": head["warc-date"], "page_id": _page(head["warc-record-id"]), "url": url,
+            "record_type": head["warc-type"], "refers_to": _page(head.get("warc-refers-to")), "payload_bytes": size, "payload_digest": digest}
+
+
 def capture_runs(spark: SparkSession, path: str) -> DataFrame:
-    """The captures of each archive, sorted within it."""
+    """The captures of each archive, sorted within it, each with the start of its block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = []
-                for n, (head, block) in enumerate(records(gzip.open(io.BytesIO(content.as_py())))):
-                    http = block.partition(b"\r\n\r\n")[0].decode("latin-1")
-                    found.append({
-                        "url_key": url_key(head["warc-target-uri"]), "captured_at": head["warc-date"],
-                        "page_id": _page(head["warc-record-id"]), "url": head["warc-target-uri"], "record_type": head["warc-type"],
-                        "refers_to": _page(head.get("warc-refers-to")), "payload_bytes": int(http.rpartition("Content-Length: ")[2]),
-                        "payload_digest": head["warc-payload-digest"].removeprefix("sha256:"), "archive": archive, "record_number": n,
-                    })
-                if found:
-                    yield pa.RecordBatch.from_pylist(sorted(found, key=sort_key), schema=RUN_SCHEMA)
+                stream = gzip.open(pa.BufferReader(content.as_buffer()))
+                found = [capture(*r) | {"archive": archive, "record_number": n} for n, r in enumerate(records(stream))]
+                found.sort(key=sort_key)
+                for at in range(0, len(found), BLOCK_ROWS):
+                    start = dict(zip(STARTS.names, sort_key(found[at])))
+                    yield pa.RecordBatch.from_pylist([r | start for r in found[at: at + BLOCK_ROWS]], schema=pa.schema([*RUN_SCHEMA, *STARTS]))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("path", "content").mapInArrow(run, RUN_COLUMNS)
+    return files.select("path", "content").mapInArrow(run, f"{RUN_COLUMNS}, {BLOCK_START}")
+
 
+def _arrow_schema(columns: str) -> pa.Schema:
+    kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
 
-RUN_SCHEMA = pa.schema([
-    (name, pa.int64() if kind == "long" else pa.string()) for name, kind in (c.split() for c in RUN_COLUMNS.split(", "))])
+
+RUN_SCHEMA, STARTS = _arrow_schema(RUN_COLUMNS), _arrow_schema(BLOCK_START)
 
 
 def merge_runs(runs: list[list[dict]]) -> Iterator[dict]:
@@ -158,30 +186,36 @@ def merge_runs(runs: list[list[dict]]) -> Iterator[dict]:
         winner = play(winner)
 
 
+def merge_blocks(blocks: Iterator[list[dict]]) -> Iterator[dict]:
+    """Merge sorted blocks that come in the order of their starts. Whatever sorts before
+    the next block's first row is final, so only blocks that reach beyond it are kept."""
+    kept: list[list[dict]] = []
+    coming = next(blocks, None)
+    while coming is not None:
+        kept.append(coming)
+        coming = next(blocks, None)
+        ends = [len(b) if coming is None else bisect_left(b, sort_key(coming[0]), key=sort_key) for b in kept]
+        yield from merge_runs([b[:end] for b, end in zip(kept, ends) if end])
+        kept = [b[end:] for b, end in zip(kept, ends) if end < len(b)]
+
+
 def capture_index(spark: SparkSession, path: str) -> DataFrame:
     """All captures in the archives under `path`, in order of URL key and time."""
+    block = ["archive", *STARTS.names]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs: dict[str, list[dict]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                runs.setdefault(row["archive"], []).append(row)
-        ordered, out = merge_runs(list(runs.values())), []
-        for row in ordered:
-            out.append(row)
-            if len(out) == 10_000:
-                yield pa.RecordBatch.from_pylist(out, schema=RUN_SCHEMA)
-                out = []
-        yield pa.RecordBatch.from_pylist(out, schema=RUN_SCHEMA)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        ordered = merge_blocks(list(b) for _, b in groupby(rows, key=itemgetter(*block)))
+        while out := list(islice(ordered, 10_000)):
+            yield pa.RecordBatch.from_pylist(out, schema=RUN_SCHEMA)
 
     runs = stored(capture_runs(spark, path), "capture-runs")
     key = [F.col("url_key"), F.col("captured_at"), F.col("page_id").asc_nulls_last()]
-    # The rows of a run stay together and in order on their way to a range.
-    return runs.repartitionByRange(*key).sortWithinPartitions("archive", *key).mapInArrow(merge, RUN_COLUMNS)
+    return runs.repartitionByRange(*key).sortWithinPartitions(*STARTS.names, "archive", *key).mapInArrow(merge, RUN_COLUMNS)
 
 
-def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
+def archive_pages(pages: DataFrame, path: str | None = None, captured_at: str | Column | None = None) -> DataFrame:
     """Write the pages as archives and return the index read back from them."""
     path = path or work_folder(pages.sparkSession, "archives")
-    write_archives(pages, path)
+    write_archives(pages, path, captured_at)
     return capture_index(pages.sparkSession, path)

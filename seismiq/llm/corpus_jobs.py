@@ -75,9 +75,9 @@ def token_files_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.token_report(read_table(spark, data_dir, "documents"))
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, captured_at: F.Column | None = None) -> DataFrame:
     """Write all pages to web archives and return each one's record, from their index."""
-    index = archives.archive_pages(read_table(spark, data_dir, "pages"))
+    index = archives.archive_pages(read_table(spark, data_dir, "pages"), captured_at=captured_at)
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
 
 

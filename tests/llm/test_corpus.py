@@ -1,6 +1,8 @@
 """The corpus operators against brute force, exact round trips and odd rows."""
 
+import gzip
 import hashlib
+import io
 import os
 import random
 import zlib
@@ -236,6 +238,40 @@ def test_archives(spark):
     assert len(found) == 62 and keys == sorted(keys)
 
 
+def test_capture_histories(spark, tmp_path, monkeypatch):
+    # Made-up pages: few URLs with many captures each, repeated rows, missing values and clashing columns.
+    monkeypatch.setattr(archives, "ARCHIVE_RECORDS", 40)
+    rng = random.Random(2)
+    rows = [(rng.choice([k, 7, None]), f"http://a.org/{rng.randint(0, 3)}", f"page {k}", rng.choice([None, *range(50)]), "x", "y") for k in range(400)]
+    pages = spark.createDataFrame(rows + rows[:9], "page_id long, url string, html string, day int, digest string, archive string")
+    found = archives.archive_pages(pages.repartition(3), captured_at=F.timestamp_seconds(F.col("day") * 86400)).collect()
+    keys = [archives.sort_key(r.asDict()) for r in found]
+    assert len(found) == 409 and keys == sorted(keys)
+    assert Counter(r.captured_at[:4] for r in found)["1970"] == sum(r[3] is not None for r in rows + rows[:9])
+    assert len({r.archive for r in found}) >= 11
+    assert archives.archive_pages(pages.limit(0)).count() == 0
+
+
+def test_damaged_payload_is_noticed(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.org/", "whole text")], "page_id long, url string, html string")
+    archives.write_archives(pages, str(tmp_path / "whole"))
+    file = max((tmp_path / "whole").glob("part-*.gz"), key=lambda f: f.stat().st_size)
+    content = gzip.decompress(file.read_bytes())
+    assert [archives.capture(*r)["page_id"] for r in archives.records(io.BytesIO(content))] == [1]
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / file.name).write_bytes(gzip.compress(content.replace(b"whole text", b"whose text")))
+    with pytest.raises(Exception, match="damaged payload"):
+        archives.capture_index(spark, str(tmp_path / "damaged")).collect()
+
+
+@pytest.mark.parametrize("size", [1, 4, 100])
+def test_merging_blocks(size):
+    rng = random.Random(size)
+    runs = [sorted(({"url_key": str(rng.randint(0, 30)), "captured_at": "", "page_id": k} for k in range(50)), key=archives.sort_key) for _ in range(5)]
+    blocks = sorted((run[at: at + size] for run in runs for at in range(0, 50, size)), key=lambda b: archives.sort_key(b[0]))
+    assert list(map(archives.sort_key, archives.merge_blocks(iter(blocks)))) == sorted(archives.sort_key(r) for run in runs for r in run)
+
+
 @pytest.mark.parametrize("k", [0, 1, 2, 3, 7])
 def test_loser_tree(k):
     rng = random.Random(k)
