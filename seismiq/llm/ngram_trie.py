@@ -1,10 +1,12 @@
 """A two-level n-gram trie in compact, memory-mapped arrays.
 
-The contexts, as 64-bit hashes, form one sorted sequence, and the words that
-follow each context form another, relative to the context's number. Both are
-Elias-Fano coded: of each number the low bits are stored as they are and the
-high bits in unary. Pointers from contexts to their words rise as well and are
-stored alike. Probabilities take one byte.
+The contexts, as 64-bit hashes, form one sorted sequence. The words that follow each
+context form another, in which each context's words count on from the last of the
+context before, so that the whole sequence rises. Both are Elias-Fano coded: of each
+number the low bits are stored as they are and the high bits in unary. Pointers from
+contexts to their words rise as well and are stored alike. A word is looked up by a
+successor search within the range that its context's pointers give. Probabilities
+take one byte.
 """
 
 from __future__ import annotations
@@ -69,8 +71,9 @@ class RisingNumbers:
     def at(self, i: np.ndarray) -> np.ndarray:
         return (self._select(i, 1) - i).astype(np.uint64) << np.uint64(self.low_bits) | self.low[i].astype(np.uint64)
 
-    def successor(self, x: np.ndarray) -> np.ndarray:
-        """Index of the first number not below each `x`; the size if there is none."""
+    def successor(self, x: np.ndarray, start: np.ndarray | int = 0, end: np.ndarray | int | None = None) -> np.ndarray:
+        """Index of the first number not below each `x`, from `start` up to `end` (by
+        default the size), which is returned if there is none."""
         x = x.astype(np.uint64)
         high = (x >> np.uint64(self.low_bits)).astype(np.int64)
         low = (x & np.uint64((1 << self.low_bits) - 1)).astype(self.low.dtype)
@@ -80,6 +83,8 @@ class RisingNumbers:
         here = np.flatnonzero(high <= self.top)
         last[here] = np.where(inside[here] < self.top, self._select(np.minimum(inside[here], self.top - 1).clip(0), 0) - inside[here], self.size)
         first = np.where(high > self.top, self.size, first)
+        if end is not None:
+            first, last = np.clip(first, start, end), np.clip(last, start, end)
         while len(open_ := np.flatnonzero(first < last)):
             middle = (first[open_] + last[open_]) // 2
             less = self.low[middle] < low[open_]
@@ -87,15 +92,17 @@ class RisingNumbers:
             last[open_[~less]] = middle[~less]
         return first
 
-    def find(self, x: np.ndarray, at_once: int = 1 << 18) -> np.ndarray:
-        """Index of each `x`, or -1 where it is not in the sequence."""
+    def find(self, x: np.ndarray, starts: np.ndarray | None = None, ends: np.ndarray | None = None, at_once: int = 1 << 18) -> np.ndarray:
+        """Index of each `x`, or -1 where it is not in the sequence or in its range."""
         out = np.full(len(x), -1, np.int64)
-        for start in range(0, len(x) if self.size else 0, at_once):
-            part = x[start: start + at_once].astype(np.uint64)
-            i = self.successor(part)
-            hit = np.flatnonzero(i < self.size)
+        for at in range(0, len(x) if self.size else 0, at_once):
+            here = slice(at, at + at_once)
+            part = x[here].astype(np.uint64)
+            end = self.size if ends is None else ends[here]
+            i = self.successor(part) if ends is None else self.successor(part, starts[here], end)
+            hit = np.flatnonzero(i < end)
             hit = hit[self.at(i[hit]) == part[hit]]
-            out[start + hit] = i[hit]
+            out[at + hit] = i[hit]
         return out
 
 
@@ -108,15 +115,18 @@ class Trie:
 
     DISCOUNT = 0.8
 
-    def __init__(self, contexts: np.ndarray, context_of: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
-        """`contexts` are sorted hashes. The pairs are sorted by context number,
-        then by the word's 32-bit hash, and have counts above 0."""
+    def __init__(self, contexts: np.ndarray, kinds: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
+        """`contexts` are sorted hashes, each followed by as many words as `kinds` says.
+        Its words are 32-bit hashes, sorted, and have counts above 0."""
         n = len(contexts)
+        context_of = np.repeat(np.arange(n), kinds)
         total = np.bincount(context_of, counts, n)
-        kinds = np.bincount(context_of, minlength=n)
         self.contexts = RisingNumbers(contexts)
-        self.pointers = RisingNumbers(np.concatenate([[0], np.cumsum(kinds)]))
-        self.pairs = RisingNumbers(context_of.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64))
+        ends = np.cumsum(kinds, dtype=np.int64)
+        self.pointers = RisingNumbers(np.concatenate([[0], ends]))
+        steps = words.astype(np.uint64) + np.uint64(1)
+        before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(steps[ends - 1], dtype=np.uint64)])
+        self.words = RisingNumbers(before[context_of] + steps)
         share = np.maximum(counts - self.DISCOUNT, 0) / np.maximum(total, 1)[context_of]
         self.totals, self.weights, self.shares = mapped(
             total.astype(np.int64), quantise(self.DISCOUNT * kinds / np.maximum(total, 1)), quantise(share))
@@ -129,10 +139,15 @@ class Trie:
         totals[known], weights[known] = self.totals[i[known]], self.weights[i[known]]
         return i, totals, weights
 
-    def of_pairs(self, context: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Coded share of each word after the context of that number; 0 if unseen."""
+    def of_words(self, contexts: np.ndarray, kinds: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Coded share of each word after its context; 0 if unseen. The contexts are
+        given by number, each followed by as many of the words as `kinds` says."""
         out = np.zeros(len(words), np.uint8)
-        known = np.flatnonzero(context >= 0)
-        i = self.pairs.find(context[known].astype(np.uint64) << np.uint64(32) | words[known].astype(np.uint64))
-        out[known[i >= 0]] = self.shares[i[i >= 0]]
+        known = np.flatnonzero(contexts >= 0)
+        starts, ends, before = (np.zeros(len(contexts), kind) for kind in (np.int64, np.int64, np.uint64))
+        starts[known], ends[known] = self.pointers.at(contexts[known]), self.pointers.at(contexts[known] + 1)
+        later = np.flatnonzero(starts > 0)
+        before[later] = self.words.at(starts[later] - 1)
+        i = self.words.find(np.repeat(before, kinds) + words.astype(np.uint64) + np.uint64(1), np.repeat(starts, kinds), np.repeat(ends, kinds))
+        out[i >= 0] = self.shares[i[i >= 0]]
         return out

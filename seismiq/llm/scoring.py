@@ -14,6 +14,7 @@ likely as the unknown one.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,10 @@ from seismiq.llm.common import Numbering, stored, text_bytes
 from seismiq.llm.ngram_trie import Trie, restore
 
 PART_BYTES = 32 << 20
+#: Text for each shard of the model, so that shards stay alike as the corpus grows.
+SHARD_BYTES = 16 << 20
+#: Pairs of a shard that wait to be added up.
+PAIRS_AT_ONCE = 4 << 20
 #: White space never occurs in a word, so these cannot be mistaken for one.
 BEGIN, END = b" ", b"\n"
 
@@ -106,32 +111,58 @@ def read_parts(docs: DataFrame, learned: Column, shards: int, id_column: str, te
     return stored(rows.mapInArrow(read, PARTS), "text-parts")
 
 
-def answer(messages: pa.Table) -> pa.Table:
-    """Build one shard's trie from the messages of all parts and answer each."""
-    contexts = [np.frombuffer(m, np.uint64) for m in messages["contexts"].to_pylist()]
-    fanout = [np.frombuffer(m, "<u4") for m in messages["fanout"].to_pylist()]
-    words = [np.frombuffer(m, "<u4") for m in messages["words"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(m, "<u4") for m in messages["counts"].to_pylist()])
+def add_up(messages: list[tuple]) -> tuple:
+    """Several messages as one with the learned pairs only: contexts in order, how many
+    words follow each, those words in order, and their counts."""
+    contexts, fanout, words, counts = zip(*messages)
     known = np.unique(np.concatenate(contexts))
     number = np.concatenate([np.repeat(np.searchsorted(known, c), f) for c, f in zip(contexts, fanout)]).astype(np.uint64)
+    counts = np.concatenate(counts).astype(np.int64)
     learned = np.flatnonzero(counts)
     keys = (number << np.uint64(32) | np.concatenate(words))[learned]
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    totals = np.add.reduceat(counts[learned][order].astype(np.int64), first) if len(keys) else np.zeros(0, np.int64)
-    seen, context_of = np.unique((keys[first] >> np.uint64(32)).astype(np.int64), return_inverse=True)
-    trie = Trie(known[seen], context_of, (keys[first] & np.uint64(0xFFFFFFFF)), totals)
-    begin = np.uint64(xxhash.xxh64_intdigest(BEGIN))
-    kinds = int((known[seen] != begin).sum())
-    out: dict[str, list] = {k: [] for k in ("totals", "weights", "shares")}
-    for c, f, w in zip(contexts, fanout, words):
-        i, total, weight = trie.of_contexts(c)
-        out["totals"].append(_bytes(total))
-        out["weights"].append(_bytes(weight))
-        out["shares"].append(_bytes(trie.of_pairs(np.repeat(i, f), w)))
-    return pa.table({"part": messages["part"], "shard": messages["shard"], "kinds": pa.array([kinds] * len(contexts), pa.int64()),
-                     **{k: pa.array(v, pa.binary()) for k, v in out.items()}})
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    totals = np.add.reduceat(counts[learned][order], first) if len(keys) else counts[:0]
+    seen, kinds = np.unique((keys[first] >> np.uint64(32)).astype(np.int64), return_counts=True)
+    return known[seen], kinds, keys[first].astype(np.uint32), totals
+
+
+def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build one shard's trie from the messages of all parts and answer each.
+
+    Messages wait in a temporary file meanwhile; memory holds the distinct pairs.
+    """
+    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
+        kinds = {"contexts": np.uint64, "fanout": "<u4", "words": "<u4", "counts": "<u4"}
+        for k in range(batch.num_rows):
+            yield tuple(np.frombuffer(batch.column(c)[k].as_buffer(), kind) for c, kind in kinds.items())
+
+    with tempfile.TemporaryFile() as file:
+        writer, sums, waiting = None, [], 0
+        for batch in batches:
+            writer = writer or pa.ipc.new_stream(file, batch.schema)
+            writer.write_batch(batch)
+            for message in read(batch):
+                sums.append(message)
+                waiting += len(message[2])
+                if waiting > max(PAIRS_AT_ONCE, 2 * len(sums[0][2])):
+                    sums, waiting = [add_up(sums)], 0
+        writer.close()
+        contexts, kinds, words, counts = add_up(sums)
+        trie = Trie(contexts, kinds, words, counts)
+        n_words = int((contexts != np.uint64(xxhash.xxh64_intdigest(BEGIN))).sum())
+        del sums, contexts, kinds, words, counts
+        file.seek(0)
+        for batch in pa.ipc.open_stream(file):
+            out: dict[str, list] = {k: [] for k in ("totals", "weights", "shares")}
+            for c, f, w, _ in read(batch):
+                i, total, weight = trie.of_contexts(c)
+                for name, values in zip(out, (total, weight, trie.of_words(i, f, w))):
+                    out[name].append(_bytes(values))
+            yield pa.RecordBatch.from_pydict({
+                "part": batch.column("part"), "shard": batch.column("shard"), "kinds": pa.array([n_words] * batch.num_rows, pa.int64()),
+                **{k: pa.array(v, pa.binary()) for k, v in out.items()}})
 
 
 def score_documents(docs: DataFrame, learned: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,7 +173,8 @@ def score_documents(docs: DataFrame, learned: Column, id_column: str = "doc_id",
     the text by single words (`base_score`) and by the n-gram model (`score`).
     """
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text_bytes(text_column)))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
     parts = read_parts(docs, learned, shards, id_column, text_column)
     texts = parts.where("shard = -1").select("part", "ids", "learned", "n_tokens", "tokens", "hashes")
     answers = stored(

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -367,6 +368,50 @@ def test_rising_numbers():
         assert (coded.successor(asked) == np.searchsorted(values, asked)).all()
 
 
+def test_words_of_a_context():
+    rng = np.random.default_rng(2)
+    contexts = np.unique(rng.integers(0, 2 ** 63, 60).astype(np.uint64))
+    words = [np.unique(np.append(rng.integers(0, 40, rng.integers(1, 30)), 2 ** 32 - 1)) for _ in contexts]
+    counts = [rng.integers(1, 50, len(w)) for w in words]
+    kinds = np.array([len(w) for w in words])
+    trie = ngram_trie.Trie(contexts, kinds, np.concatenate(words), np.concatenate(counts))
+    asked = np.array([5, -1, 0, 59, 5])
+    shares = ngram_trie.restore(trie.of_words(asked, np.full(5, 40), np.tile(np.arange(40), 5))).reshape(5, 40)
+    for c, row in zip(asked, shares):
+        share = dict(zip(words[c].tolist(), np.maximum(counts[c] - trie.DISCOUNT, 0) / counts[c].sum())) if c >= 0 else {}
+        assert row == pytest.approx([share.get(w, 0) for w in range(40)], rel=0.04)
+
+
+def test_shards_add_up_in_steps(monkeypatch):
+    rng, rows = np.random.default_rng(7), []
+    for part in range(30):
+        contexts = np.unique(rng.integers(0, 25, 12).astype(np.uint64))
+        words = [np.unique(rng.integers(0, 30, 9)) for _ in contexts]
+        fanout, words = np.array([len(w) for w in words], "<u4"), np.concatenate(words).astype("<u4")
+        columns = {"contexts": contexts, "fanout": fanout, "words": words, "counts": rng.integers(0, 3, len(words)).astype("<u4")}
+        rows.append({"part": str(part), "shard": 0} | {c: v.tobytes() for c, v in columns.items()})
+    batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=4)
+    whole = [b.to_pylist() for b in scoring.answer(iter(batches))]
+    monkeypatch.setattr(scoring, "PAIRS_AT_ONCE", 10)
+    assert [b.to_pylist() for b in scoring.answer(iter(batches))] == whole and sum(map(len, whole)) == 30
+
+
+def test_scores_are_those_of_the_model(docs):
+    tokens = [[b" ", *as_bytes(t).lower().split(), b"\n"] for t in texts()]
+    learned = [t for k, t in enumerate(tokens) if k % 3]
+    single, follow = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in zip(t, t[1:]))
+    total, context, kinds = sum(single.values()), Counter(), Counter()
+    for (a, _), n in follow.items():
+        context[a] += n
+        kinds[a] += 1
+    for r in scoring.score_documents(docs.repartition(5), F.col("doc_id") % 3 != 0).collect():
+        want = 0.0
+        for a, b in zip(tokens[r.doc_id], tokens[r.doc_id][1:]):
+            base = (single[b] + 0.5) / (total + 0.5 * (len(single) + 1))
+            want += np.log10(max(follow[a, b] - 0.8, 0) / context[a] + 0.8 * kinds[a] / context[a] * base if context[a] else base)
+        assert r.score == pytest.approx(want, abs=0.017 * r.n_tokens)  # half a step of the coded logarithms
+
+
 def test_scores(docs, empty):
     tokens = [as_bytes(t).lower().split() + [b"\n"] for t in texts()]
     known = Counter(w for k, t in enumerate(tokens) if k % 3 for w in t)
