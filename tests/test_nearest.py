@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seismiq.operators import nearest
@@ -12,8 +13,6 @@ from seismiq.operators import nearest
 def test_nearest_earlier_event(spark, monkeypatch, period_rows):
     # Made-up events: a dense swarm across the date line, others anywhere, equal times and places, and missing values.
     monkeypatch.setattr(nearest, "PERIOD_ROWS", period_rows)
-    monkeypatch.setattr(nearest, "PAIRS_AT_ONCE", 5000)
-    monkeypatch.setattr(nearest, "EVENTS_BEFORE", 5)
     rng, start, n = np.random.default_rng(6), dt.datetime(2021, 1, 1), 2000
     swarm = np.arange(n) % 3 == 0
     mag = np.round(2.0 + rng.exponential(0.6, n), 1)
@@ -44,6 +43,17 @@ def test_nearest_earlier_event(spark, monkeypatch, period_rows):
         assert r.distance_km == pytest.approx(km[k, a], abs=1e-5) and r.days_since == pytest.approx(days[k, a])
 
 
+def test_pairs_in_parts(monkeypatch):
+    rng = np.random.default_rng(1)
+    run = lambda n, prefix, names: {prefix + c: [np.sort(rng.integers(0, 10 ** 9, n)) if c == "t" else rng.random(n)] for c in names}
+    row = run(300, "", "txyz") | run(200, "parent_", ["t", "x", "y", "z", "mag"])
+    row |= {"since": [row["t"][0] - 4 * 10 ** 8], "id": [[f"e{k}" for k in range(300)]], "parent_id": [[f"p{k}" for k in range(200)]]}
+    found = lambda: [r for b in nearest._nearest(iter([pa.RecordBatch.from_pydict(row)])) for r in b.to_pylist()]
+    whole = found()
+    monkeypatch.setattr(nearest, "PAIRS_AT_ONCE", 50)
+    assert found() == whole and len(whole) > 250
+
+
 def test_no_events(spark):
     assert nearest.nearest_earlier_events(spark.createDataFrame(
         [], "id string, time timestamp, latitude double, longitude double, mag double")).count() == 0
