@@ -40,20 +40,27 @@ def approx_distinct_events_per_region(clean: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
+#: Places that a summary of frequent ones tracks; its counts are off by about 0.01 % of the rows.
+TRACKED_PLACES = 20_000
+#: Parts of the rows that are summed up side by side before the last summary.
+SUMMARIES = 64
+
+
 def frequent_places(rows: DataFrame, support: float = 0.001) -> DataFrame:
-    """Place texts reported in at least `support` of all rows.
+    """Place texts reported in at least `support` of all rows, which must be 0.0005 or more.
 
-    Counts are exact: a grouped count combines map-side and spills to disk
-    when a partition's groups exceed memory, so memory stays bounded, and the
-    threshold is a scalar subquery over the row count.
+    One pass with bounded memory: each task keeps a summary of its most frequent places,
+    and only summaries are shuffled. Counts are off by up to 0.0002 of all rows; places
+    that are so close below the limit may appear too.
     """
-    n = rows.select(F.count(F.lit(1))).scalar()
-    return (
-        rows.where(F.col("place").isNotNull())
-        .groupBy("place")
-        .agg(F.count(F.lit(1)).alias("approx_count"))
-        .where(F.col("approx_count") >= F.lit(support) * n)
-    )
+    part = F.pmod(F.spark_partition_id(), F.lit(SUMMARIES)).alias("part")
+    summary = rows.groupBy(part).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(place, {TRACKED_PLACES})").alias("places"))
+    # Grouped by a constant, so that a table without rows has no summary.
+    whole = summary.groupBy(F.lit("all")).agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(places, {TRACKED_PLACES})").alias("places"))
+    found = whole.select("n", F.explode(F.expr(f"approx_top_k_estimate(places, {int(2 / support)})")).alias("found"))
+    return found.where((F.col("found.item").isNotNull()) & (F.col("found.count") >= (support - 0.0002) * F.col("n"))).select(
+        F.col("found.item").alias("place"), F.col("found.count").alias("approx_count"))
 
 
 #: Measures of how well an event is located.

@@ -80,3 +80,12 @@ def test_frequent_places_support(spark, medium_dir):
             assert place not in got
     for place, c in got.items():
         assert abs(c - counts[place]) <= 0.0005 * n
+
+
+def test_frequent_places_of_odd_tables(spark):
+    from seismiq.operators.sketches import frequent_places
+
+    rows = spark.createDataFrame([(None,)] * 5 + [("a, B",)] * 3, "place string")
+    assert [tuple(r) for r in frequent_places(rows).collect()] == [("a, B", 3)]
+    assert frequent_places(rows.where("place is null")).count() == 0
+    assert frequent_places(rows.limit(0)).count() == 0
