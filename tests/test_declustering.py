@@ -3,8 +3,11 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from seismiq.operators import declustering
+from seismiq.plans import catalog
 
 
 def test_dense_swarm(spark, monkeypatch):
@@ -32,3 +35,21 @@ def test_dense_swarm(spark, monkeypatch):
     want = {f"e{k:04d}": f"e{order[f]:04d}" if reached[k].any() else None for k, f in enumerate(first)}
     assert {r.id: r.parent_id for r in declustering.decluster(frame).collect()} == want
     assert declustering.decluster(frame.limit(0)).count() == 0
+
+
+def test_swarm_keeps_few_possible_parents():
+    # A made-up swarm near one strong event, which outlasts and outreaches all others.
+    n = 1000
+    row = {"key": [1], "id": [[f"e{k}" for k in range(n)]], "mag": [[7.0] + [3.0] * (n - 1)], "t": [list(range(n))],
+           "until": [[10 ** 9] + [10 ** 6 + k for k in range(n - 1)]], "km": [[70.0] + [22.0] * (n - 1)],
+           "x": [[6371.0] * n], "y": [[k % 10 for k in range(n - 1)] + [60.0]], "z": [[0.0] * n]}
+    row["y"][0] = [float(y) for y in row["y"][0]]
+    kept = [i for b in declustering._possible_parents(iter([pa.RecordBatch.from_pydict(row)])) for i in b.column("id").to_pylist()]
+    assert kept == ["e0", f"e{n - 1}"]
+
+
+def test_hazard_declusters_without_names(spark, small_dir, monkeypatch):
+    columns = []
+    monkeypatch.setattr(declustering, "decluster", lambda events: columns.extend(events.columns) or events.select("id", F.lit(None).alias("parent_id")))
+    catalog.hazard_rates_by_region(spark, small_dir)
+    assert set(columns) == {"id", "updated", "time", "latitude", "longitude", "mag"}
