@@ -5,8 +5,10 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 
+from seismiq.operators import matching
 from seismiq.operators.matching import match_network_reports
 from seismiq.plans import catalog
 
@@ -47,3 +49,24 @@ def test_catalog(spark, data_root, folder):
     events = catalog.latest_events(spark, data_dir, ["time", "latitude", "longitude", "net"])
     rows = [tuple(r) for r in events.select("id", "net", "time", "latitude", "longitude").collect()]
     assert {tuple(r)[:3] for r in catalog.match_network_reports(spark, data_dir).collect()} == in_order(rows)
+
+
+def test_chain_beyond_the_margin(spark):
+    # Made-up reports in a row, each a little closer to the next one, across a full hour.
+    start, second = dt.datetime(2024, 5, 1, 0, 57), 0.0
+    rows = []
+    for k in range(60):
+        rows.append((f"r{k:04d}", "ab"[k % 2], start + dt.timedelta(seconds=second), 10.0, 10.0))
+        second += 15.9 - k * 0.1
+    frame = spark.createDataFrame(rows, "id string, net string, time timestamp, latitude double, longitude double")
+    assert {tuple(r)[:3] for r in match_network_reports(frame).collect()} == in_order(rows)
+
+
+def test_crowd_is_matched_in_parts(monkeypatch):
+    # A made-up crowd: every event could match nearly every other one.
+    monkeypatch.setattr(matching, "PAIRS_AT_ONCE", 5000)
+    rng, n = np.random.default_rng(3), 3000
+    event = {"t": np.sort(rng.integers(0, 16_000_000, n)), "rank": rng.permutation(n), "net": rng.integers(0, 3, n), "lat": np.zeros(n), "lon": np.zeros(n)}
+    a, b, _, unsure = matching.matches_in_order(event, np.zeros(n, bool), 16_000_000, 100)
+    assert not unsure.any() and 2000 < len(a) <= 3 * n
+    assert len({(x, event["net"][y]) for x, y in [*zip(a, b), *zip(b, a)]}) == 2 * len(a)
