@@ -2,11 +2,12 @@
 filters and pruned columns, and results independent of partitioning."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from seismiq.operators.analyses_sql import ANALYSIS_SQL
 from seismiq.operators.trends_sql import TREND_SQL
-from seismiq.plans import catalog
+from seismiq.plans import catalog, jobs
 
 
 def plan_of(df) -> str:
@@ -51,3 +52,12 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, seven, name)
+
+
+def test_history_deals_rows_once(spark):
+    # Repeats, numbers and periods all come from one exchange of whole rows.
+    rows = spark.range(100).select(
+        F.lit(4).alias("id_buckets"), (F.col("id") % 4).alias("id_bucket"), F.col("id").cast("string").alias("id"), F.current_timestamp().alias("updated"))
+    history = jobs._history_by_bucket(rows.unionByName(rows), ["id_buckets", "id_bucket", "id"])
+    assert plan_of(history).count("Exchange hashpartitioning") == 1
+    assert history.count() == 100
