@@ -26,7 +26,7 @@ spark.stop()
 """
 
 
-@pytest.mark.parametrize("module, name", [("nearest", "nearest_earlier_events")])
+@pytest.mark.parametrize("module, name", [("nearest", "nearest_earlier_events"), ("clusters", "aftershock_clusters")])
 def test_bytes_for_each_event(tmp_path, module, name):
     (tmp_path / "log").mkdir()
     subprocess.run([sys.executable, "-c", SCRIPT, str(tmp_path), module, name], check=True, cwd=ROOT, env=os.environ | {"PYTHONPATH": ROOT})
